@@ -7,14 +7,13 @@ from typing import NamedTuple
 
 import numpy as np
 
-# Matrix products run on tiles that fit the cache. Padding the rows keeps BLAS on one code path, so
-# a text gets the very same result whichever texts it is scored with.
-_TILE_ROWS = 192
-_ROW_MULTIPLE = 48
+# Scoring runs on tiles that fit the cache. Their fixed size also keeps BLAS on one code path, so a
+# text gets the very same result whichever texts it is scored with.
+_TILE_ROWS = 48
 
 
 class Weights(NamedTuple):
-    """One matrix per layer. Row ``i`` of ``embedding`` belongs to the character with id ``i + 1``."""
+    """One matrix per layer. Row ``i`` of ``embedding`` is the character with id ``i + 1``."""
 
     embedding: np.ndarray
     kernel: np.ndarray
@@ -33,39 +32,40 @@ def _blocks(gates: np.ndarray) -> np.ndarray:
     return gates.reshape(len(gates), 4, -1).swapaxes(0, 1)
 
 
-def positive_probabilities(
-    weights: Weights, rows: np.ndarray, starts: np.ndarray, lengths: np.ndarray
+def log_odds(
+    weights: Weights, rows: np.ndarray, starts: np.ndarray, lengths: np.ndarray, dtype=np.float64
 ) -> np.ndarray:
-    """Score texts, each a stretch of the embedding ``rows``. A shared beginning is run only once."""
-    scale = _gate_scale(weights)
-    matrix = np.vstack([weights.kernel, weights.bias, weights.recurrent]) * scale
-    inputs = np.hstack([weights.embedding, np.ones((len(weights.embedding), 1))])
-    contrast = weights.dense[:, 1] - weights.dense[:, 0]
-    logits = np.full(len(starts), weights.dense_bias[0, 1] - weights.dense_bias[0, 0])
+    """The log odds that each text, a stretch of the embedding ``rows``, is positive.
+
+    Texts that begin alike share one state until they part, so that stretch is computed once.
+    """
+    units, width = len(weights.recurrent), weights.embedding.shape[1] + 1
+    inputs = np.pad(weights.embedding, [(0, 0), (0, 1)], constant_values=1).astype(dtype)
+    matrix = np.vstack([weights.kernel, weights.bias, weights.recurrent]) * _gate_scale(weights)
+    matrix = np.ascontiguousarray(_blocks(matrix), dtype)
+    contrast = (weights.dense[:, 1] - weights.dense[:, 0]).astype(dtype)
+    odds = np.full(len(starts), weights.dense_bias[0, 1] - weights.dense_bias[0, 0])
 
     active = np.flatnonzero(lengths)
     state_of = np.zeros_like(active)
-    hidden = cell = np.zeros((1, len(weights.recurrent)))
+    state, next_state = np.zeros((2, 2, len(active) + _TILE_ROWS, units), dtype)
+    joined = np.empty((_TILE_ROWS, width + units), dtype)
+    admit, keep, candidate, show = gates = np.empty((4, _TILE_ROWS, units), dtype)
     for step in range(lengths.max(initial=0)):
         moves = state_of * len(inputs) + rows[starts[active] + step]
         moves, state_of = np.unique(moves, return_inverse=True)
-        parents, characters = np.divmod(np.pad(moves, (0, -len(moves) % _ROW_MULTIPLE)), len(inputs))
-        next_hidden, next_cell = np.empty((2, len(parents), hidden.shape[1]))
+        parents, characters = np.divmod(np.pad(moves, (0, -len(moves) % _TILE_ROWS)), len(inputs))
         for first in range(0, len(parents), _TILE_ROWS):
             tile = slice(first, first + _TILE_ROWS)
-            gates = np.hstack([inputs[characters[tile]], hidden[parents[tile]]]) @ matrix
-            np.tanh(gates, out=gates)
-            gates *= scale
-            gates += 1 - scale
-            admit, keep, candidate, show = _blocks(gates)
-            np.add(keep * cell[parents[tile]], admit * candidate, out=next_cell[tile])
-            np.multiply(show, np.tanh(next_cell[tile]), out=next_hidden[tile])
-        hidden, cell = next_hidden, next_cell
+            joined[:, :width], joined[:, width:] = inputs[characters[tile]], state[0, parents[tile]]
+            np.tanh(np.matmul(joined, matrix, out=gates), out=gates)
+            cell = ((keep + 1) * state[1, parents[tile]] + (admit + 1) * candidate) * 0.5
+            next_state[0, tile], next_state[1, tile] = (show + 1) * np.tanh(cell) * 0.5, cell
+        state, next_state = next_state, state
         done = lengths[active] == step + 1
-        logits[active[done]] += (hidden[state_of[done]] * contrast).sum(axis=1)
+        odds[active[done]] += (state[0, state_of[done]] * contrast).sum(axis=1)
         active, state_of = active[~done], state_of[~done]
-    with np.errstate(over="ignore"):
-        return 1 / (1 + np.exp(-logits))
+    return odds
 
 
 def loss_and_gradients(
@@ -78,10 +78,10 @@ def loss_and_gradients(
     steps, size = ids.shape
     scale = _gate_scale(weights)
     embedded = weights.embedding[ids.ravel() - 1]
-    gates = (embedded @ weights.kernel + weights.bias).reshape(steps, size, -1)
+    gates = (embedded @ weights.kernel).reshape(steps, size, -1)
     hidden, cell = np.zeros((2, steps + 1, size, len(weights.recurrent)), gates.dtype)
     for step in range(steps):
-        summed = gates[step] + hidden[step] @ weights.recurrent
+        summed = gates[step] + hidden[step] @ weights.recurrent + weights.bias
         gates[step] = scale * np.tanh(scale * summed) + (1 - scale)
         admit, keep, candidate, show = _blocks(gates[step])
         # A closed input gate keeps the state, and with it every gradient, at zero during padding.
@@ -94,16 +94,15 @@ def loss_and_gradients(
     log_probabilities = logits - np.logaddexp.reduce(logits, axis=1, keepdims=True)
     d_logits = (np.exp(log_probabilities) - np.eye(2, dtype=logits.dtype)[labels]) / size
 
-    squashed = np.tanh(cell[1:])
-    d_gates = scale**2 - (gates - (1 - scale)) ** 2
+    d_gates, backward = np.empty_like(gates), np.ascontiguousarray(weights.recurrent.T)
     d_hidden, d_cell = d_logits @ weights.dense.T * dropout_mask, 0
     for step in reversed(range(steps)):
         admit, keep, candidate, show = _blocks(gates[step])
-        d_cell = d_cell + d_hidden * show * (1 - squashed[step] ** 2)
-        d_gates[step] *= np.hstack(
-            [d_cell * candidate, d_cell * cell[step], d_cell * admit, d_hidden * squashed[step]]
-        )
-        d_hidden, d_cell = d_gates[step] @ weights.recurrent.T, d_cell * keep
+        squashed = np.tanh(cell[step + 1])
+        d_cell = d_cell + d_hidden * show * (1 - squashed**2)
+        d_outputs = [d_cell * candidate, d_cell * cell[step], d_cell * admit, d_hidden * squashed]
+        d_gates[step] = np.hstack(d_outputs) * (scale**2 - (gates[step] - (1 - scale)) ** 2)
+        d_hidden, d_cell = d_gates[step] @ backward, d_cell * keep
 
     d_gates = d_gates.reshape(steps * size, -1)
     d_embedding = np.zeros_like(weights.embedding)

@@ -65,13 +65,13 @@ class Dictionary:
         starts = np.arange(len(batch.points))
         node = np.zeros_like(starts)
         for depth, (edges, node_scores) in enumerate(self.levels):
-            fits = starts + depth < limits[starts]
-            starts = starts[fits]
-            node = index_in(node[fits] * CODE_POINTS + batch.points[starts + depth], edges)
-            starts, node = starts[node >= 0], node[node >= 0]
-            is_word = np.isfinite(node_scores[node])
-            if is_word.any():
-                yield depth + 1, starts[is_word], node_scores[node[is_word]]
+            following = batch.points.take(starts + depth, mode="clip")
+            node = index_in(node * CODE_POINTS + following, edges)
+            alive = np.flatnonzero((node >= 0) & (starts + depth < limits[starts]))
+            starts, node = starts[alive], node[alive]
+            complete = np.flatnonzero(np.isfinite(node_scores[node]))
+            if len(complete):
+                yield depth + 1, starts[complete], node_scores[node[complete]]
 
 
 def _is_han(kinds: np.ndarray) -> np.ndarray:
@@ -91,14 +91,23 @@ def _run_ends(batch: TextBatch, values: np.ndarray) -> np.ndarray:
     return np.repeat(bounds[1:], np.diff(bounds))
 
 
-def _follow(batch: TextBatch, token_ends: np.ndarray) -> np.ndarray:
-    """The positions reached by hopping from each text's start; the stride doubles on each pass."""
-    hop = np.append(token_ends, len(token_ends))
-    reached = np.zeros(len(hop), bool)
-    landed = batch.bounds
-    while not reached[landed].all():
-        reached[landed] = True
-        landed, hop = hop[reached], hop[hop]
+def _unspanned(ends: np.ndarray) -> np.ndarray:
+    """The positions after 0 that no piece starting earlier reaches beyond."""
+    return np.flatnonzero(np.maximum.accumulate(ends) == np.arange(1, len(ends) + 1)) + 1
+
+
+def _follow(token_ends: np.ndarray) -> np.ndarray:
+    """Where tokens start, given where the token at each position would end.
+
+    A position that nothing spans is certainly a start, so the walk sets out from all those at once.
+    """
+    reached = np.zeros(len(token_ends) + 1, bool)
+    reached[0] = reached[_unspanned(token_ends)] = True
+    frontier = np.flatnonzero(reached[:-1])
+    while len(frontier):
+        landed = token_ends[frontier]
+        frontier = landed[~reached[landed]]
+        reached[frontier] = True
     return np.flatnonzero(reached[:-1])
 
 
@@ -114,7 +123,7 @@ class LongestMatch:
         limits = np.where(kinds == SPACE, 0, batch.text_ends())
         for length, starts, _ in dictionary.matches(batch, limits):
             ends[starts], in_lexicon[starts] = starts + length, True
-        self.starts = _follow(batch, ends)
+        self.starts = _follow(ends)
         self.lengths = ends[self.starts] - self.starts
         self.kinds = kinds[self.starts]
         self.in_lexicon = in_lexicon[self.starts]
@@ -154,7 +163,7 @@ def most_likely_split(texts: pa.Array, dictionary: Dictionary) -> pa.Array:
 
     # Every split cuts where no word spans, so the stretches between such places are independent.
     # They are solved together from their ends backwards, and each one's end scores 0.
-    cuts = np.flatnonzero(np.maximum.accumulate(reach) == positions + 1) + 1
+    cuts = _unspanned(reach)
     remaining = np.repeat(cuts, np.diff(cuts, prepend=0)) - positions
     best = np.zeros(len(positions) + lengths.max())
     choice = np.zeros(len(positions), np.int64)
@@ -163,7 +172,7 @@ def most_likely_split(texts: pa.Array, dictionary: Dictionary) -> pa.Array:
         options = table[here] + rest
         choice[here], best[here] = options.argmax(axis=1), options.max(axis=1)
 
-    starts = _follow(batch, positions + lengths[choice])
+    starts = _follow(positions + lengths[choice])
     words = batch.pieces(starts).filter(is_han[starts])
     starts = starts[is_han[starts]]
     owner = np.searchsorted(batch.bounds, starts, side="right") - 1

@@ -7,7 +7,7 @@ _SPACE = r"\p{IsWhite_Space}"
 
 
 def storage_key(title: Column | str) -> Column:
-    """The key of a title's comments: spaces become ``_``, then only letters, numbers, ``_`` stay."""
+    """A title's key: spaces become ``_``, then only letters, numbers and ``_`` stay."""
     return F.regexp_replace(F.translate(title, " ", "_"), r"[^\p{L}\p{N}_]", "")
 
 

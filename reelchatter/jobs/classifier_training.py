@@ -64,7 +64,7 @@ def classify_comments(model: PipelineModel, comments: DataFrame) -> DataFrame:
 
 
 def retrain_and_score(labelled: DataFrame, comments: DataFrame, output: str) -> DataFrame:
-    """Fit on all usable rows and classify every comment; ``output`` gets ``model`` and ``scores``."""
+    """Fit on all usable rows and classify every comment. Writes ``model`` and ``scores``."""
     model = fit_and_reload(splits.usable(labelled), f"{output}/model")
     scores = classify_comments(model, comments).select("id", *EPISODE, "sentiment", "model_id")
     return write_and_read_back(scores, f"{output}/scores")

@@ -9,6 +9,7 @@ from reelchatter import schemas
 from reelchatter.operators import feeds, pages, segments
 from reelchatter.operators.joins import keep_keys
 from reelchatter.operators.ordering import ascending_ranges
+from reelchatter.parallel import concurrently
 from reelchatter.scratch import materialize
 from reelchatter.sources import catalog_store, comment_store
 from reelchatter.sources.dataset import Commit, Dataset
@@ -53,37 +54,50 @@ def load_crawls(
 
     parsed_pages = materialize(pages.parse(landed_pages, cover_prefix))
     with store.commit() as commit:
-        titles = load_pages(commit, parsed_pages)
-        _update_covers(commit, parsed_pages)
+        titles, pending, _ = concurrently(
+            spark,
+            lambda: load_pages(commit, parsed_pages),
+            lambda: materialize(_pending_crawls(store, landed, parsed_pages)),
+            lambda: _update_covers(commit, parsed_pages),
+        )
 
-    pending = materialize(_pending_crawls(store, landed, parsed_pages))
     # Earlier crawls must be committed first, because the first write of a comment wins.
     planned = ascending_ranges(pending, "page_id", waves)
-    crawls = added = 0
-    for in_wave in planned[:stop_after]:
-        wave = pending.where(in_wave)
-        fetches = keep_keys(landed.where(in_wave), wave.select("page_id"), ["fetch_id"])
-        parsed = materialize(segments.parse(fetches))
-        comments = segments.comments(parsed, pages.episodes(parsed_pages.where(in_wave)))
-        with store.commit() as commit:
-            quarantine_segments(commit, parsed)
-            added += comment_store.append_new_comments(commit, comments, segments.CRAWL_ORDER)
-            crawls += commit.append(LOADED_CRAWLS, wave)
-    return CrawlReport(titles, crawls, added, stop_after is None or stop_after >= len(planned))
+    loaded = [
+        _load_wave(store, pending.where(wave), landed.where(wave), parsed_pages.where(wave))
+        for wave in planned[:stop_after]
+    ]
+    return CrawlReport(
+        titles_written=titles,
+        crawls_loaded=sum(crawls for crawls, _ in loaded),
+        comments_added=sum(comments for _, comments in loaded),
+        finished=len(loaded) == len(planned),
+    )
 
 
-def load_pages(commit: Commit, parsed: DataFrame) -> int:
-    """Merge accepted pages into the catalog and quarantine the rest. Returns the titles written."""
-    quarantine_pages(commit, parsed)
-    return catalog_store.upsert_catalog(commit, parsed.where(pages.is_accepted()), "page_id")
+def _load_wave(
+    store: Dataset, crawls: DataFrame, landed: DataFrame, parsed_pages: DataFrame
+) -> tuple[int, int]:
+    """Commit the comments of some crawls. Returns the numbers of crawls and of added comments."""
+    parsed = materialize(segments.parse(keep_keys(landed, crawls.select("page_id"), ["fetch_id"])))
+    comments = segments.comments(parsed, pages.episodes(parsed_pages))
+    with store.commit() as commit:
+        recorded, added, _ = concurrently(
+            store.spark,
+            lambda: commit.append(LOADED_CRAWLS, crawls),
+            lambda: comment_store.append_new_comments(commit, comments, segments.CRAWL_ORDER),
+            lambda: quarantine_segments(commit, parsed),
+        )
+    return recorded, added
 
 
-def quarantine_pages(commit: Commit, parsed: DataFrame) -> None:
-    """Record each unusable page with its reason."""
+def load_pages(commit: Commit, parsed: DataFrame) -> int:
+    """Merge accepted pages into the catalog and quarantine the rest. Returns the titles written."""
     rejected = parsed.where(~pages.is_accepted()).select(
         "page_id", F.col("status").alias("reject_reason")
     )
     commit.append_missing(REJECTED_PAGES, rejected, ["page_id"])
+    return catalog_store.upsert_catalog(commit, parsed.where(pages.is_accepted()), "page_id")
 
 
 def quarantine_segments(commit: Commit, parsed: DataFrame) -> None:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelchatter.operators import feeds
+from reelchatter.parallel import concurrently
 from reelchatter.sources import catalog_store, comment_store
 from reelchatter.sources.dataset import Commit
 
@@ -13,6 +14,8 @@ REJECTED_COMMENTS = "rejected_comments"
 REJECTED_TITLES = "rejected_titles"
 LAST_REPORT = "last_comment_load"
 
+_ROW = ("ingest_seq",)
+
 
 class LoadReport(NamedTuple):
     """What became of a feed's rows. A row that was delivered twice counts once."""
@@ -28,12 +31,14 @@ def load_comments(commit: Commit, feed: DataFrame) -> LoadReport:
     The first write of a key wins. A load that changes the store leaves its report in the notes.
     """
     conformed = feeds.conform_comments(feed)
-    by_validity = dict(
-        conformed.groupBy(F.isnull("reject_reason")).agg(F.count_distinct("ingest_seq")).collect()
+    verdicts = conformed.select(*_ROW, "reject_reason").distinct()
+    added, quarantined, (received, rejected) = concurrently(
+        feed.sparkSession,
+        lambda: comment_store.append_new_comments(commit, feeds.valid_comments(conformed), _ROW),
+        lambda: commit.append_missing(REJECTED_COMMENTS, feeds.rejected(conformed), _ROW),
+        lambda: verdicts.agg(F.count("*"), F.count("reject_reason")).first(),
     )
-    quarantined = commit.append_missing(REJECTED_COMMENTS, feeds.rejected(conformed), ["ingest_seq"])
-    added = comment_store.append_new_comments(commit, feeds.valid_comments(conformed), ["ingest_seq"])
-    report = LoadReport(added, by_validity.get(True, 0) - added, by_validity.get(False, 0))
+    report = LoadReport(added, received - rejected - added, rejected)
     if added or quarantined:
         commit.notes[LAST_REPORT] = report._asdict()
     return report
@@ -42,6 +47,6 @@ def load_comments(commit: Commit, feed: DataFrame) -> LoadReport:
 def load_titles(commit: Commit, feed: DataFrame) -> int:
     """Merge the valid rows into the catalog and quarantine the rest. Returns the titles written."""
     conformed = feeds.conform_titles(feed)
-    commit.append_missing(REJECTED_TITLES, feeds.rejected(conformed), ["ingest_seq"])
+    commit.append_missing(REJECTED_TITLES, feeds.rejected(conformed), _ROW)
     valid = conformed.where(F.isnull("reject_reason"))
     return catalog_store.upsert_catalog(commit, valid, "ingest_seq")

@@ -5,9 +5,8 @@ the data, takes any number of classes, and scores inside the JVM. A saved pipeli
 holds the text preparation, the character dictionary, the weights and the label names.
 """
 
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import CountVectorizer, IndexToString, SQLTransformer
@@ -18,6 +17,7 @@ from reelchatter.operators import encoding
 from reelchatter.operators.encoding import TRAINING_LENGTH
 from reelchatter.operators.feeds import stack
 from reelchatter.operators.splits import with_folds
+from reelchatter.parallel import concurrently, spread
 from reelchatter.scratch import materialize
 
 MAX_FEATURES = 2**18
@@ -47,11 +47,10 @@ def fit(examples: DataFrame) -> PipelineModel:
         NaiveBayes(labelCol="_class", probabilityCol="", rawPredictionCol=""),
         IndexToString(inputCol="prediction", outputCol="predicted", labels=classes),
     ]
-    return Pipeline(stages=stages).fit(
-        examples.select(
-            F.col("evaluation").alias("_text"), encoding.label_id(classes).alias("_class")
-        )
+    prepared = spread(examples).select(
+        F.col("evaluation").alias("_text"), encoding.label_id(classes).alias("_class")
     )
+    return Pipeline(stages=stages).fit(prepared)
 
 
 def predict(model: PipelineModel, rows: DataFrame, text: str = "evaluation") -> DataFrame:
@@ -81,10 +80,9 @@ def cross_validate(examples: DataFrame, folds: int = 5) -> DataFrame:
     """Add ``fold`` and ``predicted``, the latter by a model fitted on the other folds alone."""
     folded = materialize(with_folds(examples, folds))
 
-    @inheritable_thread_target(examples.sparkSession)
     def predict_fold(fold: int) -> DataFrame:
         is_held_out = F.col("fold") == fold
         return predict(fit(folded.where(~is_held_out)), folded.where(is_held_out))
 
-    with ThreadPoolExecutor(folds) as pool:
-        return stack(list(pool.map(predict_fold, range(folds))))
+    steps = (partial(predict_fold, fold) for fold in range(folds))
+    return stack(concurrently(examples.sparkSession, *steps))

@@ -47,7 +47,10 @@ def cluster_shapes(shapes: DataFrame, k: int = 5, max_iterations: int = 50) -> C
         assigned = shapes.withColumn("cluster", F.lit(0))
     else:
         points = shapes.withColumn("features", array_to_vector("shape"))
-        k_means = KMeans(k=k, seed=SEED, maxIter=max_iterations, predictionCol="cluster")
+        # The default solver works on blocks, and fails when there are fewer than k shapes.
+        k_means = KMeans(
+            k=k, seed=SEED, maxIter=max_iterations, solver="row", predictionCol="cluster"
+        )
         assigned = k_means.fit(points).transform(points)
     means = assigned.groupBy("cluster").agg(
         F.count("*").alias("episode_count"),

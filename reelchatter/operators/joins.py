@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelchatter.parallel import ONE_SPLIT_BYTES, input_bytes
+
+MIN_SALTED_BYTES = ONE_SPLIT_BYTES
 ROWS_PER_SALT = 20_000
 MAX_SALTS = 2_048
 MAX_HOT_KEYS = 10_000
@@ -17,7 +20,7 @@ def skew_join(
     keys: Sequence[str],
     spread_by: Sequence[str],
     how: str = "inner",
-    rows_per_salt: int = ROWS_PER_SALT,
+    rows_per_salt: int | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join that splits the crowded keys of ``rows`` over many tasks.
 
@@ -27,8 +30,12 @@ def skew_join(
     execution cannot do this when ``lookup`` is an aggregate on the same keys, as it mostly is here.
 
     The key columns of ``rows`` are read twice, so materialize rows that are costly to compute.
+    Rows that come from less than one input split cannot crowd a task, and are joined as they are.
     """
     keys = list(keys)
+    if input_bytes(rows) < MIN_SALTED_BYTES:
+        return rows.join(lookup, keys, how)
+    rows_per_salt = rows_per_salt or ROWS_PER_SALT
     hot_keys = F.broadcast(
         rows.groupBy(*keys)
         .agg(F.count("*").alias("_rows"))
@@ -46,17 +53,12 @@ def skew_join(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
-def keep_keys(
-    rows: DataFrame,
-    wanted: DataFrame,
-    spread_by: Sequence[str] = ("id",),
-    max_broadcast: int = MAX_BROADCAST_KEYS,
-) -> DataFrame:
+def keep_keys(rows: DataFrame, wanted: DataFrame, spread_by: Sequence[str] = ("id",)) -> DataFrame:
     """The rows that match a row of ``wanted`` in all of its columns.
 
     The wanted keys are counted first. Few are broadcast, which spares ``rows`` a shuffle.
     """
     wanted = wanted.distinct()
-    if wanted.count() <= max_broadcast:
+    if wanted.count() <= MAX_BROADCAST_KEYS:
         return rows.join(F.broadcast(wanted), wanted.columns, "semi")
     return skew_join(rows, wanted, wanted.columns, spread_by, "semi")

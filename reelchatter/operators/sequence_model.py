@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from reelchatter import schemas
 from reelchatter.functions.codepoints import TextBatch, index_in
-from reelchatter.functions.lstm import Weights, positive_probabilities
+from reelchatter.functions.lstm import Weights, log_odds
 from reelchatter.operators.encoding import SERVING_LENGTH
 
 POSITIVE, NEGATIVE, UNKNOWN = "positive", "negative", "unknown"
@@ -20,10 +20,13 @@ POSITIVE, NEGATIVE, UNKNOWN = "positive", "negative", "unknown"
 # Every task needs the whole model. This allows an embedding of 20 for all of Unicode.
 MAX_PARAMETERS = 25_000_000
 
+# Single precision leaves errors of about a millionth in the log odds.
+_CLEAR_LOG_ODDS = 0.01
+
 
 @dataclass(frozen=True)
 class SequenceModel:
-    """The known ``characters``, in the order of their ids from 1, and the weights."""
+    """The known ``characters``, in the order of their embedding rows, and the weights."""
 
     characters: str
     weights: Weights
@@ -39,9 +42,12 @@ class SequenceModel:
         weights = Weights(**{name: _matrix(name, layer) for name, layer in layers.items()})
         _check_shapes(weights)
         tokens = layers["embedding"]["token"].to_pylist()
-        if any(len(token or "") != 1 for token in tokens) or len(set(tokens)) < len(tokens):
-            raise ValueError("every embedding row needs a character of its own")
-        return cls("".join(tokens), weights)
+        # A row whose token is not one character can never be looked up.
+        reachable = [at for at, token in enumerate(tokens) if len(token or "") == 1]
+        characters = "".join(tokens[at] for at in reachable)
+        if len(set(characters)) < len(characters):
+            raise ValueError("a character has several embedding rows")
+        return cls(characters, weights._replace(embedding=weights.embedding[reachable]))
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         """The table that ``load`` reads."""
@@ -65,18 +71,27 @@ class SequenceModel:
             digest.update(repr(matrix.shape).encode() + matrix.tobytes())
         return digest.hexdigest()
 
-    def score(
-        self, rows: DataFrame, spread_by: Sequence[str] = ("id",), length: int = SERVING_LENGTH
-    ) -> DataFrame:
-        """Add ``positive_probability`` and ``sentiment``; empty ``content`` is ``UNKNOWN``.
+    def score(self, rows: DataFrame, spread_by: Sequence[str] = ("id",)) -> DataFrame:
+        """Add ``sentiment`` and ``positive_probability``; empty ``content`` is ``UNKNOWN``.
 
         The network costs far more per row than a shuffle, so rows are first sorted by text. Repeats
         and common beginnings then meet in one batch and are computed once, with no join to bring
         results back. ``spread_by`` breaks ties, so a stock phrase still spreads over many tasks.
         """
+        return self._with_sentiment(rows, spread_by, class_only=False)
+
+    def classify(self, rows: DataFrame, spread_by: Sequence[str] = ("id",)) -> DataFrame:
+        """Add the ``sentiment`` of ``score`` alone, which takes about half the time.
+
+        Single precision settles the clear cases. Close calls are scored again in double precision.
+        """
+        return self._with_sentiment(rows, spread_by, class_only=True).drop("positive_probability")
 
+    def _with_sentiment(
+        self, rows: DataFrame, spread_by: Sequence[str], class_only: bool
+    ) -> DataFrame:
         def probabilities(texts: pa.Array) -> pa.Array:
-            return self.probabilities(texts, length)
+            return self.probabilities(texts, class_only)
 
         probability = F.col("positive_probability")
         sentiment = (
@@ -91,15 +106,21 @@ class SequenceModel:
             .withColumn("sentiment", sentiment)
         )
 
-    def probabilities(self, texts: pa.Array, length: int = SERVING_LENGTH) -> pa.Array:
+    def probabilities(self, texts: pa.Array, class_only: bool = False) -> pa.Array:
         """The probability that each text of a batch is positive; null for an empty one."""
         batch = TextBatch.of(texts)
         rows = index_in(batch.points, TextBatch.of(pa.array([self.characters])).points)
         known = np.flatnonzero(rows >= 0)
         bounds = np.searchsorted(known, batch.bounds)
-        lengths = np.minimum(np.diff(bounds), length)
-        values = positive_probabilities(self.weights, rows[known], bounds[1:] - lengths, lengths)
-        return pa.array(values, mask=np.diff(batch.bounds) == 0)
+        lengths = np.minimum(np.diff(bounds), SERVING_LENGTH)
+        rows, starts = rows[known], bounds[1:] - lengths
+        odds = np.zeros(len(starts))
+        if class_only:
+            odds = log_odds(self.weights, rows, starts, lengths, np.float32)
+        unsettled = ~(np.abs(odds) > _CLEAR_LOG_ODDS)
+        odds[unsettled] = log_odds(self.weights, rows, starts[unsettled], lengths[unsettled])
+        with np.errstate(over="ignore"):
+            return pa.array(1 / (1 + np.exp(-odds)), mask=np.diff(batch.bounds) == 0)
 
 
 def model_dictionary(table: DataFrame) -> DataFrame:
@@ -137,5 +158,5 @@ def _check_shapes(weights: Weights) -> None:
         "dense_bias": (1, 2),
     }
     for name, shape in expected.items():
-        if getattr(weights, name).shape != shape:
-            raise ValueError(f"layer {name!r} has shape {getattr(weights, name).shape}, not {shape}")
+        if (found := getattr(weights, name).shape) != shape:
+            raise ValueError(f"layer {name!r} has shape {found}, not {shape}")

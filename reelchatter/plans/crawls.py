@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelchatter.operators import aliases, pages, segments
-from reelchatter.schemas import VIDEO
+from reelchatter.schemas import CATALOG_FIELDS, VIDEO
 from reelchatter.scratch import fresh_folder, materialize
 from reelchatter.sources.tables import read_table, write_and_read_back
 
@@ -27,6 +27,18 @@ def page_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.parse(_landed_pages(spark, data_dir)).drop("cover_url")
 
 
+def page_title_video_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The title and the list of videos of each usable page."""
+    usable = page_fields(spark, data_dir).where(pages.is_accepted())
+    return usable.select("page_id", "title", "video_ids")
+
+
+def page_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalog row that each usable page describes."""
+    usable = page_fields(spark, data_dir).where(pages.is_accepted())
+    return usable.select("page_id", "title", *CATALOG_FIELDS)
+
+
 def page_image_urls(
     spark: SparkSession, data_dir: str, cover_prefix: str = pages.COVER_PREFIX
 ) -> DataFrame:

@@ -37,7 +37,8 @@ fields AS (
            {_field("cover_description")} AS introduction,
            CASE WHEN coalesce(state, '') = '' THEN 'no_script'
                 WHEN id_list = '' THEN 'no_video_ids'
-                WHEN NOT json_valid(id_list) OR regexp_matches(id_list, ',\s*]') THEN 'bad_video_ids'
+                WHEN NOT json_valid(id_list) OR regexp_matches(id_list, ',\s*]')
+                    THEN 'bad_video_ids'
                 WHEN NOT list_has_all(['VARCHAR'], json_type(id_list, '$[*]')) THEN 'bad_video_ids'
                 WHEN title = '' THEN 'no_title'
                 WHEN greatest(length(title), length(type), length(nation), length(popularity),
@@ -88,6 +89,10 @@ PAGE_FIELDS = f"""
 WITH {PAGES}
 SELECT * FROM (SELECT page_id, status FROM fields) LEFT JOIN accepted USING (page_id)"""
 
+PAGE_TITLE_VIDEO_IDS = f"WITH {PAGES} SELECT page_id, title, video_ids FROM accepted"
+
+PAGE_METADATA = f"WITH {PAGES} SELECT * EXCLUDE (video_ids) FROM accepted"
+
 PAGE_IMAGE_URLS = f"WITH {PAGES} SELECT * FROM images"
 
 COVER_MANIFEST = f"""

@@ -29,7 +29,9 @@ def episode_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return episodes.episode_lists(inputs.comments(spark, data_dir))
 
 
-def episode_counts_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def episode_counts_export(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Export each title's episode counts as JSON records, and read them back."""
     return _export(episode_counts(spark, data_dir), exports.EPISODE_COUNT_FIELDS, output)
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelchatter.operators.sequence_model import SequenceModel
 from reelchatter.operators.tokens import Tokenizer
+from reelchatter.parallel import spread
 from reelchatter.scratch import fresh_folder
 from reelchatter.sources import catalog_store, comment_store
 from reelchatter.sources.dataset import Dataset
@@ -15,6 +16,11 @@ def comments(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "timed_comments")
 
 
+def texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same comments for plans that work on every character, over enough tasks for all cores."""
+    return spread(comments(spark, data_dir), "id")
+
+
 def catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored catalog."""
     return read_table(spark, data_dir, "title_info")

@@ -58,16 +58,33 @@ def union_comment_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.stack([fed, crawled])
 
 
+def title_partitioned_sink(
+    spark: SparkSession, data_dir: str, output: str | None = None, title_key: str | None = None
+) -> DataFrame:
+    """Store the comments by title, and read back all of them or one title's alone."""
+    store = inputs.store(spark, data_dir, output, comment_store.TABLE)
+    return read_comments(store, title_key).select(*COMMENT_COLUMNS)
+
+
+def comments_insert_ignore(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of the feed load: the first write of every natural key that is not stored yet."""
+    valid = feeds.valid_comments(feeds.conform_comments(_comment_feed(spark, data_dir)))
+    stored = feeds.with_content_key(inputs.comments(spark, data_dir))
+    new = feeds.first_writes(valid, ["ingest_seq"]).join(stored, list(feeds.NATURAL_KEY), "anti")
+    return new.select(*valid.columns)
+
+
 def load_comment_feed(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Append the feed's new comments to the store, and return them as stored."""
     store = inputs.store(spark, data_dir, output, comment_store.TABLE)
     with store.commit() as commit:
         feed_load.load_comments(commit, _comment_feed(spark, data_dir))
-    return read_comments(store).where(F.isnotnull("ingest_seq")).select("ingest_seq", *COMMENT_COLUMNS)
+    added = read_comments(store).where(F.isnotnull("ingest_seq"))
+    return added.select("ingest_seq", *COMMENT_COLUMNS)
 
 
 def catalog_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Merge the feed of catalog rows by title, and return the catalog with what happened to each."""
+    """Merge the feed of catalog rows by title; returns each title and its action."""
     store = inputs.store(spark, data_dir, output, catalog_store.TABLE)
     before = read_catalog(store)
     with store.commit() as commit:
@@ -75,8 +92,10 @@ def catalog_upsert(spark: SparkSession, data_dir: str, output: str | None = None
     return catalog_actions(before, read_catalog(store))
 
 
-def ingest_catalog_pages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Add and refresh titles from landed pages, and return the catalog with what happened to each."""
+def ingest_catalog_pages(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Add and refresh titles from landed pages; returns each title and its action."""
     store = inputs.store(spark, data_dir, output, catalog_store.TABLE)
     before = read_catalog(store)
     parsed = materialize(pages.parse(read_table(spark, data_dir, "video_pages")))
@@ -104,7 +123,7 @@ def ingest_crawls(
 
 
 def ingest_resume(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Load the crawls in two sittings, the second going on from disk; returns the store's totals."""
+    """Load the crawls in two sittings, the second going on from disk; returns the totals."""
     store = inputs.store(spark, data_dir, output, comment_store.TABLE, catalog_store.TABLE)
     _load_crawls(spark, data_dir, store.root, waves=2, stop_after=1)
     store = _load_crawls(spark, data_dir, store.root)

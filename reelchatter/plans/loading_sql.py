@@ -63,6 +63,10 @@ UNION ALL BY NAME
 SELECT title_key, episode, time_offset, create_time, content, crawled.page_id
 FROM crawled JOIN comment_segments USING (fetch_id)"""
 
+TITLE_PARTITIONED_SINK = "SELECT * FROM timed_comments"
+
+COMMENTS_INSERT_IGNORE = f"WITH {FEED} SELECT * EXCLUDE (content_key) FROM firsts {NOT_STORED}"
+
 LOAD_COMMENT_FEED = f"""
 WITH {FEED}
 SELECT ingest_seq, {_HIGHEST_ID} + row_number() OVER (ORDER BY ingest_seq) AS id,

@@ -83,7 +83,8 @@ SELECT request_id, {MINUTE} AS minute, count(*) AS comment_count
 REQUEST_TIME_RANGE_COUNTS = f"""
 WITH {_ASKED}
 SELECT request_id,
-       CASE WHEN starts IS NULL THEN 'open' WHEN ends IS NULL THEN 'instant' ELSE 'range' END AS mode,
+       CASE WHEN starts IS NULL THEN 'open' WHEN ends IS NULL THEN 'instant'
+            ELSE 'range' END AS mode,
        count(id) FILTER (
            episode = coalesce(wanted_episode, episode)
            AND (starts IS NULL OR {POSTED} BETWEEN starts AND coalesce(ends, starts))

@@ -16,7 +16,7 @@ from reelchatter.sources.tables import read_table
 
 
 def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
-    return inputs.model(spark, data_dir).score(inputs.comments(spark, data_dir))
+    return inputs.model(spark, data_dir).classify(inputs.comments(spark, data_dir))
 
 
 def _encoder(spark: SparkSession, data_dir: str) -> Encoder:
@@ -36,7 +36,7 @@ def encode_chars_serve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every comment's last 180 tokens as ids, 0 for unknown ones, padded on the right."""
-    tokenized = inputs.tokenizer(spark, data_dir).with_tokens(inputs.comments(spark, data_dir))
+    tokenized = inputs.tokenizer(spark, data_dir).with_tokens(inputs.texts(spark, data_dir))
     ids = _encoder(spark, data_dir).tokens("tokens")
     return tokenized.select("id", ids.alias("ids")).select(
         "id",
@@ -47,7 +47,8 @@ def encode_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every comment's most likely class, and its probability of being positive."""
-    return _scored(spark, data_dir).select("id", "sentiment", "positive_probability")
+    scored = inputs.model(spark, data_dir).score(inputs.comments(spark, data_dir))
+    return scored.select("id", "sentiment", "positive_probability")
 
 
 def sentiment_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ def whole_number(text: str) -> str:
     return f"CASE WHEN regexp_full_match({text}, '-?[0-9]+') THEN try_cast({text} AS INT) END"
 
 
-# Defines ``conformed``, its good rows ``valid``, and the first of those per natural key, ``firsts``.
+# Defines ``conformed``, its good rows ``valid``, and their ``firsts`` per natural key.
 FEED = f"""
 conformed AS (
     SELECT *, CASE WHEN coalesce(title_key, '') = '' THEN 'no_title_key'

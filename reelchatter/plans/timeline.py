@@ -79,7 +79,9 @@ def weekday_counts_dense(spark: SparkSession, data_dir: str, zone: str = UTC) ->
     return timeline.weekday_counts(inputs.comments(spark, data_dir), zone=zone, dense=True)
 
 
-def weekday_hour_heatmap(spark: SparkSession, data_dir: str, zone: str = "Asia/Shanghai") -> DataFrame:
+def weekday_hour_heatmap(
+    spark: SparkSession, data_dir: str, zone: str = "Asia/Shanghai"
+) -> DataFrame:
     """When each title's audience comments: weekday by hour, in the viewers' own time zone."""
     return timeline.weekday_hour_heatmap(inputs.comments(spark, data_dir), zone=zone)
 
@@ -109,7 +111,9 @@ def approx_playback_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.playback_quantiles(inputs.comments(spark, data_dir))
 
 
-def episode_shape_clusters(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def episode_shape_clusters(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Episodes in five groups by the shape of their playback histogram; saves the mean shapes."""
     shapes = clustering.playback_shapes(inputs.comments(spark, data_dir))
     clusters = clustering.cluster_shapes(shapes)

@@ -61,7 +61,9 @@ WITH placed AS (
     SELECT *, time_offset::BIGINT // 30000 * 30000 AS start_ms
     FROM timed_comments WHERE time_offset >= 0
 ),
-segments AS (SELECT title_key, episode, start_ms, count(*) AS comment_count FROM placed GROUP BY ALL),
+segments AS (
+    SELECT title_key, episode, start_ms, count(*) AS comment_count FROM placed GROUP BY ALL
+),
 peaks AS (
     SELECT * FROM segments s WHERE NOT EXISTS (
         SELECT 1 FROM segments n WHERE n.title_key = s.title_key AND n.episode = s.episode

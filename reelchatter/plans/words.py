@@ -15,24 +15,24 @@ from reelchatter.sources.tables import write_and_read_back
 
 def _word_counts(spark: SparkSession, data_dir: str, by: Sequence[str]) -> DataFrame:
     tokenizer = inputs.tokenizer(spark, data_dir, stop_words=True)
-    return words.word_counts(inputs.comments(spark, data_dir), tokenizer, by)
+    return words.word_counts(inputs.texts(spark, data_dir), tokenizer, by)
 
 
 def tokenize_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every comment cut into tokens by longest match against the lexicon."""
     tokenizer = inputs.tokenizer(spark, data_dir)
-    return tokenizer.with_tokens(inputs.comments(spark, data_dir)).select("id", "tokens")
+    return tokenizer.with_tokens(inputs.texts(spark, data_dir)).select("id", "tokens")
 
 
 def tokenize_most_likely(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every comment's Chinese text cut into its most probable words by lexicon frequency."""
     tokenizer = inputs.tokenizer(spark, data_dir)
-    split = tokenizer.with_most_likely_words(inputs.comments(spark, data_dir))
+    split = tokenizer.with_most_likely_words(inputs.texts(spark, data_dir))
     return split.select("id", "words", "log_probability")
 
 
 def word_frequencies(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Export each title's full word cloud, without stop words, punctuation and single characters."""
+    """Export each title's full word cloud: no stop words, punctuation or single characters."""
     exported = exports.export_by_title(
         _word_counts(spark, data_dir, TITLE),
         output or fresh_folder(spark, "word-clouds"),
@@ -44,32 +44,32 @@ def word_frequencies(spark: SparkSession, data_dir: str, output: str | None = No
 
 def top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each episode's 100 most frequent tokens, stop words and punctuation included."""
-    counts = words.token_counts(inputs.comments(spark, data_dir), inputs.tokenizer(spark, data_dir))
+    counts = words.token_counts(inputs.texts(spark, data_dir), inputs.tokenizer(spark, data_dir))
     return words.most_frequent(counts, EPISODE)
 
 
 def episode_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten words that set each episode apart from all others."""
     tokenizer = inputs.tokenizer(spark, data_dir, stop_words=True)
-    return words.keywords(inputs.comments(spark, data_dir), tokenizer)
+    return words.keywords(inputs.texts(spark, data_dir), tokenizer)
 
 
 def trending_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 words that gained most in each week, across all titles."""
     tokenizer = inputs.tokenizer(spark, data_dir, stop_words=True)
-    return words.trending(inputs.comments(spark, data_dir), tokenizer)
+    return words.trending(inputs.texts(spark, data_dir), tokenizer)
 
 
 def new_word_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Names and slang that the lexicon lacks, and that therefore never reach a word cloud."""
     tokenizer = inputs.tokenizer(spark, data_dir)
-    return words.new_word_candidates(inputs.comments(spark, data_dir), tokenizer)
+    return words.new_word_candidates(inputs.texts(spark, data_dir), tokenizer)
 
 
 def word_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each title's words weighted by how central they are among their neighbours."""
     tokenizer = inputs.tokenizer(spark, data_dir, stop_words=True)
-    edges = word_graph.neighbour_edges(inputs.comments(spark, data_dir), tokenizer)
+    edges = word_graph.neighbour_edges(inputs.texts(spark, data_dir), tokenizer)
     return word_graph.word_rank(edges)
 
 

@@ -15,7 +15,8 @@ SELECT title_key, word, count(*) AS occurrences FROM words GROUP BY ALL"""
 TOP_WORDS = f"""
 WITH RECURSIVE {TOKENS}
 SELECT title_key, episode,
-       row_number() OVER (PARTITION BY title_key, episode ORDER BY count(*) DESC, word)::INT AS rank,
+       row_number() OVER (
+           PARTITION BY title_key, episode ORDER BY count(*) DESC, word)::INT AS rank,
        word, count(*) AS occurrences
 FROM tokens WHERE length(word) > 1 GROUP BY title_key, episode, word QUALIFY rank <= 100"""
 

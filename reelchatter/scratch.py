@@ -2,10 +2,15 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+_written_steps: ContextVar[list[str]] = ContextVar("written_steps")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -36,4 +41,21 @@ def materialize(
     spark = spark or frame.sparkSession
     path = fresh_folder(spark, "step")
     frame.write.parquet(path)
+    _written_steps.get([]).append(path)
     return spark.read.schema(schema or frame.schema).parquet(path)
+
+
+@contextmanager
+def discarding_steps(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that ``materialize`` creates within the block, and only those, at its end.
+
+    This keeps a job that runs for weeks from filling the shared folder.
+    """
+    created: list[str] = []
+    outer = _written_steps.set(created)
+    try:
+        yield
+    finally:
+        _written_steps.reset(outer)
+        for step in map(spark._jvm.org.apache.hadoop.fs.Path, created):
+            step.getFileSystem(spark._jsc.hadoopConfiguration()).delete(step, True)

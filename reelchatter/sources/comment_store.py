@@ -6,6 +6,7 @@ tasks, and neither the number of folders nor their names depend on the titles.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -53,15 +54,10 @@ def import_comments(commit: Commit, comments: DataFrame, buckets: int = TITLE_BU
         raise ValueError(f"{commit.dataset.root} has comments already")
     commit.notes[_BUCKETS] = buckets
     commit.notes[_HIGHEST_ID] = comments.agg(F.max("id")).first()[0] or 0
-    return commit.append(TABLE, _laid_out(commit, comments), ["title_bucket"])
+    return _append(commit, comments)
 
 
-def append_new_comments(
-    commit: Commit,
-    candidates: DataFrame,
-    order: Sequence[str],
-    max_broadcast: int = MAX_BROADCAST_HASHES,
-) -> int:
+def append_new_comments(commit: Commit, candidates: DataFrame, order: Sequence[str]) -> int:
     """Add the candidates whose natural key is new, once per commit. Returns their number.
 
     Among equal keys the first in ``order`` wins, and the new ids rise in that order.
@@ -70,18 +66,18 @@ def append_new_comments(
     if commit.parts.get(TABLE) != store.parts.get(TABLE):
         raise ValueError("a commit can add only one batch of comments")
     winners = materialize(first_writes(candidates, order))
-    new = _not_stored(winners, store, max_broadcast).drop("content_key")
+    new = _not_stored(winners, store).drop("content_key")
     numbered = number_rows(new, order, "id", first=highest_id(store) + 1)
     commit.notes[_HIGHEST_ID] = highest_id(store) + numbered.size
-    return commit.append(TABLE, _laid_out(commit, numbered.rows), ["title_bucket"])
+    return _append(commit, numbered.rows)
 
 
-def compact_comments(commit: Commit) -> None:
-    """Rewrite the table as one part, after many small appends."""
-    commit.replace(TABLE, _laid_out(commit, read_comments(commit.dataset)), ["title_bucket"])
+def _append(commit: Commit, comments: DataFrame) -> int:
+    lay_out = partial(_laid_out, buckets=commit.notes.setdefault(_BUCKETS, TITLE_BUCKETS))
+    return commit.append(TABLE, lay_out(comments), ["title_bucket"], merge=lay_out)
 
 
-def _not_stored(batch: DataFrame, store: Dataset, max_broadcast: int) -> DataFrame:
+def _not_stored(batch: DataFrame, store: Dataset) -> DataFrame:
     """Only the store's folders and posting times that the batch touches are read.
 
     A batch is usually tiny next to the store. If its count says so, its key hashes are broadcast to
@@ -98,7 +94,7 @@ def _not_stored(batch: DataFrame, store: Dataset, max_broadcast: int) -> DataFra
     stored = with_content_key(store.read(TABLE, _SCHEMA)).where(
         F.col("title_bucket").isin(buckets) & F.col("create_time").between(earliest, latest)
     )
-    if size <= max_broadcast:
+    if size <= MAX_BROADCAST_HASHES:
         key_hash = F.xxhash64(*NATURAL_KEY).alias("key_hash")
         stored = stored.select("*", key_hash).join(
             F.broadcast(batch.select(key_hash)), "key_hash", "semi"
@@ -106,7 +102,7 @@ def _not_stored(batch: DataFrame, store: Dataset, max_broadcast: int) -> DataFra
     return batch.join(stored, list(NATURAL_KEY), "anti")
 
 
-def _laid_out(commit: Commit, comments: DataFrame) -> DataFrame:
+def _laid_out(comments: DataFrame, buckets: int) -> DataFrame:
     """The stored columns in the stored order. A null where none is allowed fails the write."""
     required = [
         F.coalesce(name, F.raise_error(f"a stored comment needs a {name}")).alias(name)
@@ -116,7 +112,7 @@ def _laid_out(commit: Commit, comments: DataFrame) -> DataFrame:
         (F.col(name) if name in comments.columns else F.lit(None)).cast("bigint").alias(name)
         for name in _ORIGINS
     ]
-    bucket = title_bucket(F.col("title_key"), commit.notes.setdefault(_BUCKETS, TITLE_BUCKETS))
+    bucket = title_bucket(F.col("title_key"), buckets)
     order = ["title_bucket", "title_key", "episode", "create_time", "id"]
     return (
         comments.select(*required, *origins, bucket.alias("title_bucket"))

@@ -7,7 +7,7 @@ unlisted folders, which no reader sees. Nothing is ever overwritten or deleted.
 
 import uuid
 from bisect import bisect_left
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -16,18 +16,21 @@ from pyspark.sql import functions as F
 from reelchatter.sources import files
 from reelchatter.sources.tables import empty_table
 
+MAX_PARTS = 16
+
 
 class Dataset:
     """The tables under ``root``, as of opening or of this object's latest commit.
 
-    ``notes`` holds small values that must change with the tables, such as a job's progress.
+    ``parts`` has each table's folders with their row counts. ``notes`` holds small values that must
+    change with the tables, such as a job's progress.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = str(root).rstrip("/")
         self.version = self._latest_version()
-        self.parts: dict[str, list[str]] = {}
+        self.parts: dict[str, dict[str, int]] = {}
         self.notes: dict = {}
         if self.version:
             document = files.read_document(spark, self._version_path(self.version))
@@ -43,10 +46,14 @@ class Dataset:
             if schema is None:
                 raise KeyError(f"no table {table!r} in {self.root}")
             return empty_table(self.spark, schema)
+        return self.read_parts(table, self.parts[table], schema)
+
+    def read_parts(self, table: str, parts: Iterable[str], schema=None) -> DataFrame:
+        """Some of a table's folders."""
         reader = self.spark.read.option("basePath", f"{self.root}/{table}")
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.parquet(*self.paths(table)).drop("part")
+        return reader.parquet(*(f"{self.root}/{table}/{part}" for part in parts)).drop("part")
 
     @contextmanager
     def commit(self) -> Iterator["Commit"]:
@@ -77,18 +84,37 @@ class Dataset:
 
 
 class Commit:
-    """The writes of one future version. Until it is published, reads see the previous one."""
+    """The writes of one future version. Until it is published, reads see the previous one.
+
+    Different tables may be written from different threads.
+    """
 
     def __init__(self, dataset: Dataset):
         self.dataset = dataset
         self.parts = dict(dataset.parts)
         self.notes = dict(dataset.notes)
 
-    def append(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> int:
-        """Add rows to a table, creating it if absent. Returns their number."""
+    def append(
+        self,
+        table: str,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        merge: Callable[[DataFrame], DataFrame] = lambda small: small.hint("rebalance"),
+    ) -> int:
+        """Add rows to a table, creating it if absent. Returns their number.
+
+        Beyond ``MAX_PARTS``, the smaller half of the parts is rewritten as one, through ``merge``.
+        So frequent appends neither pile up small files nor keep rewriting the bulk of the table.
+        """
         part, count = self._write(table, rows, partition_by)
-        if count or table not in self.parts:
-            self.parts[table] = [*self.parts.get(table, []), part]
+        if not count and table in self.parts:
+            return 0
+        parts = self.parts[table] = {**self.parts.get(table, {}), part: count}
+        if len(parts) > MAX_PARTS:
+            small = sorted(parts, key=parts.get)[: MAX_PARTS // 2 + 1]
+            merged = merge(self.dataset.read_parts(table, small, rows.schema))
+            kept = [item for item in parts.items() if item[0] not in small]
+            self.parts[table] = dict([*kept, self._write(table, merged, partition_by)])
         return count
 
     def append_missing(self, table: str, rows: DataFrame, key: Sequence[str]) -> int:
@@ -96,10 +122,10 @@ class Commit:
         stored = self.dataset.read(table, rows.schema)
         return self.append(table, rows.dropDuplicates(list(key)).join(stored, list(key), "anti"))
 
-    def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> int:
+    def replace(self, table: str, rows: DataFrame) -> int:
         """Make ``rows`` the whole table. They may be derived from its current contents."""
-        part, count = self._write(table, rows, partition_by)
-        self.parts[table] = [part]
+        part, count = self._write(table, rows, ())
+        self.parts[table] = {part: count}
         return count
 
     def _write(self, table: str, rows: DataFrame, partition_by: Sequence[str]) -> tuple[str, int]:

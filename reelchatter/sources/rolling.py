@@ -12,15 +12,13 @@ from reelchatter.sources.dataset import Commit, Dataset
 class RollingTable:
     """A table of mergeable figures, such as sums and maxima, with one logical row per ``key``.
 
-    A batch writes only its own changes, and readers merge them. Once there are ``max_parts``, the
-    next batch folds all parts into one, so reads stay fast.
+    A batch writes only its own changes, and readers merge them.
     """
 
     name: str
     schema: str
     key: Sequence[str]
     merges: Mapping[str, Callable[[str], Column]]
-    max_parts: int = 16
 
     def read(self, dataset: Dataset) -> DataFrame:
         """The current figures."""
@@ -32,10 +30,5 @@ class RollingTable:
         return changes.groupBy(*self.key).agg(*figures)
 
     def add(self, commit: Commit, changes: DataFrame) -> None:
-        """Merge a batch of changes into the table, once per commit."""
-        if len(commit.parts.get(self.name, [])) < self.max_parts:
-            commit.append(self.name, self.fold(changes))
-        else:
-            stored = commit.dataset.read(self.name, self.schema)
-            changes = changes.select(*stored.columns)
-            commit.replace(self.name, self.fold(stored.unionByName(changes)))
+        """Merge a batch of changes into the table."""
+        commit.append(self.name, self.fold(changes), merge=self.fold)

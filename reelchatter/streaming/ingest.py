@@ -12,6 +12,7 @@ from reelchatter.functions.text import has_text
 from reelchatter.jobs import crawl_load, feed_load
 from reelchatter.operators import feeds, pages, segments
 from reelchatter.operators.joins import keep_keys, skew_join
+from reelchatter.parallel import concurrently
 from reelchatter.schemas import VIDEO
 from reelchatter.scratch import materialize
 from reelchatter.sources import comment_store
@@ -26,7 +27,9 @@ _PAGE_COLUMNS = ("page_id", "status", "title", "video_ids")
 _FETCH_SCHEMA = "fetch_id bigint, page_id bigint, video_code string, segment_index int"
 
 
-def ingest_comments(feed: DataFrame, store_path: str, interval: str | None = None) -> StreamingQuery:
+def ingest_comments(
+    feed: DataFrame, store_path: str, interval: str | None = None
+) -> StreamingQuery:
     """Append a stream of raw comment rows to the store, each natural key once."""
     return start(feed, store_path, "comment_ingest", feed_load.load_comments, interval)
 
@@ -64,32 +67,35 @@ def unplaced_segments(store: Dataset) -> DataFrame:
 def _attach_segments(commit: Commit, batch: DataFrame) -> None:
     store = commit.dataset
     new_pages = batch.where(F.isnull("fetch_id")).select(*_PAGE_COLUMNS)
-    new_segments = batch.dropna(subset="fetch_id").drop("status", "title", "video_ids")
-    commit.append(KNOWN_PAGES, new_pages)
-    crawl_load.quarantine_segments(commit, new_segments)
-
+    new_segments = batch.where(F.isnotnull("fetch_id")).drop("status", "title", "video_ids")
     held = new_segments.unionByName(store.read(WAITING_SEGMENTS, new_segments.schema))
     all_pages = new_pages.unionByName(store.read(KNOWN_PAGES, new_pages.schema))
     their_pages = materialize(keep_keys(all_pages, held.select("page_id"), ["page_id"]).distinct())
-    episodes = pages.episodes(their_pages)
-    videos = episodes.select(*VIDEO, "title_key").distinct()
-    states = (
-        held.select(*VIDEO)
-        .distinct()
-        .join(their_pages.select("page_id", "status"), "page_id", "left")
-        .join(videos, list(VIDEO), "left")
+    waiting = skew_join(held, their_pages, ["page_id"], ["fetch_id"], "anti")
+    comments = segments.comments(held, pages.episodes(their_pages), stop_at_empty=False)
+    concurrently(
+        store.spark,
+        lambda: comment_store.append_new_comments(commit, comments, segments.CRAWL_ORDER),
+        lambda: commit.append(KNOWN_PAGES, new_pages),
+        lambda: commit.replace(WAITING_SEGMENTS, waiting),
+        lambda: commit.append_missing(ORPHANED_SEGMENTS, _orphans(held, their_pages), ["fetch_id"]),
+        lambda: crawl_load.quarantine_segments(commit, new_segments),
     )
-    matched = materialize(skew_join(held, states, VIDEO, ["fetch_id"]))
 
+
+def _orphans(held: DataFrame, their_pages: DataFrame) -> DataFrame:
+    """The fetches whose page has come but has no place for them."""
+    fetches = held.select("fetch_id", *VIDEO, "segment_index")
+    statuses = their_pages.select("page_id", "status")
+    videos = pages.episodes(their_pages).select(*VIDEO, "title_key")
     reason = (
         F.when(~pages.is_accepted(), F.concat(F.lit("page_"), "status"))
         .when(F.isnull("title_key"), "video_not_listed")
         .otherwise("no_title_key")
     )
-    orphaned = matched.where(F.isnotnull("status") & ~has_text("title_key")).select(
-        "fetch_id", *VIDEO, "segment_index", reason.alias("reason")
+    with_page = skew_join(fetches, statuses, ["page_id"], ["fetch_id"])
+    return (
+        skew_join(with_page, videos, VIDEO, ["fetch_id"], "left")
+        .where(~has_text("title_key"))
+        .select(*fetches.columns, reason.alias("reason"))
     )
-    commit.append_missing(ORPHANED_SEGMENTS, orphaned, ["fetch_id"])
-    commit.replace(WAITING_SEGMENTS, matched.where(F.isnull("status")).select(*held.columns))
-    comments = segments.comments(held, episodes, stop_at_empty=False)
-    comment_store.append_new_comments(commit, comments, segments.CRAWL_ORDER)

@@ -37,7 +37,9 @@ PROGRESS = RollingTable(
     "page_id bigint, video_code string, fetch_count bigint, failed_count bigint, next_index int, "
     "finished boolean, last_fetch_id bigint",
     VIDEO,
-    dict.fromkeys(("fetch_count", "failed_count", "next_index", "finished", "last_fetch_id"), F.max),
+    dict.fromkeys(
+        ("fetch_count", "failed_count", "next_index", "finished", "last_fetch_id"), F.max
+    ),
 )
 
 
@@ -70,7 +72,8 @@ def _add(commit: Commit, fetches: DataFrame) -> None:
 
 def _progress(blocks: DataFrame) -> DataFrame:
     # The first gap can also lie in a block without any fetch: block 0, or one after a full block.
-    possible = blocks.select(*VIDEO, F.explode(F.array(F.lit(0), F.col("block") + 1)).alias("block"))
+    first_and_next = F.array(F.lit(0), F.col("block") + 1)
+    possible = blocks.select(*VIDEO, F.explode(first_and_next).alias("block"))
     bits = F.zeroifnull("readable_bits")
     leading = F.bit_count(bits.bitwiseAND(F.bitwise_not(bits + 1)))
     next_index = F.min(F.when(leading < _BLOCK, F.col("block") * _BLOCK + leading))

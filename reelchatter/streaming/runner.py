@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from reelchatter.scratch import materialize
+from reelchatter.scratch import discarding_steps, materialize
 from reelchatter.sources.dataset import Commit, Dataset
 
 MAX_BATCH_BYTES = 16 * 2**30
@@ -37,6 +37,7 @@ def start(
     spark = stream.sparkSession
     progress = f"last_batch_of_{name}"
 
+    @discarding_steps(spark)
     def commit_batch(batch: DataFrame, number: int) -> None:
         # Even a replayed batch is computed, so that the stream's own state catches up. Going on in
         # the caller's session brings back adaptive execution, which a stream's session turns off.

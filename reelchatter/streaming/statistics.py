@@ -64,7 +64,7 @@ def count_sentiment(
     def add(commit: Commit, texts: DataFrame) -> None:
         if commit.notes.setdefault("sentiment_model", model.fingerprint) != model.fingerprint:
             raise ValueError(f"the counts in {store_path} were made with another model")
-        scored = model.score(texts, spread_by=["ingest_seq"])
+        scored = model.classify(texts, spread_by=["ingest_seq"])
         SENTIMENT_COUNTS.add(commit, sentiment.ratios(scored, EPISODE, F.col("weight")))
 
     return start(changes.text_changes(with_text(feed)), store_path, "sentiment", add, interval)
