@@ -53,12 +53,17 @@ def skew_join(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def are_few(keys: DataFrame) -> bool:
+    """Whether a table of keys is small enough to broadcast. This counts it."""
+    return keys.count() <= MAX_BROADCAST_KEYS
+
+
 def keep_keys(rows: DataFrame, wanted: DataFrame, spread_by: Sequence[str] = ("id",)) -> DataFrame:
     """The rows that match a row of ``wanted`` in all of its columns.
 
     The wanted keys are counted first. Few are broadcast, which spares ``rows`` a shuffle.
     """
     wanted = wanted.distinct()
-    if wanted.count() <= MAX_BROADCAST_KEYS:
+    if are_few(wanted):
         return rows.join(F.broadcast(wanted), wanted.columns, "semi")
     return skew_join(rows, wanted, wanted.columns, spread_by, "semi")

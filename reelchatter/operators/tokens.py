@@ -1,6 +1,6 @@
 """Cut the ``content`` of each row into tokens or words, against a lexicon table."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection, Iterable
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -120,3 +120,32 @@ class Tokenizer:
             .agg(F.collect_set(F.struct("word", "frequency")).alias("_entries"))
         )
         return skew_join(rows, occurring, ["_text"], ["_row"], "left")
+
+
+class CustomTokenizer:
+    """Stands in for ``Tokenizer`` in the word analyses, with a segmenter of the caller's own.
+
+    ``segment`` is any function from a text to its tokens that the executors can run.
+    """
+
+    def __init__(self, segment: Callable[[str], Iterable[str]], stop_words: Collection[str] = ()):
+        def cut(texts: pa.Array) -> pa.Array:
+            coded = texts.fill_null("").dictionary_encode()
+            lists = [list(segment(text)) if text else [] for text in coded.dictionary.to_pylist()]
+            return pa.array(lists, pa.list_(pa.string())).take(coded.indices)
+
+        self._cut = F.arrow_udf(cut, "array<string>")
+        self._stop_words = list(stop_words)
+
+    def with_tokens(self, rows: DataFrame, min_length: int = 1) -> DataFrame:
+        """Add ``tokens``: those of at least ``min_length`` characters, in text order."""
+        tokens = F.filter(self._cut("content"), lambda token: F.length(token) >= min_length)
+        return rows.withColumn("tokens", tokens)
+
+    def with_words(self, rows: DataFrame) -> DataFrame:
+        """Add ``words``: the tokens without single characters, punctuation and stop words."""
+        words = F.filter(
+            self._cut("content"),
+            lambda token: token.rlike(r"(?s)\A[\p{L}\p{N}_].") & ~token.isin(self._stop_words),
+        )
+        return rows.withColumn("words", words)

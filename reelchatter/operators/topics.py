@@ -2,7 +2,7 @@
 
 from typing import NamedTuple
 
-from pyspark.ml.clustering import LDA
+from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from reelchatter.operators.ordering import number_rows
 from reelchatter.operators.splits import SEED
+from reelchatter.parallel import spread
 from reelchatter.schemas import EPISODE
 from reelchatter.scratch import materialize
 from reelchatter.sources.tables import empty_table
@@ -17,9 +18,12 @@ from reelchatter.sources.tables import empty_table
 _TOPIC_SCHEMA = "topic int, top_words array<string>, word_weights array<double>"
 _MIX_SCHEMA = "title_key string, episode int, topic int, share double"
 
+# A word of this many episodes is never too common, however few episodes there are.
+_FEW_EPISODES = 10
+
 # Online learning sees a random part of the episodes in each iteration: this share, or this many.
 _BATCH_SHARE = 0.1
-_MIN_BATCH_EPISODES = 500
+_MIN_BATCH_EPISODES = 250
 
 
 class Topics(NamedTuple):
@@ -33,25 +37,36 @@ def learn_topics(
     counts: DataFrame,
     k: int = 10,
     vocabulary_size: int = 20_000,
+    max_episode_share: float = 0.1,
     iterations: int = 20,
     words_per_topic: int = 10,
 ) -> Topics:
     """Fit ``k`` topics to per-episode word counts.
 
-    The model knows the ``vocabulary_size`` words that are used in the most episodes. That bounds
-    the model itself, the broadcast of word numbers, and the vector gathered for one episode.
+    Words of a single episode, or of more than ``max_episode_share`` of them, tell no topic from
+    another. Of the rest, the model knows the ``vocabulary_size`` most widely used. That bounds the
+    model itself, the broadcast of word numbers, and the vector gathered for one episode. An episode
+    with none of these words gets the average mix.
     """
     spark = counts.sparkSession
     counts = materialize(counts)
+    episodes = counts.select(*EPISODE).distinct().count()
     widest_first = [F.desc("count"), "word"]
-    common = counts.groupBy("word").count().orderBy(*widest_first).limit(vocabulary_size)
-    numbered = number_rows(common, widest_first, "term", first=0)
+    telling = (
+        counts.groupBy("word")
+        .count()
+        .where(F.col("count").between(2, max(_FEW_EPISODES, max_episode_share * episodes)))
+        .orderBy(*widest_first)
+        .limit(vocabulary_size)
+    )
+    numbered = number_rows(telling, widest_first, "term", first=0)
     if not numbered.size:
         return Topics(empty_table(spark, _TOPIC_SCHEMA), empty_table(spark, _MIX_SCHEMA))
     vocabulary = F.broadcast(numbered.rows.select("word", F.col("term").cast("int")))
 
-    documents = _sparse_vectors(counts.join(vocabulary, "word"), numbered.size)
-    batch_share = min(1.0, max(_BATCH_SHARE, _MIN_BATCH_EPISODES / documents.count()))
+    documents = _sparse_vectors(counts.join(vocabulary, "word", "left"), numbered.size)
+    documents = spread(documents, *EPISODE)
+    batch_share = min(1.0, max(_BATCH_SHARE, _MIN_BATCH_EPISODES / episodes))
     model = LDA(
         k=k, maxIter=iterations, subsamplingRate=batch_share, learningOffset=1.0, seed=SEED
     ).fit(documents)
@@ -64,13 +79,24 @@ def learn_topics(
         .groupBy("topic")
         .agg(ranked.alias("top_words"), F.first("termWeights").alias("word_weights"))
     )
-    shares = F.posexplode(vector_to_array("topicDistribution")).alias("topic", "share")
-    return Topics(words, model.transform(documents).select(*EPISODE, shares))
+    return Topics(words, _mixes(model, documents))
+
+
+def _mixes(model: LDAModel, documents: DataFrame) -> DataFrame:
+    prior = model.estimatedDocConcentration().toArray()
+    average = F.lit((prior / prior.sum()).tolist())
+    mix = F.when(F.array_max("mix") > 0, F.col("mix")).otherwise(average)
+    return (
+        model.transform(documents)
+        .withColumn("mix", vector_to_array("topicDistribution"))
+        .select(*EPISODE, F.posexplode(mix).alias("topic", "share"))
+    )
 
 
 def _sparse_vectors(terms: DataFrame, size: int) -> DataFrame:
     """No expression builds a sparse vector, so its stored form is written and read back as one."""
-    entries = F.sort_array(F.collect_list(F.struct("term", "occurrences")))
+    known = F.when(F.isnotnull("term"), F.struct("term", "occurrences"))
+    entries = F.sort_array(F.collect_list(known))
     stored_form = F.struct(
         F.lit(0).cast("tinyint").alias("type"),
         F.lit(size).alias("size"),

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 # Spark never splits input below this size, and gives a task up to 32 times as much.
 ONE_SPLIT_BYTES = 4 * 2**20
 
-_MIN_TASK_BYTES = 2**16
+_MIN_TASK_BYTES = 2**13
 
 
 def input_bytes(frame: DataFrame) -> int:

@@ -3,6 +3,7 @@
 COMMENTS = (
     "id bigint, title_key string, episode int, time_offset int, create_time int, content string"
 )
+TITLE_COMMENTS = "id bigint, episode int, time_offset int, create_time int, content string"
 _CATALOG_TEXT = (
     "title string, type string, nation string, popularity string, update_time string, "
     "introduction string"

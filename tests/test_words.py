@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from reelchatter import schemas
 from reelchatter.functions import segmentation
 from reelchatter.operators import similarity, topics, word_graph, words
-from reelchatter.operators.tokens import Tokenizer
+from reelchatter.operators.tokens import CustomTokenizer, Tokenizer
 from reelchatter.plans import words as plans
 from tests import brute_force
 from tests.support import assert_rows, comments, input_rows, rows_of, table
@@ -89,6 +89,13 @@ def test_tokens_and_words_with_either_way_to_the_dictionary(spark, options):
     assert found == [(1, tokens, kept), (2, tokens, kept), (3, [], []), (4, [], []), (5, [], [])]
 
 
+def test_a_custom_segmenter_feeds_the_same_counts(spark):
+    rows = comments(spark, "好看 a! !a 太 the", "好看 a! !a 太 the", "", None)
+    cutter = CustomTokenizer(str.split, stop_words={"the"})
+    assert_rows(words.word_counts(rows, cutter, by=()), [("好看", 2), ("a!", 2)])
+    assert len(rows_of(words.token_counts(rows, cutter, by=()))) == 4
+
+
 def test_candidates_are_whole_runs_of_unknown_characters(spark):
     rows = comments(spark, "甲乙的甲乙 甲乙", "甲乙", "甲", "乙丙丁戊己", "甲 乙")
     found = words.new_word_candidates(rows, tokenizer(spark), min_occurrences=1)
@@ -147,7 +154,8 @@ def test_topics_tell_two_vocabularies_apart(spark):
         for word in range(10)
     ]
     schema = "title_key string, episode int, word string, occurrences bigint"
-    learned = topics.learn_topics(table(spark, schema, counts), k=2, iterations=10)
+    learned = topics.learn_topics(table(spark, schema, [*counts, ("odd", 1, "once", 1)]), k=2)
+    assert sum(row[-1] for row in rows_of(learned.mixes)) == pytest.approx(21)
     themes = {
         topic: Counter(word[:-1] for word in top_words)
         for topic, top_words in rows_of(learned.words, "topic", "top_words")
