@@ -18,8 +18,10 @@ COVERS = "covers"
 REJECTED_PAGES = "rejected_pages"
 REJECTED_PAYLOADS = "rejected_payloads"
 REJECTED_ENTRIES = "rejected_entries"
+LOADED_PAGES = "loaded_pages"
 LOADED_CRAWLS = "loaded_crawls"
 
+_PAGE_SCHEMA = "page_id bigint, status string, title string, video_ids array<string>"
 _COVER_SCHEMA = "title string, page_id bigint, cover_url string, file_name string"
 
 
@@ -43,24 +45,18 @@ def load_crawls(
 ) -> CrawlReport:
     """Load landed crawls into the store, creating it if absent.
 
-    The comments of unloaded crawls go in as up to ``waves`` commits in crawl order, each together
-    with a record of the crawls that it completes. So a run that dies, or that is told to
-    ``stop_after`` some commits, is continued by calling this again: recorded crawls are skipped
-    without parsing their payloads, unless more of their segments have landed since.
+    New pages are committed first. The comments follow in up to ``waves`` commits in crawl order,
+    each together with a record of the crawls that it completes. So a run that dies, or that is told
+    to ``stop_after`` some waves, is continued by calling this again. No page is parsed twice, and
+    neither are a recorded crawl's payloads, unless more of them have landed since.
     """
     store = Dataset(spark, store_path)
     landed_pages = spark.read.schema(schemas.PAGES).parquet(pages_path)
     landed = spark.read.schema(schemas.SEGMENTS).parquet(segments_path)
 
-    parsed_pages = materialize(pages.parse(landed_pages, cover_prefix))
-    with store.commit() as commit:
-        titles, pending, _ = concurrently(
-            spark,
-            lambda: load_pages(commit, parsed_pages),
-            lambda: materialize(_pending_crawls(store, landed, parsed_pages)),
-            lambda: _update_covers(commit, parsed_pages),
-        )
-
+    titles = _load_new_pages(store, landed_pages, cover_prefix)
+    parsed_pages = store.read(LOADED_PAGES, _PAGE_SCHEMA)
+    pending = materialize(_pending_crawls(store, landed, parsed_pages))
     # Earlier crawls must be committed first, because the first write of a comment wins.
     planned = ascending_ranges(pending, "page_id", waves)
     loaded = [
@@ -75,6 +71,25 @@ def load_crawls(
     )
 
 
+def _load_new_pages(store: Dataset, landed_pages: DataFrame, cover_prefix: str) -> int:
+    """Commit catalog rows, covers and video lists of unseen pages. Returns the titles written."""
+    if LOADED_PAGES in store.parts:
+        seen = store.read(LOADED_PAGES, _PAGE_SCHEMA)
+        unseen = landed_pages.select("page_id").join(seen, "page_id", "anti")
+        if unseen.isEmpty():
+            return 0
+        landed_pages = keep_keys(landed_pages, unseen, ["page_id"])
+    parsed = materialize(pages.parse(landed_pages, cover_prefix))
+    with store.commit() as commit:
+        titles, _, _ = concurrently(
+            store.spark,
+            lambda: load_pages(commit, parsed),
+            lambda: _update_covers(commit, parsed),
+            lambda: commit.append(LOADED_PAGES, parsed.select(*pages.VIDEO_LIST_COLUMNS)),
+        )
+    return titles
+
+
 def _load_wave(
     store: Dataset, crawls: DataFrame, landed: DataFrame, parsed_pages: DataFrame
 ) -> tuple[int, int]:

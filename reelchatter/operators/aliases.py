@@ -17,7 +17,7 @@ def alias_groups(parsed: DataFrame) -> DataFrame:
     accepted = materialize(parsed.where(pages.is_accepted()).select("title", "video_ids"))
     videos = accepted.select("title", F.lit("video").alias("kind"), F.explode("video_ids"))
     keys = accepted.select("title", F.lit("key").alias("kind"), storage_key("title").alias("item"))
-    holdings = keys.where(has_text("item")).union(videos)
+    holdings = keys.where(has_text("item")).union(videos).distinct()
     firsts = holdings.groupBy("kind", "item").agg(F.min("title").alias("root"))
     links = skew_join(holdings, firsts, ["kind", "item"], ["title"])
 

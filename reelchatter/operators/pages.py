@@ -29,6 +29,9 @@ STATE_NAMES = {
 
 ACCEPTED = "accepted"
 
+# The columns of ``parse`` that ``episodes`` needs.
+VIDEO_LIST_COLUMNS = ("page_id", "status", "title", "video_ids")
+
 # Spark's JSON reader turns numbers and objects into strings, so they are ruled out beforehand.
 _LIST_OF_STRINGS = r'\A\[(?:[\s,]++|"(?:[^"\\]++|\\.)*+")*+\]\z'
 

@@ -8,6 +8,7 @@ from reelchatter.functions.text import has_text, whole_number
 from reelchatter.operators.feeds import comment_fault
 from reelchatter.operators.joins import skew_join
 from reelchatter.schemas import VIDEO
+from reelchatter.scratch import materialize
 
 # A crawl asks for at most 10,000 segments of 30,000 ms, and finds each one's comments in this list.
 MAX_SEGMENTS = 10_000
@@ -100,7 +101,7 @@ def until_empty(parsed: DataFrame) -> DataFrame:
     A segment fetched several times has its smallest ``entry_count``. Missing and unreadable
     segments stop nothing.
     """
-    sizes = (
+    sizes = materialize(
         parsed.where(is_readable())
         .groupBy(*VIDEO, "segment_index")
         .agg(F.min(F.array_size("entries")).alias("entry_count"))

@@ -104,6 +104,6 @@ def sentiment_word_clouds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vocabulary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each title's text the model cannot see, to judge its sentiment figures."""
+    """How much of each title's text the model cannot see, as a check on its sentiment figures."""
     comments = inputs.comments(spark, data_dir)
     return sentiment.vocabulary_coverage(comments, inputs.model(spark, data_dir))

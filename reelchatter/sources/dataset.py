@@ -10,8 +10,7 @@ from bisect import bisect_left
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from reelchatter.sources import files
 from reelchatter.sources.tables import empty_table
@@ -130,8 +129,5 @@ class Commit:
 
     def _write(self, table: str, rows: DataFrame, partition_by: Sequence[str]) -> tuple[str, int]:
         part = f"part=v{self.dataset.version + 1}-{uuid.uuid4().hex}"
-        written = Observation()
-        rows.observe(written, F.count("*").alias("rows")).write.parquet(
-            f"{self.dataset.root}/{table}/{part}", partitionBy=list(partition_by)
-        )
-        return part, written.get["rows"]
+        rows.write.parquet(f"{self.dataset.root}/{table}/{part}", partitionBy=list(partition_by))
+        return part, self.dataset.read_parts(table, [part], rows.schema).count()

@@ -23,7 +23,6 @@ KNOWN_PAGES = "known_pages"
 WAITING_SEGMENTS = "waiting_segments"
 ORPHANED_SEGMENTS = "orphaned_segments"
 
-_PAGE_COLUMNS = ("page_id", "status", "title", "video_ids")
 _FETCH_SCHEMA = "fetch_id bigint, page_id bigint, video_code string, segment_index int"
 
 
@@ -51,9 +50,8 @@ def ingest_crawls(
     only the segments that still wait for their page are kept. There is no cut-off at an empty
     segment, since what lies behind it may have been stored before it lands.
     """
-    both = feeds.stack(
-        [pages.parse(landed_pages).select(*_PAGE_COLUMNS), segments.parse(landed_segments)]
-    )
+    video_lists = pages.parse(landed_pages).select(*pages.VIDEO_LIST_COLUMNS)
+    both = feeds.stack([video_lists, segments.parse(landed_segments)])
     return start(both, store_path, "crawl_ingest", _attach_segments, interval)
 
 
@@ -66,7 +64,7 @@ def unplaced_segments(store: Dataset) -> DataFrame:
 
 def _attach_segments(commit: Commit, batch: DataFrame) -> None:
     store = commit.dataset
-    new_pages = batch.where(F.isnull("fetch_id")).select(*_PAGE_COLUMNS)
+    new_pages = batch.where(F.isnull("fetch_id")).select(*pages.VIDEO_LIST_COLUMNS)
     new_segments = batch.where(F.isnotnull("fetch_id")).drop("status", "title", "video_ids")
     held = new_segments.unionByName(store.read(WAITING_SEGMENTS, new_segments.schema))
     all_pages = new_pages.unionByName(store.read(KNOWN_PAGES, new_pages.schema))
