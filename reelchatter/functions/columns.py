@@ -1,6 +1,7 @@
 """Small helpers for building expressions."""
 
 import json
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,6 +22,15 @@ def constant(value: list | dict, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
+def is_among(name: str, values: Iterable[str | int]) -> Column:
+    """Like ``isin``, but built in one call. Strings are spelled in hex, so none needs escaping."""
+    literals = [
+        f"string(X'{value.encode().hex()}')" if isinstance(value, str) else f"{value:d}"
+        for value in values
+    ]
+    return F.expr(f"`{name}` IN ({', '.join(literals)})") if literals else F.lit(False)
+
+
 def share(part: Column | str, whole: Column | str) -> Column:
     """``part / whole``, or 0 when there is no whole."""
     return F.coalesce(F.try_divide(part, whole), F.lit(0.0))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelchatter import schemas
 from reelchatter.operators import feeds, pages, segments
-from reelchatter.operators.joins import keep_keys
+from reelchatter.operators.joins import keep_keys, stack
 from reelchatter.operators.ordering import ascending_ranges
 from reelchatter.parallel import concurrently
 from reelchatter.scratch import materialize
@@ -126,7 +126,7 @@ def quarantine_segments(commit: Commit, parsed: DataFrame) -> None:
 
 def _update_covers(commit: Commit, parsed: DataFrame) -> None:
     stored = commit.dataset.read(COVERS, _COVER_SCHEMA)
-    merged = pages.covers(feeds.stack([stored, parsed]))
+    merged = pages.covers(stack([stored, parsed]))
     if COVERS not in commit.parts or not merged.subtract(stored).isEmpty():
         commit.replace(COVERS, merged)
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from reelchatter.operators import encoding
 from reelchatter.operators.encoding import TRAINING_LENGTH
-from reelchatter.operators.feeds import stack
+from reelchatter.operators.joins import stack
 from reelchatter.operators.splits import with_folds
 from reelchatter.parallel import concurrently, spread
 from reelchatter.scratch import materialize

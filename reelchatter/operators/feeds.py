@@ -1,7 +1,6 @@
 """Validation and de-duplication of the raw rows that crawls hand to the save step."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -73,11 +72,6 @@ def conform_titles(feed: DataFrame) -> DataFrame:
     )
 
 
-def stack(batches: Sequence[DataFrame]) -> DataFrame:
-    """Batches of comments as one table, matched by column name. Repeats stay."""
-    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), batches)
-
-
 def with_content_key(comments: DataFrame) -> DataFrame:
     """Add ``content_key``, the last column of ``NATURAL_KEY``."""
     return comments.withColumn("content_key", F.substring("content", 1, KEY_CHARACTERS))

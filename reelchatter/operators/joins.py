@@ -1,17 +1,20 @@
-"""Joins that hold up when one key has a large share of the rows."""
+"""Combining tables in ways that hold up when one key has a large share of the rows."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelchatter.parallel import ONE_SPLIT_BYTES, input_bytes
+from reelchatter.functions.columns import is_among
+from reelchatter.parallel import input_bytes
 
-MIN_SALTED_BYTES = ONE_SPLIT_BYTES
-ROWS_PER_SALT = 20_000
+MIN_SALTED_BYTES = 2**19
+ROWS_PER_SALT = 5_000
 MAX_SALTS = 2_048
 MAX_HOT_KEYS = 10_000
 MAX_BROADCAST_KEYS = 500_000
+MAX_FILTER_VALUES = 1_000
 
 
 def skew_join(
@@ -30,7 +33,7 @@ def skew_join(
     execution cannot do this when ``lookup`` is an aggregate on the same keys, as it mostly is here.
 
     The key columns of ``rows`` are read twice, so materialize rows that are costly to compute.
-    Rows that come from less than one input split cannot crowd a task, and are joined as they are.
+    Rows from less than half a megabyte of input cannot crowd a task, and are joined as they are.
     """
     keys = list(keys)
     if input_bytes(rows) < MIN_SALTED_BYTES:
@@ -59,11 +62,23 @@ def are_few(keys: DataFrame) -> bool:
 
 
 def keep_keys(rows: DataFrame, wanted: DataFrame, spread_by: Sequence[str] = ("id",)) -> DataFrame:
-    """The rows that match a row of ``wanted`` in all of its columns.
+    """The rows that match a row of ``wanted`` in all its columns, which are strings or integers.
 
-    The wanted keys are counted first. Few are broadcast, which spares ``rows`` a shuffle.
+    How depends on the number of wanted keys. Many are joined with salts. Few are broadcast, which
+    spares ``rows`` a shuffle. Very few values of the first column also become a filter on the scan,
+    so that the files of other titles are not even read.
     """
-    wanted = wanted.distinct()
-    if are_few(wanted):
-        return rows.join(F.broadcast(wanted), wanted.columns, "semi")
-    return skew_join(rows, wanted, wanted.columns, spread_by, "semi")
+    wanted, leading = wanted.dropna().distinct(), wanted.columns[0]
+    values = wanted.select(leading).limit(MAX_BROADCAST_KEYS + 1).toArrow()[leading]
+    if len(values) > MAX_BROADCAST_KEYS:
+        return skew_join(rows, wanted, wanted.columns, spread_by, "semi")
+    if len(values.unique()) <= MAX_FILTER_VALUES:
+        rows = rows.where(is_among(leading, values.unique().to_pylist()))
+        if wanted.columns == [leading]:
+            return rows
+    return rows.join(F.broadcast(wanted), wanted.columns, "semi")
+
+
+def stack(tables: Sequence[DataFrame]) -> DataFrame:
+    """Tables as one, matched by column name. Repeats stay, and missing columns are null."""
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), tables)

@@ -11,7 +11,7 @@ from reelchatter.schemas import TITLE
 from reelchatter.scratch import materialize
 
 DAMPING = 0.85
-MAX_TASK_EDGES = 1_000_000
+MAX_TASK_EDGES = 500_000
 
 _NODE = ("title_key", "word")
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from reelchatter.jobs import crawl_load, feed_load, summary_refresh
 from reelchatter.operators import feeds, filters, pages, segments
+from reelchatter.operators.joins import stack
 from reelchatter.operators.ordering import ascending_ranges, number_rows
 from reelchatter.plans import inputs
 from reelchatter.schemas import COMMENT_COLUMNS, EPISODE
@@ -55,7 +56,7 @@ def union_comment_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     parsed = materialize(segments.parse(read_table(spark, data_dir, "comment_segments")))
     crawled = segments.comments(parsed, episodes).drop("segment_index", "fetch_id", "position")
     fed = feeds.valid_comments(feeds.conform_comments(_comment_feed(spark, data_dir)))
-    return feeds.stack([fed, crawled])
+    return stack([fed, crawled])
 
 
 def title_partitioned_sink(

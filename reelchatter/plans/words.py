@@ -84,4 +84,6 @@ def episode_topics(
     """Each episode's share of ``k`` learned topics, with their leading words; saves the topics."""
     learned = topics.learn_topics(_word_counts(spark, data_dir, EPISODE), k)
     saved = write_and_read_back(learned.words, output or fresh_folder(spark, "topics"))
-    return learned.mixes.join(saved, "topic").select(*EPISODE, "topic", "share", "top_words")
+    # There are only k topics.
+    mixes = learned.mixes.join(F.broadcast(saved), "topic")
+    return mixes.select(*EPISODE, "topic", "share", "top_words")

@@ -12,7 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelchatter import schemas
+from reelchatter.functions.columns import is_among
 from reelchatter.operators.feeds import NATURAL_KEY, first_writes, with_content_key
+from reelchatter.operators.joins import MAX_FILTER_VALUES
 from reelchatter.operators.ordering import number_rows
 from reelchatter.scratch import materialize
 from reelchatter.sources.dataset import Commit, Dataset
@@ -78,23 +80,21 @@ def _append(commit: Commit, comments: DataFrame) -> int:
 
 
 def _not_stored(batch: DataFrame, store: Dataset) -> DataFrame:
-    """Only the store's folders and posting times that the batch touches are read.
+    """The rows of a batch whose natural key the store lacks.
 
-    A batch is usually tiny next to the store. If its count says so, its key hashes are broadcast to
-    pick out the few stored rows that could match, and the store is never shuffled.
+    A batch is usually tiny next to the store. If it has few titles, only their files are read. If
+    it has few rows, their key hashes are broadcast to pick out the stored rows that could match,
+    and the store is never shuffled.
     """
     if TABLE not in store.parts:
         return batch
-    size, buckets, earliest, latest = batch.agg(
-        F.count("*"),
-        F.collect_set(title_bucket(F.col("title_key"), store.notes[_BUCKETS])),
-        F.min("create_time"),
-        F.max("create_time"),
-    ).first()
-    stored = with_content_key(store.read(TABLE, _SCHEMA)).where(
-        F.col("title_bucket").isin(buckets) & F.col("create_time").between(earliest, latest)
-    )
-    if size <= MAX_BROADCAST_HASHES:
+    stored = with_content_key(store.read(TABLE, _SCHEMA))
+    bucket = title_bucket(F.col("title_key"), store.notes[_BUCKETS]).alias("title_bucket")
+    titles = batch.select(bucket, "title_key").distinct().take(MAX_FILTER_VALUES + 1)
+    if len(titles) <= MAX_FILTER_VALUES:
+        for name in ("title_bucket", "title_key"):
+            stored = stored.where(is_among(name, {title[name] for title in titles}))
+    if batch.count() <= MAX_BROADCAST_HASHES:
         key_hash = F.xxhash64(*NATURAL_KEY).alias("key_hash")
         stored = stored.select("*", key_hash).join(
             F.broadcast(batch.select(key_hash)), "key_hash", "semi"

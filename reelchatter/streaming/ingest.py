@@ -10,8 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reelchatter.functions.text import has_text
 from reelchatter.jobs import crawl_load, feed_load
-from reelchatter.operators import feeds, pages, segments
-from reelchatter.operators.joins import keep_keys, skew_join
+from reelchatter.operators import pages, segments
+from reelchatter.operators.joins import keep_keys, skew_join, stack
 from reelchatter.parallel import concurrently
 from reelchatter.schemas import VIDEO
 from reelchatter.scratch import materialize
@@ -51,7 +51,7 @@ def ingest_crawls(
     segment, since what lies behind it may have been stored before it lands.
     """
     video_lists = pages.parse(landed_pages).select(*pages.VIDEO_LIST_COLUMNS)
-    both = feeds.stack([video_lists, segments.parse(landed_segments)])
+    both = stack([video_lists, segments.parse(landed_segments)])
     return start(both, store_path, "crawl_ingest", _attach_segments, interval)
 
 

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelchatter.operators import segments
-from reelchatter.operators.feeds import stack
-from reelchatter.operators.joins import keep_keys
+from reelchatter.operators.joins import keep_keys, stack
 from reelchatter.schemas import VIDEO
 from reelchatter.sources.dataset import Commit
 from reelchatter.sources.rolling import RollingTable

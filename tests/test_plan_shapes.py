@@ -14,6 +14,11 @@ def test_episode_and_date_filters_reach_the_scan(spark, data_dir, capsys):
     assert "LessThan(create_time,1719792000)" in pushed
 
 
+def test_requests_push_their_titles_into_the_scan(spark, data_dir):
+    plan = physical_plan(requests.request_episode_summary(spark, data_dir))
+    assert "PushedFilters: [In(title_key" in plan
+
+
 @pytest.mark.parametrize(
     "plan", [episodes.episode_counts, timeline.hourly_counts_dense, timeline.playback_histogram]
 )

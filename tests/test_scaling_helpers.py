@@ -31,6 +31,19 @@ def test_a_key_with_a_third_of_the_rows_is_split(spark, as_if_large, monkeypatch
     assert max(size for _, size in sizes) < 6_000
 
 
+@pytest.mark.parametrize("limits", [(9, 9), (1, 9), (1, 1)], ids=["filter", "broadcast", "join"])
+def test_every_way_to_keep_keys_gives_the_same_rows(spark, monkeypatch, limits):
+    monkeypatch.setattr(joins, "MAX_FILTER_VALUES", limits[0])
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", limits[1])
+    keys = ["", "it's \\ 🎂", None, "other"]
+    rows = table(spark, "id int, key string", enumerate(keys))
+    by_key = table(spark, "key string", zip(keys[:3] * 2))
+    by_both = table(spark, "id int, key string", [(0, ""), (3, "")])
+    assert rows_of(joins.keep_keys(rows, by_key), "id") == [(0,), (1,)]
+    assert rows_of(joins.keep_keys(rows, by_both), "id") == [(0,)]
+    assert rows_of(joins.keep_keys(rows, by_key.limit(0))) == []
+
+
 def test_numbers_are_consecutive_across_ranges(spark, as_if_large):
     keys = [-(2**62), *range(0, 3000, 7), 2**62]
     numbered = ordering.number_rows(table(spark, "key bigint", zip(keys[::-1])), ["key"], "n", 5)
