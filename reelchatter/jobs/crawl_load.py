@@ -26,7 +26,7 @@ _COVER_SCHEMA = "title string, page_id bigint, cover_url string, file_name strin
 
 
 class CrawlReport(NamedTuple):
-    """What one run did, and whether it left any crawl unloaded."""
+    """What one run did, and whether every landed crawl is loaded now."""
 
     titles_written: int
     crawls_loaded: int

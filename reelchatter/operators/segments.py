@@ -22,21 +22,27 @@ SEGMENT_URL = "https://comments.example.com/segment/%s/%d/%d"
 CRAWL_ORDER = ("page_id", "episode", "segment_index", "fetch_id", "position")
 
 _ENTRY = "struct<time_offset string, create_time string, content string>"
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_ENVELOPE = f"payload struct<{LIST_NAME} array<{_ENTRY}>>, complete boolean, damage string"
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "damage",
+}
 
 
 def parse(segments: DataFrame) -> DataFrame:
     """Turn each readable ``payload`` into raw ``entries``; an unreadable one stays as it came.
 
     Readable means a complete JSON object whose list holds only objects. Spark's reader ignores
-    whatever follows the first value, so the payload is parsed as the member of an envelope.
+    whatever follows the first value, so the payload is parsed as the member of an envelope. The
+    reader also skips over some errors within a value, which only its corrupt-record column reveals.
     """
     envelope = F.concat(F.lit('{"payload":'), "payload", F.lit(',"complete":true}'))
-    schema = f"payload struct<{LIST_NAME} array<{_ENTRY}>>, complete boolean"
+    parsed = F.from_json(envelope, _ENVELOPE, _STRICT_JSON)
     entries = F.col(f"parsed.payload.{LIST_NAME}")
-    readable = F.col("parsed.complete") & ~F.exists(entries, F.isnull)
+    readable = F.col("parsed.complete") & F.isnull("parsed.damage") & ~F.exists(entries, F.isnull)
     return (
-        segments.withColumn("parsed", computed_once(F.from_json(envelope, schema, _STRICT_JSON)))
+        segments.withColumn("parsed", computed_once(parsed))
         .withColumn("entries", F.when(readable, entries))
         .withColumn("payload", F.when(~is_readable(), F.col("payload")))
         .drop("parsed")

@@ -13,7 +13,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from reelchatter.sources import files
-from reelchatter.sources.tables import empty_table
+from reelchatter.sources.tables import Schema, empty_table
 
 MAX_PARTS = 16
 
@@ -39,7 +39,7 @@ class Dataset:
         """The folders that hold a table."""
         return [f"{self.root}/{table}/{part}" for part in self.parts.get(table, [])]
 
-    def read(self, table: str, schema=None) -> DataFrame:
+    def read(self, table: str, schema: Schema | None = None) -> DataFrame:
         """A table. Given a schema, one that was never written is empty and not an error."""
         if table not in self.parts:
             if schema is None:
@@ -47,7 +47,7 @@ class Dataset:
             return empty_table(self.spark, schema)
         return self.read_parts(table, self.parts[table], schema)
 
-    def read_parts(self, table: str, parts: Iterable[str], schema=None) -> DataFrame:
+    def read_parts(self, table: str, parts: Iterable[str], schema: Schema | None) -> DataFrame:
         """Some of a table's folders."""
         reader = self.spark.read.option("basePath", f"{self.root}/{table}")
         if schema is not None:

@@ -18,7 +18,7 @@ _RECORD = rf"(?:\A\uFEFF)?+({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
 
 
 def read_files(spark: SparkSession, path: str) -> DataFrame:
-    """The CSV files under ``path`` as rows, numbered in order of their names."""
+    """The CSV files under ``path`` as rows, numbered by name. Each must be below 2 GB."""
     bodies = spark.read.text(path, wholetext=True).select(
         F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("body")
     )
@@ -36,7 +36,11 @@ def unusable_files(files: DataFrame) -> DataFrame:
 
 
 def records(files: DataFrame) -> DataFrame:
-    """``evaluation`` and ``label`` of every record of the usable files; an empty field is null."""
+    """``evaluation`` and ``label`` of every record of the usable files; an empty field is null.
+
+    Only finding where records end needs a file in one piece. They are then dealt out, so that one
+    huge file does not leave all further work to one task.
+    """
     places = [f"{name}_at" for name in COLUMNS]
     lines = F.array_remove(F.regexp_extract_all("body", F.lit(_RECORD), 1), "")
     return (
@@ -44,6 +48,7 @@ def records(files: DataFrame) -> DataFrame:
         .where(F.least(*places) > 0)
         .select("file_id", *places, F.posexplode(lines).alias("record_no", "line"))
         .where(F.col("record_no") > 0)
+        .repartition("file_id", "record_no")
         .withColumn("fields", computed_once(_fields(F.col("line"))))
         .select(
             "file_id",

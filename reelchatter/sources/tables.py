@@ -1,9 +1,12 @@
 """The input tables, read with declared schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from reelchatter import schemas
 
+Schema = StructType | str
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies in a folder of inputs: a Parquet file, or a folder of them."""
@@ -15,7 +18,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(data_dir, name))
 
 
-def empty_table(spark: SparkSession, schema) -> DataFrame:
+def empty_table(spark: SparkSession, schema: Schema) -> DataFrame:
     """A table that the optimizer knows to be empty, so that joins with it disappear."""
     return spark.createDataFrame([], schema).limit(0)
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from reelchatter.scratch import discarding_steps, materialize
+from reelchatter.sources import files
 from reelchatter.sources.dataset import Commit, Dataset
 
 MAX_BATCH_BYTES = 16 * 2**30
@@ -32,10 +33,10 @@ def start(
     With an ``interval`` such as "1 minute" the query keeps running; without, it takes what has
     landed and stops. Its checkpoint lies in the store under ``name``, so starting it again goes on
     where it left off. A batch's number is committed with its writes, which makes a replay after a
-    crash harmless.
+    crash harmless. A lost checkpoint is an error, since going on would skip or double rows.
     """
     spark = stream.sparkSession
-    progress = f"last_batch_of_{name}"
+    checkpoint, progress = f"{store_path}/checkpoints/{name}", f"progress_of_{name}"
 
     @discarding_steps(spark)
     def commit_batch(batch: DataFrame, number: int) -> None:
@@ -43,18 +44,19 @@ def start(
         # the caller's session brings back adaptive execution, which a stream's session turns off.
         rows = materialize(batch, spark=spark)
         store = Dataset(spark, store_path)
-        last = store.notes.get(progress, -1)
-        if number < last:
-            raise RuntimeError(f"the checkpoint of {name} is older than the store at {store.root}")
-        if number > last:
+        query = files.read_document(spark, f"{checkpoint}/metadata")["id"]
+        last = store.notes.get(progress, {"query": query, "batch": -1})
+        if query != last["query"] or number < last["batch"]:
+            raise RuntimeError(f"{checkpoint} does not match what the store has taken in")
+        if number > last["batch"]:
             with store.commit() as commit:
                 apply(commit, rows)
-                commit.notes[progress] = number
+                commit.notes[progress] = {"query": query, "batch": number}
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         stream.writeStream.foreachBatch(commit_batch)
-        .option("checkpointLocation", f"{store_path}/checkpoints/{name}")
+        .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
         .start()
     )

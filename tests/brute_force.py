@@ -1,5 +1,7 @@
-"""Slow and obvious versions of the text and model arithmetic, one text at a time."""
+"""Slow and obvious versions of parsing, tokenizing and scoring, one text at a time."""
 
+import csv
+import io
 import math
 from collections import defaultdict
 
@@ -11,6 +13,16 @@ _PLAIN_TOKEN = regex.compile(
 )
 
 
+def csv_records(files):
+    for file in files:
+        lines = csv.reader(io.StringIO(file["body"].removeprefix("\ufeff"), newline=""))
+        header, *records = [line for line in lines if line] or [[]]
+        if {"evaluation", "label"} <= set(header):
+            for number, record in enumerate(records, start=1):
+                named = {name: value for name, value in zip(header, record) if value}
+                yield file["file_id"], number, named.get("evaluation"), named.get("label")
+
+
 def tokens(text, lexicon, longest=8):
     found, at = [], 0
     while at < len(text):

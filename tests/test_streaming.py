@@ -100,6 +100,13 @@ def test_a_batch_that_crashes_counts_exactly_once(deliver, monkeypatch, publishe
     assert rows_of(hours) == [(-3_600, 1), (0, 3)]
 
 
+def test_a_store_refuses_a_stream_whose_checkpoint_is_lost(spark, deliver, tmp_path):
+    with Dataset(spark, f"{tmp_path}/store").commit() as commit:
+        commit.notes["progress_of_catalog_upsert"] = {"query": "an earlier one", "batch": 0}
+    with pytest.raises(Exception, match="does not match"):
+        deliver(ingest.ingest_titles, title_feed=[{"ingest_seq": 1, "title": "A"}])
+
+
 def test_an_earlier_write_takes_back_the_words_of_a_later_one(spark, deliver):
     tokenizer = Tokenizer(table(spark, schemas.LEXICON, []))
     first = [feed_row(5, LONG + "late late too"), feed_row(6, "wow")]

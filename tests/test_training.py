@@ -1,7 +1,5 @@
 """Reading labelled text, splitting and encoding it, and fitting both kinds of model."""
 
-import csv
-import io
 import json
 import math
 from collections import Counter
@@ -31,16 +29,6 @@ CSV_BODIES = [
 ]
 
 
-def parse_csv(files):
-    for file in files:
-        lines = csv.reader(io.StringIO(file["body"].removeprefix("\ufeff"), newline=""))
-        header, *records = [line for line in lines if line] or [[]]
-        if {"evaluation", "label"} <= set(header):
-            for number, record in enumerate(records, start=1):
-                named = {name: value for name, value in zip(header, record) if value}
-                yield file["file_id"], number, named.get("evaluation"), named.get("label")
-
-
 def majority_share(labels):
     counts = Counter(labels)
     return max(counts.values()) / counts.total()
@@ -52,15 +40,19 @@ def usable(data_dir):
     return [row for row in rows if row["evaluation"] and row["label"]]
 
 
-def test_csv_records_equal_the_standard_parser(spark, data_dir):
-    expected = parse_csv(input_rows(data_dir, "review_files"))
-    assert_rows(training.training_csv_scan(spark, data_dir), expected)
+@pytest.fixture(scope="module")
+def csv_records(data_dir):
+    return list(brute_force.csv_records(input_rows(data_dir, "review_files")))
+
+
+def test_csv_records_equal_the_standard_parser(spark, data_dir, csv_records):
+    assert_rows(training.training_csv_scan(spark, data_dir), csv_records)
 
 
 def test_awkward_csv_files(spark):
     rows = [{"file_id": number, "body": body} for number, body in enumerate(CSV_BODIES)]
     files = table(spark, schemas.CSV_FILES, rows)
-    assert_rows(labelled_csv.records(files), parse_csv(rows))
+    assert_rows(labelled_csv.records(files), brute_force.csv_records(rows))
     assert rows_of(labelled_csv.unusable_files(files), "file_id", "reject_reason") == [
         (3, "no_evaluation_column"),
         (4, "no_evaluation_column,no_label_column"),
@@ -96,8 +88,8 @@ def test_the_test_side_is_a_tenth_rounded_up(spark, rows, tested):
     assert split.where("split = 'test'").count() == tested
 
 
-def test_training_from_csv_beats_the_commonest_label(spark, data_dir, tmp_path):
-    records = sorted(row for row in parse_csv(input_rows(data_dir, "review_files")) if all(row[2:]))
+def test_training_from_csv_beats_the_commonest_label(spark, data_dir, csv_records, tmp_path):
+    records = sorted(row for row in csv_records if all(row[2:]))
     found = rows_of(training.train_sentiment_model(spark, data_dir, str(tmp_path)))
     assert [row[:4] for row in found] == [(*row[:2], row[2][-180:], row[3]) for row in records]
     hits = [label == predicted for *_, label, split, predicted in found if split == "test"]
@@ -161,7 +153,7 @@ def test_gradients_equal_finite_differences():
             assert gradient[at] == pytest.approx((losses[0] - losses[1]) / 2e-6, abs=1e-7)
 
 
-def test_the_sequence_model_learns_and_can_be_loaded(spark, data_dir, tmp_path):
+def test_the_sequence_model_learns_and_can_be_loaded(spark, data_dir, csv_records, tmp_path):
     weights = training.train_sequence_model(spark, data_dir, str(tmp_path))
     assert SequenceModel.load(weights).weights.kernel.shape == (20, 400)
     metrics = json.loads((tmp_path / "metrics.json").read_text())
@@ -169,7 +161,7 @@ def test_the_sequence_model_learns_and_can_be_loaded(spark, data_dir, tmp_path):
     assert metrics["epoch_losses"][-1] < metrics["epoch_losses"][0]
 
     probability = brute_force.scorer(weights.toArrow().to_pylist())
-    unseen = [row[2:] for row in parse_csv(input_rows(data_dir, "review_files")) if all(row[2:])]
+    unseen = [row[2:] for row in csv_records if all(row[2:])]
     floor = majority_share(label == "positive" for _, label in unseen) + 0.1
     hits = [(probability(text) > 0.5) == (label == "positive") for text, label in unseen]
     assert np.mean(hits) >= floor and metrics["accuracy"] >= floor
