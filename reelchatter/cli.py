@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,6 +59,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for name, plan in plans().items():
             print(f"{name:28}{inspect.getdoc(plan).splitlines()[0]}")
     else:
+        logging.basicConfig()
+        logging.getLogger("reelchatter").setLevel(logging.INFO)
         options.action(build_session(), options)
 
 

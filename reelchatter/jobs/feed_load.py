@@ -1,5 +1,6 @@
 """Load raw comment and catalog rows into a store. Loading the same rows again changes nothing."""
 
+import logging
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -15,6 +16,7 @@ REJECTED_TITLES = "rejected_titles"
 LAST_REPORT = "last_comment_load"
 
 _ROW = ("ingest_seq",)
+_log = logging.getLogger(__name__)
 
 
 class LoadReport(NamedTuple):
@@ -39,6 +41,7 @@ def load_comments(commit: Commit, feed: DataFrame) -> LoadReport:
         lambda: verdicts.agg(F.count("*"), F.count("reject_reason")).first(),
     )
     report = LoadReport(added, received - rejected - added, rejected)
+    _log.info("comment feed: %d added, %d ignored, %d rejected", *report)
     if added or quarantined:
         commit.notes[LAST_REPORT] = report._asdict()
     return report

@@ -14,6 +14,7 @@ from reelchatter import schemas
 from reelchatter.functions.codepoints import TextBatch, index_in
 from reelchatter.functions.lstm import Weights, log_odds
 from reelchatter.operators.encoding import SERVING_LENGTH
+from reelchatter.parallel import tasks_for_small_input
 
 POSITIVE, NEGATIVE, UNKNOWN = "positive", "negative", "unknown"
 
@@ -99,9 +100,10 @@ class SequenceModel:
             .when(probability.isNotNull(), NEGATIVE)
             .otherwise(UNKNOWN)
         )
+        tasks, order = tasks_for_small_input(rows), ("content", *spread_by)
+        rows = rows.repartitionByRange(tasks, *order) if tasks else rows.repartitionByRange(*order)
         return (
-            rows.repartitionByRange("content", *spread_by)
-            .sortWithinPartitions("content")
+            rows.sortWithinPartitions("content")
             .withColumn("positive_probability", F.arrow_udf(probabilities, "double")("content"))
             .withColumn("sentiment", sentiment)
         )

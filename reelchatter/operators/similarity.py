@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from reelchatter.operators.joins import skew_join
 from reelchatter.operators.ordering import top_k
 from reelchatter.operators.words import tf_idf
+from reelchatter.parallel import spread
 from reelchatter.schemas import TITLE
 from reelchatter.scratch import materialize
 
@@ -66,7 +67,7 @@ def _unit_vectors(counts: DataFrame) -> DataFrame:
             }
         )
     )
-    shared = scored.where(F.col("holders") > 1)
+    shared = spread(scored.where(F.col("holders") > 1), *TITLE)
     return materialize(
         skew_join(shared, lengths, [*TITLE, "band"], ["word"]).select(
             *TITLE,
@@ -124,9 +125,10 @@ def _contenders(vectors: DataFrame, floors: DataFrame) -> DataFrame:
 
 
 def _cosines(vectors: DataFrame, pairs: DataFrame) -> DataFrame:
-    terms = skew_join(vectors, pairs, TITLE, ["word"])
+    """The second join is with a written table, so adaptive execution can split a popular title."""
     return (
-        skew_join(terms, _as_other(vectors), ["other_key", "word"], TITLE)
+        skew_join(vectors, pairs, TITLE, ["word"])
+        .join(_as_other(vectors), ["other_key", "word"])
         .groupBy(*_PAIR)
         .agg(_product().alias("similarity"))
     )

@@ -83,11 +83,12 @@ def _rank_by_joins(edges: DataFrame, iterations: int) -> DataFrame:
             *_NODE, "other", (F.col("weight") / F.col("strength")).alias("flow")
         )
     )
-    scores = strengths.select(*_NODE, F.lit(1.0).alias("score"))
+    scores = materialize(strengths.select(*_NODE, F.lit(1.0).alias("score")))
+    received = F.sum(F.col("flow") * F.col("score"))
+    # Both sides are written tables, so adaptive execution can split a word with many neighbours.
     for _ in range(iterations):
-        received = F.sum(F.col("flow") * F.col("score"))
         scores = materialize(
-            skew_join(flows, scores, _NODE, ["other"])
+            flows.join(scores, list(_NODE))
             .groupBy(*TITLE, F.col("other").alias("word"))
             .agg((1 - DAMPING + DAMPING * received).alias("score"))
         )

@@ -7,9 +7,7 @@ from contextvars import copy_context
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-# Spark never splits input below this size, and gives a task up to 32 times as much.
-ONE_SPLIT_BYTES = 4 * 2**20
-
+_MIN_SPLIT_BYTES = 4 * 2**20
 _MIN_TASK_BYTES = 2**13
 
 
@@ -19,14 +17,21 @@ def input_bytes(frame: DataFrame) -> int:
     return sum(int(leaves.apply(at).stats().sizeInBytes()) for at in range(leaves.size()))
 
 
-def spread(rows: DataFrame, *key: str) -> DataFrame:
-    """Deal rows out, in turn or by ``key``, if their scan would leave cores idle for costly work.
+def tasks_for_small_input(rows: DataFrame) -> int | None:
+    """How many tasks costly work on ``rows`` should get, or None if Spark's own choice will do.
 
-    An input of at least one split per core is returned as it is, so large tables are not shuffled.
+    Spark sizes tasks by their bytes, which leaves cores idle below one split for each.
     """
     cores, size = rows.sparkSession.sparkContext.defaultParallelism, input_bytes(rows)
-    tasks = min(cores, size // _MIN_TASK_BYTES)
-    return rows.repartition(tasks, *key) if tasks > 1 and size < cores * ONE_SPLIT_BYTES else rows
+    if size >= cores * _MIN_SPLIT_BYTES:
+        return None
+    return max(1, min(cores, size // _MIN_TASK_BYTES))
+
+
+def spread(rows: DataFrame, *key: str) -> DataFrame:
+    """Deal a small input out over the cores, in turn or by ``key``. A large one is not shuffled."""
+    tasks = tasks_for_small_input(rows)
+    return rows if tasks in (None, 1) else rows.repartition(tasks, *key)
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:
