@@ -15,6 +15,7 @@ from reelchatter.functions import segmentation
 from reelchatter.operators import similarity, topics, word_graph, words
 from reelchatter.operators.tokens import CustomTokenizer, Tokenizer
 from reelchatter.plans import words as plans
+from reelchatter.plans.shared_sql import WORDS
 from tests import brute_force
 from tests.support import assert_rows, comments, input_rows, rows_of, table
 
@@ -164,3 +165,14 @@ def test_topics_tell_two_vocabularies_apart(spark):
     assert len(leading) == 20
     assert all(themes[topic] == {theme: 10} for theme, topic in leading)
     assert rows_of(topics.learn_topics(table(spark, schema, [])).mixes) == []
+
+
+def test_every_episode_with_words_gets_a_whole_mix_of_topics(spark, data_dir, duck):
+    shares, leading = defaultdict(list), set()
+    for title, episode, _, share, top_words in rows_of(plans.episode_topics(spark, data_dir)):
+        shares[title, episode].append(share)
+        leading.add(tuple(top_words))
+    worded = duck.sql(f"WITH RECURSIVE {WORDS} SELECT DISTINCT title_key, episode FROM words")
+    assert set(shares) == set(worded.fetchall())
+    assert np.allclose(np.sum(list(shares.values()), axis=1), 1)
+    assert [len(top_words) for top_words in leading] == [10] * 10
