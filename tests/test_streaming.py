@@ -100,6 +100,21 @@ def test_a_batch_that_crashes_counts_exactly_once(deliver, monkeypatch, publishe
     assert rows_of(hours) == [(-3_600, 1), (0, 3)]
 
 
+def test_a_running_stream_commits_each_batch(spark, tmp_path):
+    landing, store_path = f"{tmp_path}/landing", f"{tmp_path}/store"
+    rows = table(spark, schemas.COMMENT_FEED, [feed_row(n, str(n % 4)) for n in range(9)])
+    rows.coalesce(1).write.option("maxRecordsPerFile", 3).parquet(landing)
+    stream = read_landed(spark, landing, schemas.COMMENT_FEED, maxFilesPerTrigger=1)
+    query = statistics.count_hours(stream, store_path, interval="100 milliseconds")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    store = Dataset(spark, store_path)
+    assert store.version == 3
+    assert rows_of(statistics.HOURLY_COUNTS.read(store), "comment_count") == [(4,)]
+
+
 def test_a_store_refuses_a_stream_whose_checkpoint_is_lost(spark, deliver, tmp_path):
     with Dataset(spark, f"{tmp_path}/store").commit() as commit:
         commit.notes["progress_of_catalog_upsert"] = {"query": "an earlier one", "batch": 0}
