@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from reelchatter.functions.text import has_text, storage_key
 from reelchatter.operators import pages
+from reelchatter.operators.components import connected_components
 from reelchatter.operators.joins import skew_join
 from reelchatter.scratch import materialize
 
@@ -32,50 +33,3 @@ def alias_groups(parsed: DataFrame) -> DataFrame:
     return skew_join(groups, sizes, ["group_title"], ["title"]).select(
         "title", "group_title", "group_size"
     )
-
-
-def connected_components(links: DataFrame) -> DataFrame:
-    """Rewire links between ``node`` and ``root`` until each node points at its group's smallest.
-
-    Those smallest nodes have no row of their own. This alternates the large-star and small-star
-    steps of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014): a chain takes
-    logarithmically many passes, and the number of links never grows.
-    """
-    links = _downward(links, "node", "root")
-    while not _are_stars(links):
-        links = _small_star(_large_star(links))
-    return links
-
-
-def _downward(pairs: DataFrame, one: str, other: str) -> DataFrame:
-    """Distinct links that point from the larger end to the smaller."""
-    return materialize(
-        pairs.where(F.col(one) != F.col(other))
-        .select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
-        .distinct()
-    )
-
-
-def _smallest_roots(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(F.min("root").alias("smallest"))
-
-
-def _large_star(links: DataFrame) -> DataFrame:
-    """Whoever points at a node moves on to the smallest that this node points at."""
-    onward = _smallest_roots(links).withColumnRenamed("node", "root")
-    moved = skew_join(links, onward, ["root"], ["node"], "left")
-    return _downward(moved.withColumn("root", F.least("root", "smallest")), "node", "root")
-
-
-def _small_star(links: DataFrame) -> DataFrame:
-    """A node and all that it points at are linked to the smallest among them."""
-    gathered = skew_join(links, _smallest_roots(links), ["node"], ["root"])
-    members = gathered.select(F.explode(F.array("node", "root")).alias("member"), "smallest")
-    return _downward(members, "member", "smallest")
-
-
-def _are_stars(links: DataFrame) -> bool:
-    """Whether every node that points somewhere has just this one link."""
-    ends = links.select(F.posexplode(F.array("root", "node")).alias("points_away", "end"))
-    degrees = ends.groupBy("end").agg(F.count("*").alias("all"), F.sum("points_away").alias("out"))
-    return degrees.where((F.col("out") > 0) & (F.col("all") > 1)).isEmpty()

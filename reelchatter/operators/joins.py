@@ -14,6 +14,7 @@ ROWS_PER_SALT = 5_000
 MAX_SALTS = 2_048
 MAX_HOT_KEYS = 10_000
 MAX_BROADCAST_KEYS = 500_000
+MAX_BROADCAST_BYTES = 16 * 2**20
 MAX_FILTER_VALUES = 1_000
 
 
@@ -56,6 +57,24 @@ def skew_join(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """A written table, marked for broadcast if its files are within ``MAX_BROADCAST_BYTES``."""
+    return F.broadcast(stored) if input_bytes(stored) <= MAX_BROADCAST_BYTES else stored
+
+
+def lookup_join(
+    rows: DataFrame,
+    stored: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+) -> DataFrame:
+    """Join to a written table: by broadcast if its files are small, and else by ``skew_join``."""
+    if input_bytes(stored) <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(stored), list(keys), how)
+    return skew_join(rows, stored, keys, spread_by, how)
+
+
 def are_few(keys: DataFrame) -> bool:
     """Whether a table of keys is small enough to broadcast. This counts it."""
     return keys.count() <= MAX_BROADCAST_KEYS

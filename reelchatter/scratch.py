@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -59,3 +59,12 @@ def discarding_steps(spark: SparkSession) -> Iterator[None]:
         _written_steps.reset(outer)
         for step in map(spark._jvm.org.apache.hadoop.fs.Path, created):
             step.getFileSystem(spark._jsc.hadoopConfiguration()).delete(step, True)
+
+
+def result_of_steps(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``compute`` returns, and remove the tables that it wrote on the way."""
+    enclosing = _written_steps.get([])
+    with discarding_steps(spark):
+        result = materialize(compute())
+        enclosing.append(_written_steps.get().pop())
+    return result

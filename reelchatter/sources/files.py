@@ -2,6 +2,8 @@
 
 import json
 import uuid
+from collections.abc import Iterable
+from itertools import islice
 
 from pyspark.sql import SparkSession
 
@@ -38,3 +40,15 @@ def create_document(spark: SparkSession, path: str, document: dict) -> None:
         stream.close()
     if file_system.exists(location) or not file_system.rename(draft, location):
         raise FileExistsError(f"{path} exists already; another writer got there first")
+
+
+def create_records(spark: SparkSession, path: str, records: Iterable[dict]) -> None:
+    """Write a new file with one JSON object per line, for Spark to read as a table."""
+    file_system, location = _locate(spark, path)
+    lines = (f"{json.dumps(record)}\n" for record in records)
+    stream = file_system.create(location, False)
+    try:
+        while block := "".join(islice(lines, 10_000)):
+            stream.write(block.encode())
+    finally:
+        stream.close()

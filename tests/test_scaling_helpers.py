@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from reelchatter import scratch
 from reelchatter.operators import joins, ordering
-from reelchatter.operators.aliases import connected_components
+from reelchatter.operators.components import connected_components
 from reelchatter.parallel import concurrently
 from reelchatter.sources import files
 from tests.support import assert_rows, rows_of, table
