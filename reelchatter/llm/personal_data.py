@@ -131,7 +131,8 @@ def _bootstrap(mentions: DataFrame, options: Options) -> tuple[DataFrame, DataFr
 
     trusted, known = instances.where("seed").select("instance", F.lit(1.0).alias("score")), None
     for _ in range(options.iterations):
-        known, before = trusted.count(), known
+        # Scores only rise, so an unchanged sum means that none has.
+        known, before = trusted.agg(F.zeroifnull(F.sum("score"))).first()[0], known
         if known == before:
             break
         patterns = materialize(_confident_patterns(edges, trusted, options))
