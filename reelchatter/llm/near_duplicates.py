@@ -68,11 +68,11 @@ def find_groups(docs: DataFrame, options: Options = Options()) -> DataFrame:
 
 def drop_near_duplicates(docs: DataFrame, options: Options = Options()) -> DataFrame:
     """The rows that ``find_groups`` keeps. Of rows that agree in id and text, only one stays."""
-    kept = _verdicts(docs, options).where("kept")
-    copies = materialize(kept.groupBy(_identity(F.col("text_key"))).count())
+    copies = _verdicts(docs, options).groupBy(_identity(F.col("text_key")), "kept").count()
+    exceptions = materialize(copies.where("NOT kept OR count > 1"))
     boxed = docs.select(boxed_row(), _identity(text_key()))
-    single, repeated = copies.where("count = 1"), copies.where("count > 1")
-    rows = lookup_join(boxed, single, ["identity"], ["identity"], "semi")
+    rows = boxed.join(broadcast_if_small(exceptions), "identity", "anti")
+    repeated = exceptions.where("kept")
     if not repeated.isEmpty():
         place = F.row_number().over(Window.partitionBy("identity").orderBy(F.to_json("row")))
         repeats = boxed.join(broadcast_if_small(repeated), "identity", "semi")
@@ -154,7 +154,7 @@ def _link(docs: DataFrame, nodes: DataFrame, options: Options) -> DataFrame:
     members = members.join(broadcast_if_small(cells.select("node", "cell")), "node")
     members = _buckets_where(_with_roots(members, links), _varies("root") & _varies("cell"))
     before = 2 * widest
-    while _FEW_CELLS < widest <= before / 2:
+    while _FEW_CELLS < widest <= before / 2 and not members.isEmpty():
         smallest = [F.min(name).alias(name) for name in ("node", "size")]
         delegates = materialize(members.groupBy("bucket", "root").agg(*smallest))
         before, (cells, widest) = widest, _deal(delegates, options)
