@@ -1,6 +1,6 @@
 """Expressions that pick scripts and images out of rendered HTML."""
 
-from html.entities import name2codepoint
+from html.entities import html5
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,7 +18,13 @@ _SOURCE = (
     r"""src\s*+=\s*+["']?+((?<=")[^"]*+|(?<=')[^']*+|[^\s>]*+)"""
 )
 
-_NAMED_ENTITIES = {f"&{name};": chr(code) for name, code in {**name2codepoint, "apos": 39}.items()}
+# In an attribute, a name without its semicolon is no reference if "=" follows, as in "?a&copy=1".
+_PIECE = r"&#[0-9]++;?|&#[xX][0-9a-fA-F]++;?|&[A-Za-z0-9]++[;=]?|&|[^&]++"
+_NAMED_REFERENCES = {f"&{name}": text for name, text in html5.items()}
+# Browsers read the numbers 128 to 159 as Windows-1252.
+_WINDOWS_CHARACTERS = "".join(
+    bytes([code]).decode("cp1252", "ignore") or chr(code) for code in range(0x80, 0xA0)
+)
 
 
 def _start_tag(name: str) -> str:
@@ -58,18 +64,27 @@ def image_sources(elements: Column) -> Column:
 
 
 def decode_entities(text: Column) -> Column:
-    """Replace entities such as ``&amp;``, ``&#38;`` and ``&#x26;``, each exactly once."""
-    pieces = F.regexp_extract_all(text, F.lit(r"&#?\w++;|&|[^&]++"), 0)
+    """Decode an attribute's character references by the rules of HTML 5, each exactly once."""
+    pieces = F.regexp_extract_all(text, F.lit(_PIECE), 0)
     decoded = F.array_join(F.transform(pieces, _decode_piece), "")
     return F.when(text.contains("&"), decoded).otherwise(text)
 
 
 def _decode_piece(piece: Column) -> Column:
-    named = F.try_element_at(constant(_NAMED_ENTITIES, "map<string,string>"), piece)
+    named = F.try_element_at(constant(_NAMED_REFERENCES, "map<string,string>"), piece)
+    hexadecimal = F.regexp_extract(piece, r"(?i)\A&#x0*+([0-9a-f]{1,6});?\z", 1)
     code = F.coalesce(
-        F.regexp_extract(piece, r"\A&#([0-9]+);", 1).try_cast("int"),
-        F.conv(F.regexp_extract(piece, r"(?i)\A&#x([0-9a-f]{1,8});", 1), 16, 10).try_cast("int"),
+        F.regexp_extract(piece, r"\A&#([0-9]+)", 1).try_cast("int"),
+        F.conv(hexadecimal, 16, 10).try_cast("int"),
     )
     is_character = code.between(1, 0x10FFFF) & ~code.between(0xD800, 0xDFFF)
-    numbered = F.when(is_character, F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32"))
-    return F.coalesce(named, numbered, piece)
+    numbered = (
+        F.when(code.between(0x80, 0x9F), F.substring(F.lit(_WINDOWS_CHARACTERS), code - 0x7F, 1))
+        .when(is_character, F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32"))
+        .otherwise("\ufffd")
+    )
+    return (
+        F.when(piece.startswith("&#"), numbered)
+        .when(piece.startswith("&"), F.coalesce(named, piece))
+        .otherwise(piece)
+    )

@@ -36,11 +36,14 @@ def parse(segments: DataFrame) -> DataFrame:
     Readable means a complete JSON object whose list holds only objects. Spark's reader ignores
     whatever follows the first value, so the payload is parsed as the member of an envelope. The
     reader also skips over some errors within a value, which only its corrupt-record column reveals.
+    A payload could go on with further members of the envelope, so it must also pass as the only
+    element of an array.
     """
     envelope = F.concat(F.lit('{"payload":'), "payload", F.lit(',"complete":true}'))
     parsed = F.from_json(envelope, _ENVELOPE, _STRICT_JSON)
     entries = F.col(f"parsed.payload.{LIST_NAME}")
-    readable = F.col("parsed.complete") & F.isnull("parsed.damage") & ~F.exists(entries, F.isnull)
+    undamaged = F.col("parsed.complete") & F.isnull("parsed.damage") & ~F.exists(entries, F.isnull)
+    readable = undamaged & (F.json_array_length(F.concat(F.lit("["), "payload", F.lit("]"))) == 1)
     return (
         segments.withColumn("parsed", computed_once(parsed))
         .withColumn("entries", F.when(readable, entries))

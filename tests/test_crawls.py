@@ -43,7 +43,18 @@ def test_image_sources_are_read_like_a_browser_does(spark):
         <img hidden src=c/2 src="c/again"><img src="C/upper"><img src=""><img/src="c/2"/>
     """
     images = pages.cover_images(landed_pages(spark, {"page_id": 1, "html": html}), "c/")
-    assert_rows(images, [(1, 1, "c/1?a&b&🎂&lt;&nosuch;&#0;"), (1, 2, "c/2"), (1, 3, "c/2")])
+    assert_rows(images, [(1, 1, "c/1?a&b&🎂&lt;&nosuch;\ufffd"), (1, 2, "c/2"), (1, 3, "c/2")])
+
+
+def test_references_are_decoded_as_in_html_5_attributes(spark):
+    sources = {
+        "https&colon;//img.example.com/cover/b": "https://img.example.com/cover/b",
+        "a&AMP;b&lowbar;c&#38d&#x26": "a&b_c&d&",
+        "?a&copy=1&copyright&copy &#128;": "?a&copy=1&copyright© €",
+    }
+    html = "".join(f'<img src="{source}">' for source in sources)
+    images = pages.cover_images(landed_pages(spark, {"page_id": 1, "html": html}), "")
+    assert [url for *_, url in rows_of(images)] == list(sources.values())
 
 
 def test_each_unusable_page_gets_the_first_reason_that_applies(spark):
@@ -82,6 +93,10 @@ def test_only_complete_objects_with_a_list_of_objects_are_readable(spark):
         "": False,
         '{"barrage_list":[]': False,
         '{"barrage_list":[]}junk': False,
+        '{"barrage_list":[]},"x":1': False,
+        '{"barrage_list":[]},"complete":true}<html>502': False,
+        'null,"payload":{"barrage_list":[{}]}': False,
+        '{"barrage_list":[]}]': False,
         '[{"barrage_list":[]}]': False,
         "{'barrage_list':[]}": False,
         '{"barrage_list":null}': False,

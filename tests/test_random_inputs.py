@@ -64,6 +64,7 @@ def test_markup(spark):
     pieces = ["<script>", "<SCRIPT a='>'>", "</script>", "</Script >", "<!-- ", " -->", "<style>"]
     pieces += ["</style>", '<img src="a&amp;b">', "<IMG data-src=x SRC=c >", "<img alt='src=d'>"]
     pieces += ['<p title="<img src=e>">', "</p>", " 1 < 2 ", "\n"]
+    pieces += ['<img src="&AMP;&lowbar;&#38&#x3a">', "<img src='&NotEqualTilde;&#150;&#9999999;'>"]
     closed = [f"{html} --></script></style>" for html in jumbles(pieces, 3_000, 12)]
     rows = [{"page_id": number, "html": html} for number, html in enumerate(closed)]
     found = pages.scan(table(spark, schemas.PAGES, rows), "", state_position=1, min_scripts=1)
@@ -83,6 +84,8 @@ def test_payloads(spark):
         for cut in (0, 1, 2, len(sound))
         for damage in ["", *'{}[]",:0\\ \n']
     ]
+    members = [',"x":1', ',"complete":true', f',"payload":{sound}', "}", "]", ",", sound, "null", " "]
+    payloads += [start + more for start in ("", sound) for more in set(jumbles(members, 2_000, 4))]
 
     def is_readable(payload):
         try:
