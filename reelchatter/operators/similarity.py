@@ -1,19 +1,12 @@
 """Titles whose audiences use the most similar words, by cosine of TF-IDF vectors.
 
 Comparing all titles that share a word would be quadratic, since common words are in every title.
-The search bounds the cosine instead, after Anastasiu and Karypis, "L2Knng" (2015):
-
-1. A few good guesses give each title a ``floor`` that its k-th best neighbour is known to reach.
-2. With words ordered from rare and heavy to common and light, all shared words from some point on
-   can add at most the product of the two vectors' remaining lengths, their ``rest``. Two titles
-   meet on a word only while that product matters against the floor.
-3. A pair is scored in full only if what it gathered, plus the product where it stopped, beats the
-   floor.
-
-Joins that are not salted here are with written tables, whose skew adaptive execution can split.
+Instead every word offers only its heaviest holders as neighbours, and a title's most promising
+offers get their true cosine. So the work is linear in the word counts, and a neighbour is missed
+only if it is among the heaviest holders of few of the title's words.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelchatter.operators.joins import skew_join
@@ -24,29 +17,16 @@ from reelchatter.schemas import TITLE
 from reelchatter.scratch import materialize
 
 _PAIR = ("title_key", "other_key")
-_LAST_LEVEL = 16
-
-# The part of the floor that step 2 may leave unseen. More of it shifts work from step 2 to step 3.
-_UNSEEN_SHARE = 0.7
 
 
-def similar_titles(counts: DataFrame, k: int = 5, tolerance: float = 0.05) -> DataFrame:
-    """Each title's ``k`` nearest others with their true ``similarity``, from its word counts.
-
-    The result is exact, except that a title stops searching once it has ``k`` neighbours within
-    ``tolerance`` of a perfect match. That keeps a crowd of near copies from being paired in full.
-    """
-    vectors, profiles = _with_rests(_unit_vectors(counts))
-    guessed = materialize(_cosines(vectors, _guesses(vectors, k)))
-    floors = (
-        _nearest(guessed, k)
-        .groupBy(*TITLE)
-        .agg(F.when(F.count("*") == k, F.min("similarity")).otherwise(0.0).alias("floor"))
-        .where(F.col("floor") < 1 - tolerance)
-    )
-    contenders = _can_beat_floor(_meetings(vectors, floors), profiles)
-    found = _cosines(vectors, contenders.join(guessed, list(_PAIR), "anti"))
-    return _nearest(guessed.unionByName(found), k)
+def similar_titles(
+    counts: DataFrame, k: int = 5, holders_per_word: int = 16, guesses_per_title: int = 15
+) -> DataFrame:
+    """Each title's ``k`` nearest others found, with their true ``similarity``, from word counts."""
+    vectors = materialize(_unit_vectors(counts))
+    heaviest = top_k(vectors, ["word"], [F.desc("weight"), *TITLE], holders_per_word).drop("rank")
+    offers = _summed(skew_join(vectors, _as_other(heaviest), ["word"], TITLE))
+    return _nearest(_cosines(vectors, _nearest(offers, max(k, guesses_per_title))), k)
 
 
 def _nearest(scored: DataFrame, k: int) -> DataFrame:
@@ -55,15 +35,14 @@ def _nearest(scored: DataFrame, k: int) -> DataFrame:
 
 
 def _as_other(rows: DataFrame) -> DataFrame:
-    others = {name: f"other_{name}" for name in ("weight", "rest", "rests")}
-    return rows.withColumnsRenamed({"title_key": "other_key", **others})
+    return rows.withColumnsRenamed({"title_key": "other_key", "weight": "other_weight"})
 
 
-def _summed(terms: DataFrame, *carried: str) -> DataFrame:
+def _summed(terms: DataFrame) -> DataFrame:
     """Per pair of different titles, the ``similarity`` that the given shared words make up."""
     return (
         terms.where(F.col("title_key") != F.col("other_key"))
-        .groupBy(*_PAIR, *carried)
+        .groupBy(*_PAIR)
         .agg(F.sum(F.col("weight") * F.col("other_weight")).alias("similarity"))
     )
 
@@ -73,12 +52,6 @@ def _cosines(vectors: DataFrame, pairs: DataFrame) -> DataFrame:
     return _summed(own_words.join(_as_other(vectors), ["other_key", "word"]))
 
 
-def _guesses(vectors: DataFrame, k: int) -> DataFrame:
-    """Likely neighbours, found through the heaviest holders of each of a title's words."""
-    heaviest = top_k(vectors, ["word"], [F.desc("weight"), *TITLE], k + 1).drop("rank")
-    return _nearest(_summed(skew_join(vectors, _as_other(heaviest), ["word"], TITLE)), 2 * k)
-
-
 def _unit_vectors(counts: DataFrame) -> DataFrame:
     """Each title's ``weight`` for every word that it shares with another."""
     scored = materialize(tf_idf(counts, TITLE).where(F.col("score") > 0))
@@ -87,65 +60,3 @@ def _unit_vectors(counts: DataFrame) -> DataFrame:
     return skew_join(shared, lengths, TITLE, ["word"]).select(
         *TITLE, "word", (F.col("score") / F.col("length")).alias("weight")
     )
-
-
-def _with_rests(vectors: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The vectors with the ``rest`` at each word, and per title the list of its ``rests`` by band.
-
-    Words are ordered by how many pairs they would make for the weight that they carry. The order is
-    in bands of doubling cost, so a title has a hundred or so bands at most.
-    """
-    cost = F.count("*") ** 2 / F.sum(F.col("weight") ** 2)
-    bands = vectors.groupBy("word").agg(F.floor(F.log2(cost)).cast("int").alias("band"))
-    banded = materialize(skew_join(vectors, bands, ["word"], TITLE))
-    from_here_on = Window.partitionBy(*TITLE).orderBy(F.desc("band"))
-    rests = (
-        banded.groupBy(*TITLE, "band")
-        .agg(F.sum(F.col("weight") ** 2).alias("energy"))
-        .select(*TITLE, "band", F.sqrt(F.sum("energy").over(from_here_on)).alias("rest"))
-    )
-    rest_at_every_band = F.transform(
-        F.sequence(F.lit(0), F.array_max("bands.band")),
-        lambda band: F.array_max(F.filter("bands", lambda later: later["band"] >= band)["rest"]),
-    )
-    profiles = (
-        rests.groupBy(*TITLE)
-        .agg(F.collect_list(F.struct("band", "rest")).alias("bands"))
-        .select(*TITLE, rest_at_every_band.alias("rests"))
-    )
-    with_rest = skew_join(banded, rests, [*TITLE, "band"], ["word"]).drop("band")
-    return materialize(with_rest), materialize(profiles)
-
-
-def _level(rest: Column) -> Column:
-    """How often a length has halved. Joining on it skips short rests without comparing them."""
-    return F.least(F.floor(-F.log2(F.least(rest, F.lit(1.0)))), F.lit(_LAST_LEVEL))
-
-
-def _matters(rest_product: Column) -> Column:
-    return rest_product > _UNSEEN_SHARE * F.col("floor")
-
-
-def _meetings(vectors: DataFrame, floors: DataFrame) -> DataFrame:
-    """The pairs that gather enough ``similarity`` on the words where they meet to stay in play."""
-    needed_rest = _UNSEEN_SHARE * F.col("floor") / F.col("rest")
-    probes = (
-        skew_join(vectors, floors, TITLE, ["word"])
-        .where(_matters(F.col("rest")))
-        .withColumn("level", F.explode(F.sequence(F.lit(0), _level(needed_rest))))
-    )
-    postings = _as_other(vectors.withColumn("level", _level(F.col("rest"))))
-    terms = skew_join(postings, probes, ["word", "level"], ["other_key"])
-    met = _summed(terms.where(_matters(F.col("rest") * F.col("other_rest"))), "floor")
-    return met.where(F.col("similarity") >= (1 - _UNSEEN_SHARE) * F.col("floor"))
-
-
-def _can_beat_floor(meetings: DataFrame, profiles: DataFrame) -> DataFrame:
-    """These include every pair whose cosine exceeds the title's floor."""
-    products = F.zip_with("rests", "other_rests", lambda own, other: own * other)
-    unseen = F.array_max(F.filter(products, lambda product: ~_matters(product)))
-    return (
-        meetings.join(profiles, "title_key")
-        .join(_as_other(profiles), "other_key")
-        .where(F.col("similarity") + F.coalesce(unseen, F.lit(0.0)) > F.col("floor"))
-    )

@@ -2,29 +2,25 @@
 
 from typing import NamedTuple
 
-from pyspark.ml.clustering import LDA, LDAModel
+from pyspark.ml.clustering import LDA
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelchatter.operators.ordering import number_rows
+from reelchatter.operators.joins import lookup_join
+from reelchatter.operators.ordering import top_k
 from reelchatter.operators.splits import SEED
 from reelchatter.parallel import spread
 from reelchatter.schemas import EPISODE
 from reelchatter.scratch import materialize
 from reelchatter.sources.tables import empty_table
 
+HASHED_WORDS = 2**16
+
 _TOPIC_SCHEMA = "topic int, top_words array<string>, word_weights array<double>"
 _MIX_SCHEMA = "title_key string, episode int, topic int, share double"
 
-# A word of this many episodes is never too common, however few episodes there are.
-_FEW_EPISODES = 10
-
-# Online learning sees a random part of the episodes in each iteration: this share, or this many.
-_BATCH_SHARE = 0.1
-_MIN_BATCH_EPISODES = 250
-
 
 class Topics(NamedTuple):
     """Each topic's ``top_words`` with their weights, and each episode's ``share`` of each topic."""
@@ -36,72 +32,70 @@ class Topics(NamedTuple):
 def learn_topics(
     counts: DataFrame,
     k: int = 10,
-    vocabulary_size: int = 20_000,
-    max_episode_share: float = 0.1,
-    iterations: int = 20,
+    width: int = HASHED_WORDS,
+    iterations: int = 30,
     words_per_topic: int = 10,
 ) -> Topics:
     """Fit ``k`` topics to per-episode word counts.
 
-    Words of a single episode, or of more than ``max_episode_share`` of them, tell no topic from
-    another. Of the rest, the model knows the ``vocabulary_size`` most widely used. That bounds the
-    model itself, the broadcast of word numbers, and the vector gathered for one episode. An episode
-    with none of these words gets the average mix.
+    Every iteration of the fit covers all episodes and all occurrences. Words are hashed into
+    ``width`` slots, which bounds the model and the vector of an episode without dropping any.
     """
     spark = counts.sparkSession
     counts = materialize(counts)
-    episodes = counts.select(*EPISODE).distinct().count()
-    widest_first = [F.desc("count"), "word"]
-    telling = (
-        counts.groupBy("word")
-        .count()
-        .where(F.col("count").between(2, max(_FEW_EPISODES, max_episode_share * episodes)))
-        .orderBy(*widest_first)
-        .limit(vocabulary_size)
-    )
-    numbered = number_rows(telling, widest_first, "term", first=0)
-    if not numbered.size:
+    if counts.isEmpty():
         return Topics(empty_table(spark, _TOPIC_SCHEMA), empty_table(spark, _MIX_SCHEMA))
-    vocabulary = F.broadcast(numbered.rows.select("word", F.col("term").cast("int")))
-
-    documents = _sparse_vectors(counts.join(vocabulary, "word", "left"), numbered.size)
-    documents = spread(documents, *EPISODE)
-    batch_share = min(1.0, max(_BATCH_SHARE, _MIN_BATCH_EPISODES / episodes))
-    model = LDA(
-        k=k, maxIter=iterations, subsamplingRate=batch_share, learningOffset=1.0, seed=SEED
-    ).fit(documents)
-
-    ranked = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
-    words = (
-        model.describeTopics(words_per_topic)
-        .select("topic", "termWeights", F.posexplode("termIndices").alias("place", "term"))
-        .join(vocabulary, "term")
-        .groupBy("topic")
-        .agg(ranked.alias("top_words"), F.first("termWeights").alias("word_weights"))
-    )
-    return Topics(words, _mixes(model, documents))
-
-
-def _mixes(model: LDAModel, documents: DataFrame) -> DataFrame:
-    prior = model.estimatedDocConcentration().toArray()
-    average = F.lit((prior / prior.sum()).tolist())
-    mix = F.when(F.array_max("mix") > 0, F.col("mix")).otherwise(average)
-    return (
-        model.transform(documents)
-        .withColumn("mix", vector_to_array("topicDistribution"))
-        .select(*EPISODE, F.posexplode(mix).alias("topic", "share"))
+    documents = spread(episode_vectors(counts, width), *EPISODE)
+    priors = {"docConcentration": [1.1], "topicConcentration": 1.001}
+    model = LDA(k=k, maxIter=iterations, optimizer="em", seed=SEED, **priors).fit(documents)
+    mix = vector_to_array("topicDistribution").alias("mix")
+    mixes = materialize(model.transform(documents).select(*EPISODE, mix))
+    return Topics(
+        _leading_words(counts, mixes, k, words_per_topic),
+        mixes.select(*EPISODE, F.posexplode("mix").alias("topic", "share")),
     )
 
 
-def _sparse_vectors(terms: DataFrame, size: int) -> DataFrame:
-    """No expression builds a sparse vector, so its stored form is written and read back as one."""
-    known = F.when(F.isnotnull("term"), F.struct("term", "occurrences"))
-    entries = F.sort_array(F.collect_list(known))
+def episode_vectors(counts: DataFrame, width: int = HASHED_WORDS) -> DataFrame:
+    """Each episode's occurrences per slot, as the sparse vector ``features``."""
+    entries = F.sort_array(F.collect_list(F.struct("slot", "occurrences")))
+    # No expression builds a sparse vector, so its stored form is written and read back as one.
     stored_form = F.struct(
         F.lit(0).cast("tinyint").alias("type"),
-        F.lit(size).alias("size"),
-        entries["term"].alias("indices"),
+        F.lit(width).alias("size"),
+        entries["slot"].alias("indices"),
         entries["occurrences"].cast("array<double>").alias("values"),
     )
-    documents = terms.groupBy(*EPISODE).agg(stored_form.alias("features"))
+    documents = (
+        counts.groupBy(*EPISODE, F.pmod(F.xxhash64("word"), width).cast("int").alias("slot"))
+        .agg(F.sum("occurrences").alias("occurrences"))
+        .groupBy(*EPISODE)
+        .agg(stored_form.alias("features"))
+    )
     return materialize(documents, documents.select(*EPISODE).schema.add("features", VectorUDT()))
+
+
+def _leading_words(counts: DataFrame, mixes: DataFrame, k: int, per_topic: int) -> DataFrame:
+    """The words that add most to each topic's divergence from speech at large.
+
+    An episode's occurrences are shared out by its mix, so a word that is common everywhere has the
+    same weight in every topic and leads none.
+    """
+    shared_out = F.array(*(F.sum(F.col("occurrences") * F.col("mix")[topic]) for topic in range(k)))
+    words = materialize(
+        lookup_join(counts, mixes, EPISODE, ["word"])
+        .groupBy("word")
+        .agg(F.sum("occurrences").alias("everywhere"), shared_out.alias("shared_out"))
+        .select("word", "everywhere", F.posexplode("shared_out").alias("topic", "here"))
+    )
+    # There are only k topics.
+    sizes = F.broadcast(words.groupBy("topic").agg(F.sum("here").alias("size")))
+    weight = F.col("here") / F.col("size")
+    usual = F.col("everywhere") / words.agg(F.sum("here")).first()[0]
+    order = [F.desc(weight * F.log(weight / usual)), "word"]
+    ranked = F.sort_array(F.collect_list(F.struct("rank", "word", weight.alias("weight"))))
+    return (
+        top_k(words.join(sizes, "topic"), ["topic"], order, per_topic)
+        .groupBy("topic")
+        .agg(ranked["word"].alias("top_words"), ranked["weight"].alias("word_weights"))
+    )

@@ -1,17 +1,14 @@
 """TextRank (Mihalcea and Tarau, 2004): a word weighs as much as the words used next to it."""
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelchatter.operators.joins import keep_keys, skew_join
+from reelchatter.operators.joins import broadcast_if_small, skew_join
 from reelchatter.operators.tokens import Tokenizer
 from reelchatter.schemas import TITLE
-from reelchatter.scratch import materialize
+from reelchatter.scratch import materialize, result_of_steps
 
 DAMPING = 0.85
-MAX_TASK_EDGES = 500_000
 
 _NODE = ("title_key", "word")
 
@@ -31,48 +28,15 @@ def neighbour_edges(comments: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     )
 
 
-def word_rank(
-    edges: DataFrame, iterations: int = 10, max_task_edges: int = MAX_TASK_EDGES
-) -> DataFrame:
+def word_rank(edges: DataFrame, iterations: int = 10) -> DataFrame:
     """The ``score`` of every word that has an edge. A title's scores average 1.
 
-    Each title is a graph of its own, and most are small: those of at most ``max_task_edges`` go
-    through all iterations inside a task, after one shuffle. Larger graphs stay spread over the
-    cluster and take one join per iteration.
+    The graphs of all titles stay spread over the cluster, and take one join per iteration.
     """
-    edges = materialize(edges)
-    sizes = edges.groupBy(*TITLE).count()
-    is_large = F.col("count") > max_task_edges
-    if sizes.where(is_large).isEmpty():
-        return _rank_within_tasks(edges, iterations)
-    small, large = (
-        keep_keys(edges, sizes.where(condition).select(*TITLE), ["word", "other"])
-        for condition in (~is_large, is_large)
-    )
-    return _rank_within_tasks(small, iterations).unionByName(_rank_by_joins(large, iterations))
-
-
-def _rank_within_tasks(edges: DataFrame, iterations: int) -> DataFrame:
-    def rank(graph: pa.Table) -> pa.Table:
-        return _rank_graph(graph, iterations)
-
-    return edges.groupBy(*TITLE).applyInArrow(rank, "title_key string, word string, score double")
-
-
-def _rank_graph(edges: pa.Table, iterations: int) -> pa.Table:
-    ends = pa.concat_arrays(edges["word"].chunks + edges["other"].chunks).dictionary_encode()
-    source = ends.indices.to_numpy()
-    target = np.roll(source, edges.num_rows)
-    weight = np.tile(edges["weight"].to_numpy(), 2)
-    flow = weight / np.bincount(source, weight)[source]
-    score = np.ones(len(ends.dictionary))
-    for _ in range(iterations):
-        score = 1 - DAMPING + DAMPING * np.bincount(target, flow * score[source])
-    title = pa.repeat(edges["title_key"][0], len(score))
-    return pa.table({"title_key": title, "word": ends.dictionary, "score": score})
+    return result_of_steps(edges.sparkSession, lambda: _rank(materialize(edges), iterations))
 
 
-def _rank_by_joins(edges: DataFrame, iterations: int) -> DataFrame:
+def _rank(edges: DataFrame, iterations: int) -> DataFrame:
     backward = edges.select(
         *TITLE, F.col("other").alias("word"), F.col("word").alias("other"), "weight"
     )
@@ -88,7 +52,7 @@ def _rank_by_joins(edges: DataFrame, iterations: int) -> DataFrame:
     # Both sides are written tables, so adaptive execution can split a word with many neighbours.
     for _ in range(iterations):
         scores = materialize(
-            flows.join(scores, list(_NODE))
+            flows.join(broadcast_if_small(scores), list(_NODE))
             .groupBy(*TITLE, F.col("other").alias("word"))
             .agg((1 - DAMPING + DAMPING * received).alias("score"))
         )

@@ -14,6 +14,7 @@ from reelchatter import schemas
 from reelchatter.functions import segmentation
 from reelchatter.operators import similarity, topics, word_graph, words
 from reelchatter.operators.tokens import CustomTokenizer, Tokenizer
+from reelchatter.plans import inputs
 from reelchatter.plans import words as plans
 from reelchatter.plans.shared_sql import WORDS
 from tests import brute_force
@@ -103,18 +104,24 @@ def test_candidates_are_whole_runs_of_unknown_characters(spark):
     assert_rows(found, [("甲乙", 4, 2, 1)])
 
 
-def test_large_word_graphs_rank_like_small_ones(spark):
+def test_word_ranks_equal_ten_plain_iterations(spark):
     rows = comments(
         spark, "aa bb the cc cc aa", "bb aa dd", "ee", {"title_key": "u", "content": "aa ff"}
     )
-    edges = word_graph.neighbour_edges(rows, tokenizer(spark))
-    within_tasks = rows_of(word_graph.word_rank(edges, iterations=3))
-    assert [word for _, word, _ in within_tasks] == ["aa", "bb", "cc", "dd", "aa", "ff"]
-    assert sum(score for *_, score in within_tasks) == pytest.approx(6)
-    assert_rows(word_graph.word_rank(edges, iterations=3, max_task_edges=1), within_tasks)
+    neighbours = {"aa": ["bb", "bb", "cc", "dd"], "bb": ["aa", "aa", "cc"], "cc": ["aa", "bb"]}
+    neighbours["dd"] = ["aa"]
+    scores = dict.fromkeys(neighbours, 1.0)
+    for _ in range(10):
+        scores = {
+            word: 0.15 + 0.85 * sum(scores[other] / len(neighbours[other]) for other in others)
+            for word, others in neighbours.items()
+        }
+    found = word_graph.word_rank(word_graph.neighbour_edges(rows, tokenizer(spark)))
+    assert_rows(found, [*(("t", *entry) for entry in scores.items()), ("u", "aa", 1), ("u", "ff", 1)])
 
 
 def assert_are_nearest(found, counts):
+    """Every similarity is the true cosine, and together they reach 97% of the best possible."""
     titles = sorted({title for title, _, _ in counts})
     columns = defaultdict(lambda: np.zeros(len(titles)))
     for title, word, occurrences in counts:
@@ -123,14 +130,15 @@ def assert_are_nearest(found, counts):
     vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-300)
     cosines = vectors @ vectors.T * (1 - np.eye(len(titles)))
     for title, own in zip(titles, cosines):
-        best = [value for value in np.sort(own)[::-1][:5] if value > 0]
         rows = [row[1:] for row in found if row[0] == title]
-        assert [rank for rank, _, _ in rows] == list(range(1, len(best) + 1))
-        assert [value for _, _, value in rows] == pytest.approx(best)
-        assert [own[titles.index(other)] for _, other, _ in rows] == pytest.approx(best)
+        true = [own[titles.index(other)] for _, other, _ in rows]
+        assert [rank for rank, _, _ in rows] == list(range(1, min(5, (own > 0).sum()) + 1))
+        assert [value for _, _, value in rows] == pytest.approx(true)
+        assert true == pytest.approx(sorted(true, reverse=True))
+    assert sum(row[-1] for row in found) >= 0.97 * np.sort(cosines)[:, -5:].sum()
 
 
-def test_similar_titles_are_the_true_nearest(spark, data_dir):
+def test_similar_titles_are_about_the_nearest(spark, data_dir):
     counts = rows_of(plans.word_frequencies(spark, data_dir))
     assert_are_nearest(rows_of(plans.similar_titles(spark, data_dir)), counts)
 
@@ -167,6 +175,14 @@ def test_topics_tell_two_vocabularies_apart(spark):
     assert rows_of(topics.learn_topics(table(spark, schema, [])).mixes) == []
 
 
+def test_topics_are_fitted_to_every_occurrence_of_every_episode(spark, data_dir):
+    cutter = inputs.tokenizer(spark, data_dir, stop_words=True)
+    counts = words.word_counts(inputs.texts(spark, data_dir), cutter, schemas.EPISODE)
+    vectors = topics.episode_vectors(counts, width=64).collect()
+    fitted = [(title, episode, vector.values.sum()) for title, episode, vector in vectors]
+    assert_rows(counts.groupBy(*schemas.EPISODE).sum("occurrences"), fitted)
+
+
 def test_every_episode_with_words_gets_a_whole_mix_of_topics(spark, data_dir, duck):
     shares, leading = defaultdict(list), set()
     for title, episode, _, share, top_words in rows_of(plans.episode_topics(spark, data_dir)):
