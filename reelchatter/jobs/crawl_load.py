@@ -10,7 +10,7 @@ from reelchatter.operators import feeds, pages, segments
 from reelchatter.operators.joins import keep_keys, stack
 from reelchatter.operators.ordering import ascending_ranges
 from reelchatter.parallel import concurrently
-from reelchatter.scratch import materialize
+from reelchatter.scratch import discarding_steps, materialize
 from reelchatter.sources import catalog_store, comment_store
 from reelchatter.sources.dataset import Commit, Dataset
 
@@ -54,15 +54,16 @@ def load_crawls(
     landed_pages = spark.read.schema(schemas.PAGES).parquet(pages_path)
     landed = spark.read.schema(schemas.SEGMENTS).parquet(segments_path)
 
-    titles = _load_new_pages(store, landed_pages, cover_prefix)
-    parsed_pages = store.read(LOADED_PAGES, _PAGE_SCHEMA)
-    pending = materialize(_pending_crawls(store, landed, parsed_pages))
-    # Earlier crawls must be committed first, because the first write of a comment wins.
-    planned = ascending_ranges(pending, "page_id", waves)
-    loaded = [
-        _load_wave(store, pending.where(wave), landed.where(wave), parsed_pages.where(wave))
-        for wave in planned[:stop_after]
-    ]
+    with discarding_steps(spark):
+        titles = _load_new_pages(store, landed_pages, cover_prefix)
+        parsed_pages = store.read(LOADED_PAGES, _PAGE_SCHEMA)
+        pending = materialize(_pending_crawls(store, landed, parsed_pages))
+        # Earlier crawls must be committed first, because the first write of a comment wins.
+        planned, loaded = ascending_ranges(pending, "page_id", waves), []
+        for wave in planned[:stop_after]:
+            with discarding_steps(spark):
+                parts = (rows.where(wave) for rows in (pending, landed, parsed_pages))
+                loaded.append(_load_wave(store, *parts))
     return CrawlReport(
         titles_written=titles,
         crawls_loaded=sum(crawls for crawls, _ in loaded),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from reelchatter.operators import feeds
 from reelchatter.parallel import concurrently
+from reelchatter.scratch import discarding_steps
 from reelchatter.sources import catalog_store, comment_store
 from reelchatter.sources.dataset import Commit
 
@@ -34,12 +35,14 @@ def load_comments(commit: Commit, feed: DataFrame) -> LoadReport:
     """
     conformed = feeds.conform_comments(feed)
     verdicts = conformed.select(*_ROW, "reject_reason").distinct()
-    added, quarantined, (received, rejected) = concurrently(
-        feed.sparkSession,
-        lambda: comment_store.append_new_comments(commit, feeds.valid_comments(conformed), _ROW),
-        lambda: commit.append_missing(REJECTED_COMMENTS, feeds.rejected(conformed), _ROW),
-        lambda: verdicts.agg(F.count("*"), F.count("reject_reason")).first(),
-    )
+    valid = feeds.valid_comments(conformed)
+    with discarding_steps(feed.sparkSession):
+        added, quarantined, (received, rejected) = concurrently(
+            feed.sparkSession,
+            lambda: comment_store.append_new_comments(commit, valid, _ROW),
+            lambda: commit.append_missing(REJECTED_COMMENTS, feeds.rejected(conformed), _ROW),
+            lambda: verdicts.agg(F.count("*"), F.count("reject_reason")).first(),
+        )
     report = LoadReport(added, received - rejected - added, rejected)
     _log.info("comment feed: %d added, %d ignored, %d rejected", *report)
     if added or quarantined:
@@ -52,4 +55,5 @@ def load_titles(commit: Commit, feed: DataFrame) -> int:
     conformed = feeds.conform_titles(feed)
     commit.append_missing(REJECTED_TITLES, feeds.rejected(conformed), _ROW)
     valid = conformed.where(F.isnull("reject_reason"))
-    return catalog_store.upsert_catalog(commit, valid, "ingest_seq")
+    with discarding_steps(feed.sparkSession):
+        return catalog_store.upsert_catalog(commit, valid, "ingest_seq")

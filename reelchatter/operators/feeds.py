@@ -77,6 +77,11 @@ def with_content_key(comments: DataFrame) -> DataFrame:
     return comments.withColumn("content_key", F.substring("content", 1, KEY_CHARACTERS))
 
 
+def key_digest(key: Sequence[str] = NATURAL_KEY) -> Column:
+    """128 bits of a SHA-2 digest of the key's columns, which stand in for all of them."""
+    return F.substring(F.unhex(F.sha2(F.to_json(F.struct(*key)), 256)), 1, 16)
+
+
 def first_writes(comments: DataFrame, order: Sequence[str]) -> DataFrame:
     """Per natural key, the comment that comes first in ``order``, with its whole content."""
     order = [name for name in order if name not in NATURAL_KEY]

@@ -3,6 +3,9 @@
 Titles are hashed into a fixed number of folders, and within a folder each file holds a range of
 titles. So one title is read without touching the others, a hit title is still written by many
 tasks, and neither the number of folders nor their names depend on the titles.
+
+Every comment is stored with a digest of its natural key, so that a load tells what is new without
+reading any stored text.
 """
 
 from collections.abc import Sequence
@@ -13,8 +16,7 @@ from pyspark.sql import functions as F
 
 from reelchatter import schemas
 from reelchatter.functions.columns import is_among
-from reelchatter.operators.feeds import NATURAL_KEY, first_writes, with_content_key
-from reelchatter.operators.joins import MAX_FILTER_VALUES
+from reelchatter.operators.feeds import first_writes, key_digest, with_content_key
 from reelchatter.operators.ordering import number_rows
 from reelchatter.scratch import materialize
 from reelchatter.sources.dataset import Commit, Dataset
@@ -22,12 +24,18 @@ from reelchatter.sources.dataset import Commit, Dataset
 TABLE = "comments"
 TITLE_BUCKETS = 16
 MAX_BROADCAST_HASHES = 2_000_000
+MAX_FILTER_EPISODES = 50_000
 
 # Where a comment came from: a crawl or a feed. Both are null for an imported one.
 _ORIGINS = ("page_id", "ingest_seq")
-_SCHEMA = f"{schemas.COMMENTS}, page_id bigint, ingest_seq bigint, title_bucket int"
+_LOOKUP_KEYS = ("episode_hash", "key_digest", "title_bucket")
+_SCHEMA = (
+    f"{schemas.COMMENTS}, page_id bigint, ingest_seq bigint, "
+    "episode_hash bigint, key_digest binary, title_bucket int"
+)
 _HIGHEST_ID = "highest_comment_id"
 _BUCKETS = "title_buckets"
+_HAS_LOOKUP_KEYS = "comments_have_lookup_keys"
 
 
 def title_bucket(title_key: Column, buckets: int = TITLE_BUCKETS) -> Column:
@@ -40,6 +48,14 @@ def highest_id(store: Dataset) -> int:
     return store.notes.get(_HIGHEST_ID, 0)
 
 
+def set_title_buckets(store: Dataset, buckets: int) -> None:
+    """Choose the number of folders, for every kind of load. It is fixed once there are comments."""
+    if buckets < 1 or (TABLE in store.parts and buckets != store.notes[_BUCKETS]):
+        raise ValueError(f"{store.root} cannot have {buckets} folders")
+    with store.commit() as commit:
+        commit.notes[_BUCKETS] = buckets
+
+
 def read_comments(store: Dataset, title_key: str | None = None) -> DataFrame:
     """All stored comments, or those of one title."""
     comments = store.read(TABLE, _SCHEMA)
@@ -47,14 +63,13 @@ def read_comments(store: Dataset, title_key: str | None = None) -> DataFrame:
         bucket = title_bucket(F.lit(title_key), store.notes.get(_BUCKETS, TITLE_BUCKETS))
         comments = comments.where(F.col("title_bucket") == bucket)
         comments = comments.where(F.col("title_key") == title_key)
-    return comments.drop("title_bucket")
+    return comments.drop(*_LOOKUP_KEYS)
 
 
-def import_comments(commit: Commit, comments: DataFrame, buckets: int = TITLE_BUCKETS) -> int:
+def import_comments(commit: Commit, comments: DataFrame) -> int:
     """Start the table from comments that have their ids already. Returns their number."""
     if TABLE in commit.parts:
         raise ValueError(f"{commit.dataset.root} has comments already")
-    commit.notes[_BUCKETS] = buckets
     commit.notes[_HIGHEST_ID] = comments.agg(F.max("id")).first()[0] or 0
     return _append(commit, comments)
 
@@ -67,39 +82,64 @@ def append_new_comments(commit: Commit, candidates: DataFrame, order: Sequence[s
     store = commit.dataset
     if commit.parts.get(TABLE) != store.parts.get(TABLE):
         raise ValueError("a commit can add only one batch of comments")
-    winners = materialize(first_writes(candidates, order))
-    new = _not_stored(winners, store).drop("content_key")
+    buckets = store.notes.get(_BUCKETS, TITLE_BUCKETS)
+    stored = store.read(TABLE, _SCHEMA)
+    if not store.notes.get(_HAS_LOOKUP_KEYS):
+        stored = with_lookup_keys(stored, buckets)
+    new = new_comments(candidates, order, stored, buckets)
     numbered = number_rows(new, order, "id", first=highest_id(store) + 1)
     commit.notes[_HIGHEST_ID] = highest_id(store) + numbered.size
     return _append(commit, numbered.rows)
 
 
-def _append(commit: Commit, comments: DataFrame) -> int:
-    lay_out = partial(_laid_out, buckets=commit.notes.setdefault(_BUCKETS, TITLE_BUCKETS))
-    return commit.append(TABLE, lay_out(comments), ["title_bucket"], merge=lay_out)
+def with_lookup_keys(comments: DataFrame, buckets: int = TITLE_BUCKETS) -> DataFrame:
+    """Add the columns by which ``new_comments`` finds stored rows."""
+    episode_hash = F.xxhash64("title_key", F.col("episode").cast("int"))
+    keys = episode_hash, key_digest(), title_bucket(F.col("title_key"), buckets)
+    keyed = with_content_key(comments).withColumns(dict(zip(_LOOKUP_KEYS, keys)))
+    return keyed.drop("content_key")
 
 
-def _not_stored(batch: DataFrame, store: Dataset) -> DataFrame:
-    """The rows of a batch whose natural key the store lacks.
+def new_comments(
+    candidates: DataFrame, order: Sequence[str], stored: DataFrame, buckets: int = TITLE_BUCKETS
+) -> DataFrame:
+    """Per natural key that ``stored`` lacks, the candidate that comes first in ``order``.
 
-    A batch is usually tiny next to the store. If it has few titles, only their files are read. If
-    it has few rows, their key hashes are broadcast to pick out the stored rows that could match,
-    and the store is never shuffled.
+    Only digests are compared. Those of a small batch are broadcast to pick out their stored twins,
+    and then nothing else of the store is shuffled.
     """
-    if TABLE not in store.parts:
-        return batch
-    stored = with_content_key(store.read(TABLE, _SCHEMA))
-    bucket = title_bucket(F.col("title_key"), store.notes[_BUCKETS]).alias("title_bucket")
-    titles = batch.select(bucket, "title_key").distinct().take(MAX_FILTER_VALUES + 1)
-    if len(titles) <= MAX_FILTER_VALUES:
-        for name in ("title_bucket", "title_key"):
-            stored = stored.where(is_among(name, {title[name] for title in titles}))
-    if batch.count() <= MAX_BROADCAST_HASHES:
-        key_hash = F.xxhash64(*NATURAL_KEY).alias("key_hash")
-        stored = stored.select("*", key_hash).join(
-            F.broadcast(batch.select(key_hash)), "key_hash", "semi"
-        )
-    return batch.join(stored, list(NATURAL_KEY), "anti")
+    batch = materialize(with_lookup_keys(first_writes(candidates, order), buckets))
+    return batch.join(possible_twins(stored, batch), "key_digest", "anti").drop(*_LOOKUP_KEYS)
+
+
+def possible_twins(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """The stored digests of the batch's folders, episodes and span of posting times.
+
+    Files are sorted by just these, so the scan skips the rest. A batch of more than
+    ``MAX_FILTER_EPISODES`` episodes is a bulk load, and reads the digests of whole folders.
+    """
+    figures = F.min("create_time"), F.max("create_time"), F.count("*")
+    keys = ["title_bucket", "episode_hash"]
+    touched = batch.groupBy(*keys).agg(*figures).take(MAX_FILTER_EPISODES + 1)
+    if not touched:
+        return batch.select("key_digest")
+    if len(touched) > MAX_FILTER_EPISODES:
+        keys = ["title_bucket"]
+        touched = batch.groupBy(*keys).agg(*figures).collect()
+    *values, earliest, latest, sizes = zip(*touched)
+    stored = stored.where(F.col("create_time").between(min(earliest), max(latest)))
+    for name, among in zip(keys, values):
+        stored = stored.where(is_among(name, set(among)))
+    if sum(sizes) <= MAX_BROADCAST_HASHES:
+        stored = stored.join(F.broadcast(batch.select("key_digest")), "key_digest", "semi")
+    return stored.select("key_digest")
+
+
+def _append(commit: Commit, comments: DataFrame) -> int:
+    # A table that was begun without the lookup keys has them computed whenever they are needed.
+    commit.notes.setdefault(_HAS_LOOKUP_KEYS, TABLE not in commit.parts)
+    lay_out = partial(_laid_out, buckets=commit.notes.setdefault(_BUCKETS, TITLE_BUCKETS))
+    return commit.append(TABLE, lay_out(comments), ["title_bucket"], merge=lay_out)
 
 
 def _laid_out(comments: DataFrame, buckets: int) -> DataFrame:
@@ -114,8 +154,6 @@ def _laid_out(comments: DataFrame, buckets: int) -> DataFrame:
     ]
     bucket = title_bucket(F.col("title_key"), buckets)
     order = ["title_bucket", "title_key", "episode", "create_time", "id"]
-    return (
-        comments.select(*required, *origins, bucket.alias("title_bucket"))
-        .repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-    )
+    ranged = comments.select(*required, *origins, bucket.alias("title_bucket"))
+    keyed = with_lookup_keys(ranged.repartitionByRange(*order).drop("title_bucket"), buckets)
+    return keyed.sortWithinPartitions(*order)

@@ -1,6 +1,7 @@
 """Small JSON documents on any file system that Spark can reach."""
 
 import json
+import os
 import uuid
 from collections.abc import Iterable
 from itertools import islice
@@ -30,7 +31,11 @@ def read_document(spark: SparkSession, path: str) -> dict:
 
 
 def create_document(spark: SparkSession, path: str, document: dict) -> None:
-    """Write a document that appears whole or not at all, and never replaces another."""
+    """Write a document that appears whole or not at all, and never replaces another.
+
+    Of two writers that race, one gets ``FileExistsError``. That holds on local and mounted disks
+    and on HDFS. An object store whose rename overwrites can let both succeed.
+    """
     file_system, location = _locate(spark, path)
     _, draft = _locate(spark, f"{path}.{uuid.uuid4().hex}.draft")
     stream = file_system.create(draft, False)
@@ -38,7 +43,11 @@ def create_document(spark: SparkSession, path: str, document: dict) -> None:
         stream.write(json.dumps(document, ensure_ascii=False, indent=1).encode())
     finally:
         stream.close()
-    if file_system.exists(location) or not file_system.rename(draft, location):
+    if file_system.getUri().getScheme() == "file":
+        # A rename would overwrite here, but a hard link fails if the name is taken.
+        os.link(*(file_system.makeQualified(it).toUri().getPath() for it in (draft, location)))
+        file_system.delete(draft, False)
+    elif file_system.exists(location) or not file_system.rename(draft, location):
         raise FileExistsError(f"{path} exists already; another writer got there first")
 
 

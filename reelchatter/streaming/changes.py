@@ -1,7 +1,7 @@
 """Stateful steps that turn a stream with repeats into a stream of changes.
 
-A comment can come back at any time, so no key is ever forgotten. The state is one digest per key;
-run these with the RocksDB state store, as ``session.build_session`` does.
+A comment can come back at any time, so no key is ever forgotten. The state is one digest per key,
+which ``runner.start`` keeps in RocksDB.
 """
 
 from collections.abc import Iterator

@@ -57,30 +57,43 @@ def ingest_crawls(
 
 def unplaced_segments(store: Dataset) -> DataFrame:
     """The fetches whose comments could not be stored, each with the ``reason``."""
-    waiting = store.read(WAITING_SEGMENTS, _FETCH_SCHEMA).withColumn("reason", F.lit("no_page_yet"))
+    waiting = _without_page(
+        store.read(WAITING_SEGMENTS, _FETCH_SCHEMA), store.read(KNOWN_PAGES, "page_id bigint")
+    ).withColumn("reason", F.lit("no_page_yet"))
     orphaned = store.read(ORPHANED_SEGMENTS, f"{_FETCH_SCHEMA}, reason string")
     return waiting.distinct().unionByName(orphaned)
 
 
 def _attach_segments(commit: Commit, batch: DataFrame) -> None:
+    """Waiting segments are only appended, and read again when their own page comes."""
     store = commit.dataset
     new_pages = batch.where(F.isnull("fetch_id")).select(*pages.VIDEO_LIST_COLUMNS)
     new_segments = batch.where(F.isnotnull("fetch_id")).drop("status", "title", "video_ids")
-    held = new_segments.unionByName(store.read(WAITING_SEGMENTS, new_segments.schema))
+    earlier = store.read(WAITING_SEGMENTS, new_segments.schema)
+    held = new_segments.unionByName(keep_keys(earlier, new_pages.select("page_id"), ["fetch_id"]))
     all_pages = new_pages.unionByName(store.read(KNOWN_PAGES, new_pages.schema))
-    their_pages = materialize(keep_keys(all_pages, held.select("page_id"), ["page_id"]).distinct())
-    waiting = skew_join(held, their_pages, ["page_id"], ["fetch_id"], "anti")
+    their_pages = materialize(keep_keys(all_pages, batch.select("page_id"), ["page_id"]).distinct())
+    waiting = _without_page(new_segments, their_pages)
+
+    def still_waiting(merged: DataFrame) -> DataFrame:
+        return _without_page(merged, all_pages).hint("rebalance")
+
     comments = segments.comments(held, pages.episodes(their_pages), stop_at_empty=False)
     concurrently(
         store.spark,
         lambda: comment_store.append_new_comments(commit, comments, segments.CRAWL_ORDER),
         lambda: commit.append(KNOWN_PAGES, new_pages),
-        lambda: commit.replace(WAITING_SEGMENTS, waiting),
+        lambda: commit.append(WAITING_SEGMENTS, waiting, merge=still_waiting),
         lambda: commit.append_missing(ORPHANED_SEGMENTS, _orphans(held, their_pages), ["fetch_id"]),
         lambda: crawl_load.quarantine_segments(commit, new_segments),
     )
 
 
+def _without_page(fetches: DataFrame, known_pages: DataFrame) -> DataFrame:
+    lacking = skew_join(fetches, known_pages.select("page_id"), ["page_id"], ["fetch_id"], "anti")
+    return lacking.select(*fetches.columns)
+
+
 def _orphans(held: DataFrame, their_pages: DataFrame) -> DataFrame:
     """The fetches whose page has come but has no place for them."""
     fetches = held.select("fetch_id", *VIDEO, "segment_index")

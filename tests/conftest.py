@@ -21,6 +21,7 @@ def spark():
             # Tests run many tiny jobs, which the optimizing compiler only slows down.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.maxMetadataStringLength": "1000",
             "spark.ui.showConsoleProgress": "false",
             # Far from UTC and with daylight saving, to expose any reliance on the session's zone.
             "spark.sql.session.timeZone": "America/New_York",
@@ -50,6 +51,7 @@ def as_if_large(spark, monkeypatch):
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 3)
     monkeypatch.setattr(joins, "MAX_SALTS", 5)
     monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 0)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
     monkeypatch.setattr(comment_store, "MAX_BROADCAST_HASHES", 0)
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",

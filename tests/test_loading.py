@@ -1,6 +1,8 @@
 """Loads are atomic, repeatable and restartable."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from threading import Barrier
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +10,7 @@ from pyspark.sql import functions as F
 from reelchatter import schemas
 from reelchatter.jobs import crawl_load, feed_load, summary_refresh
 from reelchatter.operators import feeds
+from reelchatter.scratch import shared_folder
 from reelchatter.sources import catalog_store, comment_store, dataset, files
 from reelchatter.sources.catalog_store import read_catalog
 from reelchatter.sources.comment_store import read_comments
@@ -92,6 +95,42 @@ def test_one_title_is_read_from_its_own_folder_also_after_merges(spark, store, m
     assert list(store.parts[comment_store.TABLE].values()) == [20, 1]
 
 
+@pytest.mark.parametrize("other_titles", [0, 1_500])
+def test_a_load_reads_no_stored_text_and_no_other_episode(spark, store, monkeypatch, other_titles):
+    hot = [{"title_key": "hot", "episode": n % 5, "content": str(n)} for n in range(50)]
+    with store.commit() as commit:
+        comment_store.import_comments(commit, comments(spark, *hot))
+    lookups, look_up = [], comment_store.possible_twins
+
+    def recording(stored, batch):
+        lookups.append(look_up(stored, batch))
+        return lookups[-1]
+
+    monkeypatch.setattr(comment_store, "possible_twins", recording)
+    monkeypatch.setattr(comment_store, "MAX_BROADCAST_HASHES", 0)
+    others = [feed_row(n, title_key=f"t{n}", episode=n % 5) for n in range(other_titles)]
+    own = [feed_row(-1, "6", title_key="hot"), feed_row(-2, "new", title_key="hot")]
+    assert load_comments(store, *own, *others) == (other_titles + 1, 1, 0)
+    assert lookups[0].count() == 10
+    plan = physical_plan(lookups[0])
+    assert "In(episode_hash" in plan or "EqualTo(episode_hash" in plan
+    assert "content" not in plan
+
+
+def test_a_bulk_load_finds_stored_keys_too_and_leaves_no_steps(spark, store, monkeypatch):
+    monkeypatch.setattr(comment_store, "MAX_FILTER_EPISODES", 1)
+    scratch = Path(shared_folder(spark).removeprefix("file:"))
+    before = set(scratch.glob("*/step-*"))
+    comment_store.set_title_buckets(store, 2)
+    rows = [feed_row(n, title_key=f"t{n}") for n in range(20)]
+    assert load_comments(store, *rows[:15]) == (15, 0, 0)
+    assert load_comments(store, *rows) == (5, 15, 0)
+    assert len({path.name for path in Path(store.root).rglob("title_bucket=*")}) == 2
+    assert set(scratch.glob("*/step-*")) == before
+    with pytest.raises(ValueError):
+        comment_store.set_title_buckets(store, 3)
+
+
 def test_the_store_refuses_nulls(spark, store):
     with pytest.raises(Exception, match="needs a content"), store.commit() as commit:
         comment_store.import_comments(commit, comments(spark, {"content": None}))
@@ -136,6 +175,20 @@ def test_the_slower_of_two_writers_fails(spark, store):
         commit.notes["turn"] = "stale"
 
 
+def test_only_one_of_several_racing_writers_publishes(spark, tmp_path):
+    together = Barrier(8)
+
+    def publish(path, writer):
+        together.wait()
+        files.create_document(spark, path, {"writer": writer})
+
+    with ThreadPoolExecutor(8) as pool:
+        for path in (f"{tmp_path}/{attempt}.json" for attempt in range(20)):
+            races = [pool.submit(publish, path, writer) for writer in range(8)]
+            winners = [writer for writer, race in enumerate(races) if not race.exception()]
+            assert winners == [files.read_document(spark, path)["writer"]]
+
+
 def test_a_crashed_crawl_load_goes_on_where_it_stopped(spark, tmp_path, monkeypatch):
     locations = [f"{tmp_path}/{name}" for name in ("pages", "segments", "store")]
     landed = [page(1, "A B", ["v1", "v1"], '<img src="c/1">'), page(2, "A B"), {"page_id": 3}]
