@@ -1,14 +1,16 @@
-"""The command line: run a ready-made plan, a load, a training job or a stream."""
+"""The command line: run a ready-made plan, a load, an import, a training job or a stream."""
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reelchatter import schemas
-from reelchatter.jobs import classifier_training, crawl_load
+from reelchatter.jobs import classifier_training, crawl_load, database_import, dump_restore
 from reelchatter.operators.pages import COVER_PREFIX
 from reelchatter.plans import (
     catalog,
@@ -22,8 +24,11 @@ from reelchatter.plans import (
     training,
     words,
 )
+from reelchatter.scratch import fresh_folder
 from reelchatter.session import build_session
-from reelchatter.sources import labelled_csv
+from reelchatter.sources import comment_store, labelled_csv
+from reelchatter.sources.database import Database
+from reelchatter.sources.dataset import Dataset
 from reelchatter.sources.tables import table_path
 from reelchatter.streaming import ingest, progress, statistics
 from reelchatter.streaming.runner import read_landed
@@ -61,7 +66,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     else:
         logging.basicConfig()
         logging.getLogger("reelchatter").setLevel(logging.INFO)
-        options.action(build_session(), options)
+        spark = build_session()
+        if getattr(options, "folders", None):
+            comment_store.set_title_buckets(Dataset(spark, options.store), options.folders)
+        options.action(spark, options)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -74,6 +82,8 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("data_dir")
     run.add_argument("settings", nargs="*", metavar="NAME=VALUE", help="the plan's own arguments")
     run.add_argument("--save", help="write the result as Parquet, instead of showing its start")
+    run.add_argument("--store", help="read comments and catalog from this store")
+    run.add_argument("--model", help="use the sentiment model that a training job saved here")
     run.set_defaults(action=_run)
 
     load = commands.add_parser("load-crawls", help="load landed pages and segments into a store")
@@ -84,6 +94,19 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--waves", type=int, default=1, help="commits to divide the comments into")
     load.set_defaults(action=_load_crawls)
 
+    move = commands.add_parser("import-database", help="import one comment table per title by JDBC")
+    move.add_argument("url")
+    move.add_argument("catalog_table")
+    move.add_argument("store")
+    move.add_argument("--properties", help="a JSON file of connection properties, such as the user")
+    move.set_defaults(action=_import_database)
+
+    restore = commands.add_parser("restore-dump", help="start a store from a SQL dump")
+    restore.add_argument("dump")
+    restore.add_argument("catalog_table")
+    restore.add_argument("store")
+    restore.set_defaults(action=_restore_dump)
+
     train = commands.add_parser("train", help="fit a classifier to a folder of CSV files")
     train.add_argument("csv_dir")
     train.add_argument("output")
@@ -95,6 +118,9 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("store")
     stream.add_argument("--interval", help='keep running, with a batch every "30 seconds", say')
     stream.set_defaults(action=_stream)
+
+    for writer in (load, move, restore, stream):
+        writer.add_argument("--folders", type=int, help="folders for the comments of a new store")
     return parser
 
 
@@ -107,7 +133,10 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
         if name not in types:
             raise SystemExit(f"{options.plan} takes {', '.join(types) or 'nothing'}, not {name}")
         settings[name] = types[name](value)
-    result = plan(spark, options.data_dir, **settings)
+    if "output" in types and "output" not in settings:
+        settings["output"] = fresh_folder(spark, options.plan)
+        print(f"Writing to {settings['output']}, a scratch folder; pass output=PATH to keep it.")
+    result = plan(spark, inputs.Sources(options.data_dir, options.store, options.model), **settings)
     if options.save:
         result.write.parquet(options.save)
     else:
@@ -119,6 +148,18 @@ def _load_crawls(spark: SparkSession, options: argparse.Namespace) -> None:
     print(crawl_load.load_crawls(spark, *locations, options.cover_prefix, options.waves))
 
 
+def _import_database(spark: SparkSession, options: argparse.Namespace) -> None:
+    properties = json.loads(Path(options.properties).read_text()) if options.properties else {}
+    database = Database(spark, options.url, properties)
+    store = database_import.import_title_tables(database, options.catalog_table, options.store)
+    store.read(database_import.IMPORT_REPORT).groupBy("in_catalog", "has_table").count().show()
+
+
+def _restore_dump(spark: SparkSession, options: argparse.Namespace) -> None:
+    store = dump_restore.restore_dump(spark, options.dump, options.catalog_table, options.store)
+    print({table: sum(parts.values()) for table, parts in store.parts.items()})
+
+
 def _train(spark: SparkSession, options: argparse.Namespace) -> None:
     files = labelled_csv.read_files(spark, options.csv_dir)
     classifier_training.train_from_csv(files, options.output)

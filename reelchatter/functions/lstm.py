@@ -33,24 +33,24 @@ def _blocks(gates: np.ndarray) -> np.ndarray:
 
 
 def log_odds(
-    weights: Weights, rows: np.ndarray, starts: np.ndarray, lengths: np.ndarray, dtype=np.float64
+    weights: Weights, rows: np.ndarray, starts: np.ndarray, lengths: np.ndarray
 ) -> np.ndarray:
     """The log odds that each text, a stretch of the embedding ``rows``, is positive.
 
     Texts that begin alike share one state until they part, so that stretch is computed once.
     """
     units, width = len(weights.recurrent), weights.embedding.shape[1] + 1
-    inputs = np.pad(weights.embedding, [(0, 0), (0, 1)], constant_values=1).astype(dtype)
+    inputs = np.pad(weights.embedding, [(0, 0), (0, 1)], constant_values=1)
     matrix = np.vstack([weights.kernel, weights.bias, weights.recurrent]) * _gate_scale(weights)
-    matrix = np.ascontiguousarray(_blocks(matrix), dtype)
-    contrast = (weights.dense[:, 1] - weights.dense[:, 0]).astype(dtype)
+    matrix = np.ascontiguousarray(_blocks(matrix), np.float64)
+    contrast = weights.dense[:, 1] - weights.dense[:, 0]
     odds = np.full(len(starts), weights.dense_bias[0, 1] - weights.dense_bias[0, 0])
 
     active = np.flatnonzero(lengths)
     state_of = np.zeros_like(active)
-    state, next_state = np.zeros((2, 2, len(active) + _TILE_ROWS, units), dtype)
-    joined = np.empty((_TILE_ROWS, width + units), dtype)
-    admit, keep, candidate, show = gates = np.empty((4, _TILE_ROWS, units), dtype)
+    state, next_state = np.zeros((2, 2, len(active) + _TILE_ROWS, units))
+    joined = np.empty((_TILE_ROWS, width + units))
+    admit, keep, candidate, show = gates = np.empty((4, _TILE_ROWS, units))
     for step in range(lengths.max(initial=0)):
         moves = state_of * len(inputs) + rows[starts[active] + step]
         moves, state_of = np.unique(moves, return_inverse=True)

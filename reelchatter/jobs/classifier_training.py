@@ -1,45 +1,71 @@
 """Fit, save, test and apply the character-level classifier."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelchatter.functions.text import has_text
-from reelchatter.operators import classifier, splits
+from reelchatter.operators import classifier, encoding, splits
 from reelchatter.operators.sequence_model import UNKNOWN
+from reelchatter.parallel import concurrently, spread
 from reelchatter.schemas import EPISODE
-from reelchatter.scratch import materialize
+from reelchatter.scratch import discarding_steps
 from reelchatter.sources import labelled_csv
 from reelchatter.sources.tables import write_and_read_back
 
 
-def fit_and_reload(examples: DataFrame, model_path: str) -> PipelineModel:
-    """Fit and save a model, then load it, so that what is tested is what later jobs will get."""
-    classifier.fit(examples).save(model_path)
-    return PipelineModel.load(model_path)
+@dataclass(frozen=True)
+class SavedClassifier:
+    """A saved pipeline, for use wherever a ``SequenceModel`` classifies comments."""
+
+    pipeline: PipelineModel
+
+    @property
+    def fingerprint(self) -> str:
+        """Differs for every fit."""
+        return self.pipeline.uid
+
+    def classify(self, rows: DataFrame, spread_by: Sequence[str] = ("id",)) -> DataFrame:
+        """Add the ``sentiment`` of each row's ``content``."""
+        return classify_comments(self.pipeline, spread(rows, *spread_by)).drop("model_id")
+
+
+def fit_and_reload(examples: DataFrame, output: str) -> PipelineModel:
+    """Save a fitted ``model`` and its ``characters``, and load it, as later jobs will get it."""
+    texts = examples.select(classifier.model_text().alias("evaluation"))
+    concurrently(
+        examples.sparkSession,
+        lambda: classifier.fit(examples).save(f"{output}/model"),
+        lambda: encoding.character_vocabulary(texts).write.parquet(f"{output}/characters"),
+    )
+    return PipelineModel.load(f"{output}/model")
 
 
 def train_from_csv(files: DataFrame, output: str) -> DataFrame:
     """The whole training job. Returns every usable record with its split and prediction.
 
     ``files`` is a table of CSV files, such as from ``labelled_csv.read_files``. ``output`` receives
-    ``model``, ``predictions``, ``accuracy``, ``rejected_files`` and ``rejected_records``.
+    ``model``, ``characters``, ``predictions``, ``accuracy``, ``rejected_files`` and
+    ``rejected_records``.
     """
-    key = ["file_id", "record_no"]
-    labelled_csv.unusable_files(files).write.parquet(f"{output}/rejected_files")
-    records = materialize(labelled_csv.records(files))
+    spark, key = files.sparkSession, ["file_id", "record_no"]
     reason = F.when(~has_text("evaluation"), "no_text").when(~has_text("label"), "no_label")
-    rejected = records.withColumn("reject_reason", reason).dropna(subset="reject_reason")
-    rejected.write.parquet(f"{output}/rejected_records")
-
-    examples = splits.hold_out(splits.usable(records), key)
-    model = fit_and_reload(examples.where(F.col("split") == splits.TRAIN), f"{output}/model")
-    predictions = classifier.predict(model, examples).select(
-        *key, classifier.model_text().alias("model_text"), "label", "split", "predicted"
-    )
-    predictions = write_and_read_back(predictions, f"{output}/predictions")
+    with discarding_steps(spark):
+        records = splits.hold_out(labelled_csv.records(files), key, among=reason.isNull())
+        rejected = records.where(F.isnull("split")).withColumn("reject_reason", reason)
+        model, _, _ = concurrently(
+            spark,
+            lambda: fit_and_reload(records.where(F.col("split") == splits.TRAIN), output),
+            lambda: rejected.drop("split").write.parquet(f"{output}/rejected_records"),
+            lambda: labelled_csv.unusable_files(files).write.parquet(f"{output}/rejected_files"),
+        )
+        predictions = classifier.predict(model, records.dropna(subset="split")).select(
+            *key, classifier.model_text().alias("model_text"), "label", "split", "predicted"
+        )
+        predictions = write_and_read_back(predictions, f"{output}/predictions")
     classifier.accuracy(predictions, "split").write.json(f"{output}/accuracy")
     return predictions
 
@@ -64,7 +90,8 @@ def classify_comments(model: PipelineModel, comments: DataFrame) -> DataFrame:
 
 
 def retrain_and_score(labelled: DataFrame, comments: DataFrame, output: str) -> DataFrame:
-    """Fit on all usable rows and classify every comment. Writes ``model`` and ``scores``."""
-    model = fit_and_reload(splits.usable(labelled), f"{output}/model")
+    """Fit on all usable rows and classify every comment. Saves the model and ``scores``."""
+    with discarding_steps(labelled.sparkSession):
+        model = fit_and_reload(splits.usable(labelled), output)
     scores = classify_comments(model, comments).select("id", *EPISODE, "sentiment", "model_id")
     return write_and_read_back(scores, f"{output}/scores")

@@ -1,26 +1,27 @@
 """A character-level sentiment classifier as an MLlib pipeline.
 
-It is multinomial naive Bayes over single characters and pairs of them. That fits in two passes over
-the data, takes any number of classes, and scores inside the JVM. A saved pipeline is complete: it
-holds the text preparation, the character dictionary, the weights and the label names.
+It is multinomial naive Bayes over hashed characters and pairs of them. That fits in one pass over
+the texts, drops no character, takes any number of classes, and scores inside the JVM. A saved
+pipeline is complete: it holds the text preparation, the weights and the label names.
 """
 
 from functools import partial
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, SQLTransformer
+from pyspark.ml.feature import HashingTF, IndexToString, SQLTransformer, StringIndexer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelchatter.operators import encoding
 from reelchatter.operators.encoding import TRAINING_LENGTH
 from reelchatter.operators.joins import stack
 from reelchatter.operators.splits import with_folds
 from reelchatter.parallel import concurrently, spread
 from reelchatter.scratch import materialize
 
-MAX_FEATURES = 2**18
+# Every class has a weight per hashed feature, so very many classes make do with a narrower hash.
+HASHED_FEATURES = 2**18
+MODEL_WEIGHTS = 2**22
 
 _GRAMS = f"""
 SELECT *, concat(
@@ -38,18 +39,19 @@ def model_text(text: str = "evaluation") -> Column:
 
 def fit(examples: DataFrame) -> PipelineModel:
     """Fit on rows with a non-empty ``evaluation`` and ``label``. Every label is a class."""
-    classes = encoding.class_names(examples.select("label").distinct())
+    indexer = StringIndexer(inputCol="label", outputCol="_class", stringOrderType="alphabetAsc")
+    index = indexer.fit(examples)
+    classes = index.labels
     if not classes:
         raise ValueError("there are no labelled texts to learn from")
+    width = max(1, min(HASHED_FEATURES, MODEL_WEIGHTS // len(classes)))
     stages = [
         SQLTransformer(statement=_GRAMS),
-        CountVectorizer(inputCol="_grams", outputCol="features", vocabSize=MAX_FEATURES),
+        HashingTF(inputCol="_grams", outputCol="features", numFeatures=width),
         NaiveBayes(labelCol="_class", probabilityCol="", rawPredictionCol=""),
         IndexToString(inputCol="prediction", outputCol="predicted", labels=classes),
     ]
-    prepared = spread(examples).select(
-        F.col("evaluation").alias("_text"), encoding.label_id(classes).alias("_class")
-    )
+    prepared = index.transform(spread(examples).select(F.col("evaluation").alias("_text"), "label"))
     return Pipeline(stages=stages).fit(prepared)
 
 

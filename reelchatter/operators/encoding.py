@@ -7,16 +7,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelchatter.functions.codepoints import CODE_POINTS, TextBatch
-from reelchatter.functions.columns import constant
 from reelchatter.functions.text import has_text
+from reelchatter.operators.joins import lookup_join
 from reelchatter.operators.ordering import number_rows
 
 # A model reads a text's last 180 characters when training, and the last 100 known when serving.
 TRAINING_LENGTH = 180
 SERVING_LENGTH = 100
 
-MAX_LABELS = 1_000
-
 
 def character_vocabulary(texts: DataFrame, column: str = "evaluation") -> DataFrame:
     """Each character as a ``token``, with its ``occurrences`` and an id from 1 in Unicode order."""
@@ -38,23 +36,12 @@ def label_index(labelled: DataFrame) -> DataFrame:
     return numbered.rows.select("label", F.col("label_id").cast("int"))
 
 
-def class_names(labels: DataFrame, order: str = "label") -> list[str]:
-    """A table's ``label`` values as a list. Too many of them cannot be classes and are an error."""
-    names = [row.label for row in labels.orderBy(order).limit(MAX_LABELS + 1).collect()]
-    if len(names) > MAX_LABELS:
-        raise ValueError(f"more than {MAX_LABELS} distinct labels; is this the right column?")
-    return names
-
-
-def label_id(classes: list[str]) -> Column:
-    """The position of each row's ``label`` in ``classes``, from 0."""
-    return F.array_position(constant(classes, "array<string>"), F.col("label")) - 1
-
-
-def one_hot(classes: list[str]) -> Column:
-    """One element per class: 1 for the row's ``label`` and 0 elsewhere."""
-    names = constant(classes, "array<string>")
-    return F.transform(names, lambda name: (name == F.col("label")).cast("int"))
+def with_one_hot(labelled: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows whose label is in a ``label_index``, with ``label_one_hot``: a slot per label."""
+    own, count = F.col("label_id"), labels.count()
+    slots = F.array_insert(F.array_repeat(F.lit(0), count - 1), own + 1, 1)
+    indexed = lookup_join(labelled, labels, ["label"], ["row_id"])
+    return indexed.select(*labelled.columns, slots.alias("label_one_hot"))
 
 
 def fit_length(ids: Column, length: int, pad_left: bool = False) -> Column:
@@ -109,14 +96,5 @@ class Encoder:
 
         return F.arrow_udf(encode, "array<int>")(tokens)
 
-    def decode(self, ids: Column | str) -> Column:
-        """The text that a list of ids stands for, without its padding."""
-
-        def decode(lists: pa.Array) -> pa.Array:
-            tokens = self._tokens.take(pc.index_in(lists.values, self._ids)).fill_null("")
-            return pc.binary_join(pa.ListArray.from_arrays(lists.offsets, tokens), "")
-
-        return F.arrow_udf(decode, "string")(ids)
-
     def _look_up(self, tokens: pa.Array) -> pa.Array:
         return self._ids.take(pc.index_in(tokens, self._tokens)).fill_null(0)

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelchatter.operators.joins import keep_keys
 from reelchatter.schemas import ALL_EPISODES, EPISODE, TITLE
 
 SCOPE = ("title_key", "scope")
@@ -44,3 +45,15 @@ def in_both_scopes(rows: DataFrame) -> DataFrame:
     """
     scopes = F.array(F.col("episode").cast("string"), F.lit(ALL_EPISODES))
     return rows.withColumn("scope", F.explode(scopes))
+
+
+def of_scopes(comments: DataFrame, scopes: DataFrame) -> DataFrame:
+    """The comments that lie in any of the episodes or whole titles of ``scopes``, each once."""
+    is_whole = F.col("scope") == ALL_EPISODES
+    widest = (
+        scopes.select(*SCOPE)
+        .distinct()
+        .withColumn("wholly", F.max(is_whole).over(Window.partitionBy(*TITLE)))
+        .where(is_whole == F.col("wholly"))
+    )
+    return keep_keys(in_both_scopes(comments), widest.select(*SCOPE)).select(*comments.columns)

@@ -1,6 +1,7 @@
 """How viewers feel. ``scored`` is always a table of comments that has a ``sentiment`` column."""
 
 from collections.abc import Sequence
+from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,11 +10,12 @@ from reelchatter.functions import clock
 from reelchatter.functions.columns import constant, share
 from reelchatter.operators import timeline, words
 from reelchatter.operators.encoding import SERVING_LENGTH
+from reelchatter.operators.episodes import SCOPE, in_both_scopes
 from reelchatter.operators.filters import with_text
 from reelchatter.operators.ordering import top_k
 from reelchatter.operators.sequence_model import NEGATIVE, POSITIVE, UNKNOWN, SequenceModel
 from reelchatter.operators.tokens import Tokenizer
-from reelchatter.schemas import EPISODE, TITLE
+from reelchatter.schemas import ALL_EPISODES, EPISODE, TITLE
 from reelchatter.scratch import materialize
 
 # The front end's names for the classes.
@@ -22,6 +24,17 @@ CLASS_LABELS = {POSITIVE: "正面", NEGATIVE: "负面", UNKNOWN: "未知"}
 TOP_COMMENTS = 20
 
 
+class Classifier(Protocol):
+    """What reports need of a model."""
+
+    @property
+    def fingerprint(self) -> str:
+        """Changes whenever the model does."""
+
+    def classify(self, rows: DataFrame, spread_by: Sequence[str] = ("id",)) -> DataFrame:
+        """Add the ``sentiment`` of each row's ``content``."""
+
+
 def _class_totals(weight: Column | int = 1) -> list[Column]:
     """Whatever is not positive counts as negative, whichever classes a model has."""
     is_positive = F.col("sentiment") == POSITIVE
@@ -54,9 +67,8 @@ def ratios(scored: DataFrame, by: Sequence[Column | str], weight: Column | int =
     return with_shares(with_text(scored).groupBy(*by).agg(*_class_totals(weight)))
 
 
-def _text_repeats(scored: DataFrame, by: Sequence[str]) -> DataFrame:
-    two_way = F.when(F.col("sentiment") == POSITIVE, POSITIVE).otherwise(NEGATIVE)
-    return timeline.repeats(with_text(scored), [*by, two_way.alias("sentiment")])
+def _two_way() -> Column:
+    return F.when(F.col("sentiment") == POSITIVE, POSITIVE).otherwise(NEGATIVE).alias("sentiment")
 
 
 def _most_repeated(texts: DataFrame, by: Sequence[str], k: int) -> DataFrame:
@@ -65,22 +77,35 @@ def _most_repeated(texts: DataFrame, by: Sequence[str], k: int) -> DataFrame:
 
 def top_comments(scored: DataFrame, by: Sequence[str] = TITLE, k: int = TOP_COMMENTS) -> DataFrame:
     """Each class's ``k`` most repeated exact texts, the earliest on a tie."""
-    return _most_repeated(_text_repeats(scored, by), by, k).select(
+    texts = timeline.repeats(with_text(scored), [*by, _two_way()])
+    return _most_repeated(texts, by, k).select(
         *by, "sentiment", "rank", "content", F.col("repeats").alias("comment_count")
     )
 
 
-def reports(scored: DataFrame, by: Sequence[str] = EPISODE, k: int = TOP_COMMENTS) -> DataFrame:
-    """Per group: counts, shares, and the lists ``top_positive`` and ``top_negative``."""
-    texts = materialize(_text_repeats(scored, by))
+def reports(comments: DataFrame, model: Classifier, k: int = TOP_COMMENTS) -> DataFrame:
+    """Per ``SCOPE``: counts, shares, and the lists ``top_positive`` and ``top_negative``.
+
+    Comments are counted per episode and text first. Only those rows are scored, and whole titles
+    are rolled up from them.
+    """
+    counted = timeline.repeats(with_text(comments), EPISODE)
+    texts = materialize(model.classify(counted, ["first_id"]).withColumn("sentiment", _two_way()))
+    of_episodes = texts.withColumn("scope", F.col("episode").cast("string")).drop("episode")
+    of_titles = (
+        texts.groupBy(*TITLE, "content", "sentiment")
+        .agg(F.sum("repeats").alias("repeats"), F.min("first_id").alias("first_id"))
+        .withColumn("scope", F.lit(ALL_EPISODES))
+    )
 
     def ranked_list(name: str) -> Column:
         entry = F.when(F.col("sentiment") == name, F.struct("rank", "content"))
         return F.sort_array(F.collect_list(entry))["content"].alias(f"top_{name}")
 
-    totals = with_shares(texts.groupBy(*by).agg(*_class_totals(F.col("repeats"))))
-    lists = _most_repeated(texts, by, k).groupBy(*by).agg(*map(ranked_list, (POSITIVE, NEGATIVE)))
-    return totals.join(lists, list(by))
+    totals = in_both_scopes(texts).groupBy(*SCOPE).agg(*_class_totals(F.col("repeats")))
+    ranked = _most_repeated(of_episodes.unionByName(of_titles), SCOPE, k)
+    lists = ranked.groupBy(*SCOPE).agg(*map(ranked_list, (POSITIVE, NEGATIVE)))
+    return with_shares(totals).join(lists, list(SCOPE))
 
 
 def playback_curve(scored: DataFrame, span: int = 2) -> DataFrame:

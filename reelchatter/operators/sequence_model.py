@@ -21,9 +21,6 @@ POSITIVE, NEGATIVE, UNKNOWN = "positive", "negative", "unknown"
 # Every task needs the whole model. This allows an embedding of 20 for all of Unicode.
 MAX_PARAMETERS = 25_000_000
 
-# Single precision leaves errors of about a millionth in the log odds.
-_CLEAR_LOG_ODDS = 0.01
-
 
 @dataclass(frozen=True)
 class SequenceModel:
@@ -79,20 +76,9 @@ class SequenceModel:
         and common beginnings then meet in one batch and are computed once, with no join to bring
         results back. ``spread_by`` breaks ties, so a stock phrase still spreads over many tasks.
         """
-        return self._with_sentiment(rows, spread_by, class_only=False)
-
-    def classify(self, rows: DataFrame, spread_by: Sequence[str] = ("id",)) -> DataFrame:
-        """Add the ``sentiment`` of ``score`` alone, which takes about half the time.
 
-        Single precision settles the clear cases. Close calls are scored again in double precision.
-        """
-        return self._with_sentiment(rows, spread_by, class_only=True).drop("positive_probability")
-
-    def _with_sentiment(
-        self, rows: DataFrame, spread_by: Sequence[str], class_only: bool
-    ) -> DataFrame:
         def probabilities(texts: pa.Array) -> pa.Array:
-            return self.probabilities(texts, class_only)
+            return self.probabilities(texts)
 
         probability = F.col("positive_probability")
         sentiment = (
@@ -108,19 +94,18 @@ class SequenceModel:
             .withColumn("sentiment", sentiment)
         )
 
-    def probabilities(self, texts: pa.Array, class_only: bool = False) -> pa.Array:
+    def classify(self, rows: DataFrame, spread_by: Sequence[str] = ("id",)) -> DataFrame:
+        """Add the ``sentiment`` of ``score`` alone."""
+        return self.score(rows, spread_by).drop("positive_probability")
+
+    def probabilities(self, texts: pa.Array) -> pa.Array:
         """The probability that each text of a batch is positive; null for an empty one."""
         batch = TextBatch.of(texts)
         rows = index_in(batch.points, TextBatch.of(pa.array([self.characters])).points)
         known = np.flatnonzero(rows >= 0)
         bounds = np.searchsorted(known, batch.bounds)
         lengths = np.minimum(np.diff(bounds), SERVING_LENGTH)
-        rows, starts = rows[known], bounds[1:] - lengths
-        odds = np.zeros(len(starts))
-        if class_only:
-            odds = log_odds(self.weights, rows, starts, lengths, np.float32)
-        unsettled = ~(np.abs(odds) > _CLEAR_LOG_ODDS)
-        odds[unsettled] = log_odds(self.weights, rows, starts[unsettled], lengths[unsettled])
+        odds = log_odds(self.weights, rows[known], bounds[1:] - lengths, lengths)
         with np.errstate(over="ignore"):
             return pa.array(1 / (1 + np.exp(-odds)), mask=np.diff(batch.bounds) == 0)
 

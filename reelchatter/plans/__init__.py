@@ -3,4 +3,6 @@
 Each is a function of ``(spark, data_dir)`` that returns a DataFrame. Those that write also take
 ``output``, which defaults to a new folder under ``spark.checkpoint.dir``. The ``*_sql`` module next
 to each group restates its results in DuckDB SQL, and the tests compare the two.
+
+``data_dir`` may also be an ``inputs.Sources``, which points a plan at a store or a trained model.
 """

@@ -59,6 +59,11 @@ def corpus_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
     return fingerprints.ordered_fingerprints(inputs.comments(spark, data_dir))
 
 
+def set_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A fingerprint of each episode's comments in any order, so that a huge one can be split."""
+    return fingerprints.set_fingerprints(inputs.texts(spark, data_dir))
+
+
 def approx_distinct_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many different things viewers say, per title and month and overall."""
     return sketches.distinct_texts_per_month(inputs.comments(spark, data_dir))

@@ -23,6 +23,12 @@ SELECT *, sum(comment_count) OVER (PARTITION BY title_key ORDER BY content_lengt
 FROM (SELECT title_key, length(content)::INT AS content_length, count(*) AS comment_count
       FROM timed_comments GROUP BY ALL)"""
 
+SET_FINGERPRINT = """
+SELECT title_key, episode, count(*) AS comment_count,
+       md5(count(*) || ':' || sum(('0x' || left(md5(id || ':' || content), 15))::BIGINT))
+           AS fingerprint
+FROM timed_comments GROUP BY ALL"""
+
 CORPUS_FINGERPRINT = """
 SELECT title_key, episode, count(*) AS comment_count,
        md5(string_agg(content, '' ORDER BY id) || count(*)) AS fingerprint

@@ -1,18 +1,55 @@
 """The inputs that many plans share."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 
+from reelchatter.jobs import crawl_load
+from reelchatter.jobs.sentiment_reporting import load_model
+from reelchatter.operators.sentiment import Classifier
 from reelchatter.operators.sequence_model import SequenceModel
 from reelchatter.operators.tokens import Tokenizer
 from reelchatter.parallel import spread
+from reelchatter.schemas import CATALOG_COLUMNS, COMMENT_COLUMNS
 from reelchatter.scratch import fresh_folder
 from reelchatter.sources import catalog_store, comment_store
 from reelchatter.sources.dataset import Dataset
-from reelchatter.sources.tables import read_table
+from reelchatter.sources.tables import read_table, table_path
+
+
+@dataclass(frozen=True)
+class Sources:
+    """What any plan takes as ``data_dir`` to read a store or a model that lie elsewhere.
+
+    Comments and the catalog then come from ``store``, as loads and streams wrote it, and sentiment
+    from ``model``, as either training job saved it. All other tables come from ``folder``.
+    """
+
+    folder: str
+    store: str | None = None
+    model: str | None = None
+
+    def __str__(self) -> str:
+        return str(self.folder)
+
+    @classmethod
+    def of(cls, data_dir: "Sources | str") -> "Sources":
+        """A plain folder holds everything itself."""
+        return data_dir if isinstance(data_dir, cls) else cls(data_dir)
+
+
+def _loaded(spark: SparkSession, data_dir: str) -> Dataset | None:
+    path = Sources.of(data_dir).store
+    dataset = Dataset(spark, path) if path else None
+    if dataset and not dataset.version:
+        raise FileNotFoundError(f"there is no store at {path}")
+    return dataset
 
 
 def comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored comments of all titles."""
+    if loaded := _loaded(spark, data_dir):
+        return comment_store.read_comments(loaded).select(*COMMENT_COLUMNS)
     return read_table(spark, data_dir, "timed_comments")
 
 
@@ -23,6 +60,8 @@ def texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored catalog."""
+    if loaded := _loaded(spark, data_dir):
+        return catalog_store.read_catalog(loaded).select(*CATALOG_COLUMNS)
     return read_table(spark, data_dir, "title_info")
 
 
@@ -32,9 +71,22 @@ def tokenizer(spark: SparkSession, data_dir: str, stop_words: bool = False) -> T
     return Tokenizer(read_table(spark, data_dir, "word_lexicon"), stops)
 
 
-def model(spark: SparkSession, data_dir: str) -> SequenceModel:
-    """The supplied sentiment model, with its shapes checked."""
-    return SequenceModel.load(read_table(spark, data_dir, "sentiment_weights"))
+def model_path(data_dir: str) -> str:
+    """Where the sentiment model lies: by default it is the folder's table of weights."""
+    return Sources.of(data_dir).model or table_path(data_dir, "sentiment_weights")
+
+
+def model(spark: SparkSession, data_dir: str) -> Classifier:
+    """The sentiment model, checked for being whole."""
+    return load_model(spark, model_path(data_dir))
+
+
+def sequence_model(spark: SparkSession, data_dir: str) -> SequenceModel:
+    """The sentiment model, for plans that need the probabilities or the alphabet of an LSTM."""
+    loaded = model(spark, data_dir)
+    if not isinstance(loaded, SequenceModel):
+        raise ValueError(f"{model_path(data_dir)} is not a sequence model")
+    return loaded
 
 
 def store(spark: SparkSession, data_dir: str, path: str | None, *tables: str) -> Dataset:
@@ -47,3 +99,11 @@ def store(spark: SparkSession, data_dir: str, path: str | None, *tables: str) ->
         if catalog_store.TABLE in missing:
             catalog_store.import_catalog(commit, catalog(spark, data_dir))
     return dataset
+
+
+def store_with_crawls(spark: SparkSession, data_dir: str, path: str | None, **options) -> Dataset:
+    """The ``store`` of comments and catalog, after ``load_crawls`` of the folder's crawls."""
+    root = store(spark, data_dir, path, comment_store.TABLE, catalog_store.TABLE).root
+    landed = (table_path(data_dir, name) for name in ("video_pages", "comment_segments"))
+    crawl_load.load_crawls(spark, *landed, root, **options)
+    return Dataset(spark, root)

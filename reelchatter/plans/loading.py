@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelchatter.jobs import crawl_load, feed_load, summary_refresh
-from reelchatter.operators import feeds, filters, pages, segments
+from reelchatter.operators import copies, feeds, filters, pages, segments
 from reelchatter.operators.joins import stack
 from reelchatter.operators.ordering import ascending_ranges, number_rows
 from reelchatter.plans import inputs
@@ -16,8 +16,7 @@ from reelchatter.scratch import fresh_folder, materialize
 from reelchatter.sources import catalog_store, comment_store
 from reelchatter.sources.catalog_store import catalog_actions, read_catalog
 from reelchatter.sources.comment_store import read_comments
-from reelchatter.sources.dataset import Dataset
-from reelchatter.sources.tables import read_table, table_path
+from reelchatter.sources.tables import read_table
 
 
 def _comment_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,9 +69,8 @@ def title_partitioned_sink(
 def comments_insert_ignore(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of the feed load: the first write of every natural key that is not stored yet."""
     valid = feeds.valid_comments(feeds.conform_comments(_comment_feed(spark, data_dir)))
-    stored = feeds.with_content_key(inputs.comments(spark, data_dir))
-    new = feeds.first_writes(valid, ["ingest_seq"]).join(stored, list(feeds.NATURAL_KEY), "anti")
-    return new.select(*valid.columns)
+    stored = comment_store.with_lookup_keys(inputs.comments(spark, data_dir))
+    return comment_store.new_comments(valid, ["ingest_seq"], stored).select(*valid.columns)
 
 
 def load_comment_feed(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -105,12 +103,6 @@ def ingest_catalog_pages(
     return catalog_actions(before, read_catalog(store))
 
 
-def _load_crawls(spark: SparkSession, data_dir: str, store_path: str, **options) -> Dataset:
-    landed = (table_path(data_dir, name) for name in ("video_pages", "comment_segments"))
-    crawl_load.load_crawls(spark, *landed, store_path, **options)
-    return Dataset(spark, store_path)
-
-
 def ingest_crawls(
     spark: SparkSession,
     data_dir: str,
@@ -118,21 +110,25 @@ def ingest_crawls(
     cover_prefix: str = pages.COVER_PREFIX,
 ) -> DataFrame:
     """Load catalog, covers and comments from the landed crawls, and return the added comments."""
-    store = inputs.store(spark, data_dir, output, comment_store.TABLE, catalog_store.TABLE)
-    store = _load_crawls(spark, data_dir, store.root, cover_prefix=cover_prefix)
+    store = inputs.store_with_crawls(spark, data_dir, output, cover_prefix=cover_prefix)
     return read_comments(store).where(F.isnotnull("page_id")).select(*COMMENT_COLUMNS, "page_id")
 
 
 def ingest_resume(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the crawls in two sittings, the second going on from disk; returns the totals."""
-    store = inputs.store(spark, data_dir, output, comment_store.TABLE, catalog_store.TABLE)
-    _load_crawls(spark, data_dir, store.root, waves=2, stop_after=1)
-    store = _load_crawls(spark, data_dir, store.root)
+    store = inputs.store_with_crawls(spark, data_dir, output, waves=2, stop_after=1)
+    store = inputs.store_with_crawls(spark, data_dir, store.root)
     stored = (F.col("comment_count") - F.col("added_count")).alias("stored_count")
     totals = summary_refresh.episode_totals(read_comments(store))
     return totals.select(*EPISODE, stored, "added_count", "total_length")
 
 
+def recrawl_copy_audit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Load the crawls, then count the comments stored again under another episode or title."""
+    store = inputs.store_with_crawls(spark, data_dir, output)
+    return copies.copies_by_origin(read_comments(store))
+
+
 def refresh_episode_summary(
     spark: SparkSession, data_dir: str, output: str | None = None, batches: int = 2
 ) -> DataFrame:

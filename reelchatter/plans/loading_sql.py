@@ -91,6 +91,21 @@ SELECT title_key, episode, count(id) AS stored_count, count(page_id) AS added_co
        sum(length(content))::BIGINT AS total_length
 FROM (FROM timed_comments UNION ALL BY NAME FROM added) GROUP BY ALL"""
 
+RECRAWL_COPY_AUDIT = f"""
+WITH {_CRAWLED},
+placed AS (
+    SELECT title_key, episode, row_number() OVER posting AS place,
+           first_value(title_key) OVER posting AS original_key,
+           first_value(episode) OVER posting AS original_episode,
+           count(*) OVER (PARTITION BY title_key, episode) AS comment_count
+    FROM (FROM timed_comments UNION ALL BY NAME FROM added)
+    WINDOW posting AS (PARTITION BY time_offset, create_time, left(content, 255)
+                       ORDER BY id NULLS LAST, page_id, episode)
+)
+SELECT title_key, episode, original_key, original_episode, count(*) AS copy_count, comment_count,
+       count(*) / comment_count AS copy_share
+FROM placed WHERE place > 1 GROUP BY 1, 2, 3, 4, comment_count"""
+
 REFRESH_EPISODE_SUMMARY = f"""
 WITH {FEED}
 SELECT title_key, episode, count(*) AS comment_count, count(ingest_seq) AS added_count,

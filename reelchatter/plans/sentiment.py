@@ -4,14 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelchatter.jobs.report_cache import refresh_reports
+from reelchatter.jobs.sentiment_reporting import export_reports
 from reelchatter.operators import filters, sentiment
 from reelchatter.operators.encoding import TRAINING_LENGTH, Encoder, fit_length
-from reelchatter.operators.episodes import SCOPE, in_both_scopes
 from reelchatter.operators.sequence_model import model_dictionary
 from reelchatter.plans import inputs
 from reelchatter.schemas import EPISODE, TITLE
-from reelchatter.scratch import fresh_folder, materialize
-from reelchatter.sources import exports
+from reelchatter.scratch import fresh_folder
 from reelchatter.sources.tables import read_table
 
 
@@ -47,7 +46,7 @@ def encode_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every comment's most likely class, and its probability of being positive."""
-    scored = inputs.model(spark, data_dir).score(inputs.comments(spark, data_dir))
+    scored = inputs.sequence_model(spark, data_dir).score(inputs.comments(spark, data_dir))
     return scored.select("id", "sentiment", "positive_probability")
 
 
@@ -68,16 +67,8 @@ def top_comments_by_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentiment_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Shares and most repeated comments for every episode and title; also written as JSON."""
-    scoped = sentiment.reports(in_both_scopes(_scored(spark, data_dir)), SCOPE)
-    reports = materialize(scoped.withColumnRenamed("scope", "episode"))
-    exports.export_by_title(
-        reports,
-        output or fresh_folder(spark, "sentiment-reports"),
-        exports.public_sentiment_report(),
-        order=[F.col("episode").try_cast("int")],
-        labels=["episode"],
-    )
-    return reports
+    output = output or fresh_folder(spark, "sentiment-reports")
+    return export_reports(inputs.comments(spark, data_dir), inputs.model_path(data_dir), output)
 
 
 def sentiment_report_cached(
@@ -106,4 +97,4 @@ def sentiment_word_clouds(spark: SparkSession, data_dir: str) -> DataFrame:
 def vocabulary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each title's text the model cannot see, as a check on its sentiment figures."""
     comments = inputs.comments(spark, data_dir)
-    return sentiment.vocabulary_coverage(comments, inputs.model(spark, data_dir))
+    return sentiment.vocabulary_coverage(comments, inputs.sequence_model(spark, data_dir))

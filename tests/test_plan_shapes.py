@@ -2,6 +2,7 @@
 
 import pytest
 
+from reelchatter.operators import search
 from reelchatter.plans import catalog, crawls, episodes, requests, sentiment, timeline, words
 from tests.support import physical_plan
 
@@ -50,6 +51,26 @@ def test_texts_cross_to_python_once(spark, data_dir, plan):
     assert "BatchEvalPython" not in text
 
 
+def test_fingerprints_take_one_shuffle(spark, data_dir):
+    plan = physical_plan(episodes.corpus_fingerprint(spark, data_dir))
+    assert (plan.count("Exchange"), plan.count("MapInArrow")) == (1, 1)
+
+
+def test_the_search_index_is_narrow_and_has_only_asked_grams(spark, data_dir, monkeypatch):
+    written, materialize = [], search.materialize
+
+    def recording(frame):
+        written.append(materialize(frame))
+        return written[-1]
+
+    monkeypatch.setattr(search, "materialize", recording)
+    plan = physical_plan(requests.catalog_search_like(spark, data_dir))
+    asked, index = written
+    assert set(index.columns) == {"gram", "id", "type", "searched_text"}
+    assert index.join(asked, "gram", "anti").isEmpty() and asked.where("gram = ''").isEmpty()
+    assert sum("FileScan" in line and "introduction" in line for line in plan.splitlines()) == 1
+
+
 def test_top_lists_are_cut_before_the_shuffle(spark, data_dir):
     assert "row_number(), 100, Partial" in physical_plan(words.top_words(spark, data_dir))
 

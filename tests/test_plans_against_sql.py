@@ -1,10 +1,14 @@
 """Every plan that has a twin in SQL returns the same rows as DuckDB."""
 
 from importlib import import_module
+from pathlib import Path
 
+import duckdb
 import pytest
 
+from reelchatter import schemas
 from reelchatter.cli import plans
+from reelchatter.sources.tables import table_path
 from tests.support import assert_matches_sql
 
 PLANS = plans()
@@ -20,6 +24,30 @@ def test_plan_matches_sql(spark, data_dir, duck, name):
     assert_matches_sql(PLANS[name](spark, data_dir), duck, TWINS[name])
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "catalog_search_like",
+        "catalog_upsert",
+        "category_rollup",
+        "encode_training_set",
+        "load_comment_feed",
+        "recrawl_copy_audit",
+        "request_hourly_counts",
+        "segment_flatten",
+        "title_dashboard",
+    ],
+)
+def test_tables_with_nulls_and_repeats(spark, data_dir, name):
+    folder = Path(data_dir).with_name("odd")
+    if not folder.exists():
+        pytest.skip("the samples have no folder of odd tables")
+    with duckdb.connect() as duck:
+        for table in schemas.TABLES:
+            duck.read_parquet(table_path(folder, table)).create_view(table)
+        assert_matches_sql(PLANS[name](spark, str(folder)), duck, TWINS[name])
+
+
 @pytest.mark.parametrize(
     "name",
     [

@@ -10,12 +10,13 @@ from pyspark.ml import PipelineModel
 
 from reelchatter import schemas
 from reelchatter.functions import lstm
-from reelchatter.jobs import classifier_training
-from reelchatter.operators import classifier, splits
+from reelchatter.jobs import classifier_training, sequence_training
+from reelchatter.operators import classifier, encoding, splits
 from reelchatter.operators.encoding import Encoder
 from reelchatter.operators.sequence_model import SequenceModel
 from reelchatter.plans import sentiment, training
 from reelchatter.sources import labelled_csv
+from reelchatter.sources.tables import read_table
 from tests import brute_force
 from tests.support import assert_rows, comments, input_rows, rows_of, table
 
@@ -62,13 +63,12 @@ def test_awkward_csv_files(spark):
 def test_padding_cutting_and_unknown_characters(spark):
     encoder = Encoder(table(spark, "token string, token_id int", [("a", 1), ("🎂", 2)]))
     texts = table(spark, "text string", zip(["ax🎂", "aa🎂a🎂xx", "", None]))
-    serving = encoder.for_serving("text", 4)
-    found = texts.select("text", encoder.for_training("text", 4), serving, encoder.decode(serving))
+    found = texts.select("text", encoder.for_training("text", 4), encoder.for_serving("text", 4))
     expected = [
-        ("ax🎂", [1, 0, 2, 0], [0, 0, 1, 2], "a🎂"),
-        ("aa🎂a🎂xx", [1, 2, 0, 0], [1, 2, 1, 2], "a🎂a🎂"),
-        ("", [0] * 4, [0] * 4, ""),
-        (None, [0] * 4, [0] * 4, ""),
+        ("ax🎂", [1, 0, 2, 0], [0, 0, 1, 2]),
+        ("aa🎂a🎂xx", [1, 2, 0, 0], [1, 2, 1, 2]),
+        ("", [0] * 4, [0] * 4),
+        (None, [0] * 4, [0] * 4),
     ]
     assert_rows(found, expected)
 
@@ -100,6 +100,9 @@ def test_training_from_csv_beats_the_commonest_label(spark, data_dir, csv_record
     assert recorded["test"] == pytest.approx(np.mean(hits))
     saved_labels = PipelineModel.load(f"{tmp_path}/model").stages[-1].getLabels()
     assert set(saved_labels) == {row[3] for row in records}
+    characters = Counter("".join(row[2] for row in found if row[4] == "train"))
+    saved = spark.read.parquet(f"{tmp_path}/characters")
+    assert dict(rows_of(saved, "token", "occurrences")) == characters
 
 
 def test_held_out_accuracy(spark, data_dir, usable):
@@ -111,9 +114,24 @@ def test_held_out_accuracy(spark, data_dir, usable):
     assert right / total >= majority_share(row["label"] for row in usable) + 0.1
 
 
-def test_cross_validation_keeps_equal_texts_together(spark, data_dir, usable):
+def test_held_out_rows_show_the_text_that_the_model_saw(spark):
+    rows = [(number, f"{number}{'好' * 179}🎂", "good") for number in range(20)]
+    found = classifier_training.predict_held_out(table(spark, schemas.LABELLED_TEXT, rows))
+    assert_rows(found.drop("row_id"), [("好" * 179 + "🎂", "good", "good")] * 2)
+
+
+def test_over_a_thousand_labels_encode_and_train(spark):
+    rows = [(n, chr(0x4E00 + n) * 3, f"class {n}") for n in range(1_001)]
+    labelled = table(spark, schemas.LABELLED_TEXT, rows)
+    encoded = encoding.with_one_hot(labelled, encoding.label_index(labelled))
+    assert np.array_equal([row[-1] for row in rows_of(encoded)], np.eye(1_001))
+    predictions = classifier.predict(classifier.fit(labelled), labelled)
+    assert classifier.accuracy(predictions).first().accuracy > 0.99
+
+
+def test_cross_validation_keeps_equal_texts_together(spark, data_dir, usable, tmp_path):
     texts = {row["row_id"]: row["evaluation"] for row in usable}
-    found = rows_of(training.sentiment_cross_validation(spark, data_dir))
+    found = rows_of(training.sentiment_cross_validation(spark, data_dir, str(tmp_path)))
     assert [row[0] for row in found] == sorted(texts)
     placed = {(texts[row_id], fold) for row_id, _, fold, _ in found}
     assert len(placed) == len(set(texts.values()))
@@ -121,6 +139,16 @@ def test_cross_validation_keeps_equal_texts_together(spark, data_dir, usable):
     assert all(0.1 <= sizes[fold] / len(placed) <= 0.3 for fold in range(5))
     accuracy = np.mean([label == predicted for _, label, _, predicted in found])
     assert accuracy >= majority_share(row["label"] for row in usable) + 0.1
+    hits = [[row[1] == row[3] for row in found if row[2] == fold] for fold in range(5)]
+    recorded = spark.read.json(f"{tmp_path}/accuracy").select("fold", "row_count", "accuracy")
+    assert_rows(recorded, [(fold, len(own), np.mean(own)) for fold, own in enumerate(hits)])
+
+
+def test_stored_scores_name_the_model_behind_them(spark, tmp_path):
+    labelled = table(spark, schemas.LABELLED_TEXT, [(1, "好", "good"), (2, "差", "bad")])
+    classifier_training.retrain_and_score(labelled, comments(spark, "差"), str(tmp_path))
+    saved = PipelineModel.load(f"{tmp_path}/model")
+    assert_rows(spark.read.parquet(f"{tmp_path}/scores"), [(1, "t", 1, "bad", saved.uid)])
 
 
 def test_a_retrained_model_agrees_with_the_supplied_one_where_that_is_sure(spark, data_dir):
@@ -153,8 +181,10 @@ def test_gradients_equal_finite_differences():
             assert gradient[at] == pytest.approx((losses[0] - losses[1]) / 2e-6, abs=1e-7)
 
 
-def test_the_sequence_model_learns_and_can_be_loaded(spark, data_dir, csv_records, tmp_path):
-    weights = training.train_sequence_model(spark, data_dir, str(tmp_path))
+@pytest.mark.parametrize("shards", [2, 8, 24])
+def test_the_sequence_model_learns_and_can_be_loaded(spark, data_dir, csv_records, tmp_path, shards):
+    labelled = read_table(spark, data_dir, "labelled_reviews")
+    weights = sequence_training.train(labelled, tmp_path, sequence_training.Settings(shards=shards))
     assert SequenceModel.load(weights).weights.kernel.shape == (20, 400)
     metrics = json.loads((tmp_path / "metrics.json").read_text())
     assert len(metrics["epoch_losses"]) == 5
