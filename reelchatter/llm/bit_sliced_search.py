@@ -1,10 +1,10 @@
 """Exact top-k search by integer inner product, over a bit-sliced index.
 
-The index keeps, for each block of rows, one bitmap per dimension and bit. A query's scores are added
-up as bitmaps too, 64 rows to a machine word, and its best rows are selected from the most
-significant slice down (Rinfret, O'Neil and O'Neil, "Bit-Sliced Index Arithmetic", 2001). Queries are
-divided into blocks as well. Each task takes one block of either side and passes on ``k`` rows per
-query, so neither side is broadcast and no task grows with the tables.
+The index keeps, for each block of rows, one bitmap per dimension and bit. A query's scores are
+added up as bitmaps too, 64 rows to a machine word, and its best rows are selected from the most
+significant slice down (Rinfret, O'Neil and O'Neil, "Bit-Sliced Index Arithmetic", 2001). Queries
+are divided into blocks as well. Each task takes one block of either side and passes on ``k`` rows
+per query, so neither side is broadcast and no task grows with the tables.
 """
 
 import numpy as np
@@ -85,7 +85,8 @@ def search(
     # Blocks are small but costly, so adaptive execution must not merge their tasks by size.
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     index, asked = (
-        side.repartition(tasks, "block", "batch").groupBy("block", "batch") for side in (index, asked)
+        side.repartition(tasks, "block", "batch").groupBy("block", "batch")
+        for side in (index, asked)
     )
     schema = "query_id bigint, vec_id bigint, score bigint"
     found = index.cogroup(asked).applyInArrow(search_block, schema)

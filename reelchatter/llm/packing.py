@@ -128,7 +128,8 @@ def hilbert_index(points: np.ndarray, bits: int) -> np.ndarray:
 def _stream_positions(sizes: DataFrame) -> DataFrame:
     """For every ``entry``, the ``position`` of its first token: running totals, range by range."""
     order = ("key", "doc_id", "entry")
-    ranged = materialize(sizes.repartitionByRange(*order).withColumn("part", F.spark_partition_id()))
+    ranged = sizes.repartitionByRange(*order)
+    ranged = materialize(ranged.withColumn("part", F.spark_partition_id()))
     before = Window.rowsBetween(Window.unboundedPreceding, -1)
     tokens = F.sum("doc_tokens")
     # One row per shuffle partition, however many documents there are.

@@ -99,7 +99,7 @@ def _mentions(docs: DataFrame) -> DataFrame:
 
 
 def _patterns() -> Column:
-    """Up to three patterns on the mention's line: ``two words _``, ``label: _`` and ``one _ one``."""
+    """The patterns on a mention's line: ``two words _``, ``label: _`` and ``one _ one``."""
 
     def word(side: str, pattern: str) -> Column:
         return F.nullif(F.regexp_extract(F.lower(side), pattern, 1), F.lit(""))
@@ -123,9 +123,8 @@ def _bootstrap(mentions: DataFrame, options: Options) -> tuple[DataFrame, DataFr
     if options.iterations < 1:
         raise ValueError(f"at least one iteration is needed, not {options.iterations}")
     contexts = mentions.groupBy("instance", "patterns").agg(F.max("certain").alias("seed"))
-    instances = materialize(
-        contexts.groupBy("instance").agg(F.max("seed").alias("seed"), F.count("*").alias("contexts"))
-    )
+    figures = F.max("seed").alias("seed"), F.count("*").alias("contexts")
+    instances = materialize(contexts.groupBy("instance").agg(*figures))
     context, pattern = F.xxhash64("patterns").alias("context"), F.explode("patterns")
     edges = materialize(contexts.select("instance", context, pattern.alias("pattern")))
 

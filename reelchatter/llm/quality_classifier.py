@@ -17,7 +17,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelchatter.llm.arrays import GOLDEN, Ragged, hash_spans, mix, ranges, slices, word_spans
+from reelchatter.llm.arrays import (
+    GOLDEN,
+    Ragged,
+    hash_spans,
+    mix,
+    ranges,
+    slices,
+    spell_out,
+    word_spans,
+)
 from reelchatter.llm.columns import whole_text
 from reelchatter.parallel import spread
 from reelchatter.scratch import discarding_steps, materialize
@@ -47,7 +56,7 @@ class Training:
 
 
 class _Features(NamedTuple):
-    """Texts as numbers of distinct words, the buckets of each such word, and of each word's pair."""
+    """Texts as numbers of distinct words, with the buckets of those and of the word pairs."""
 
     words: Ragged
     of_word: Ragged
@@ -85,8 +94,8 @@ class _Features(NamedTuple):
 
     def bags(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Per text, its distinct buckets and the share of its features in each."""
-        subwords, pairs = self.of_word.take(self.words.values), Ragged(self.of_pair, self.words.bounds)
-        subwords = Ragged(subwords.values, subwords.bounds[self.words.bounds])
+        subwords = spell_out(self.words, self.of_word)
+        pairs = Ragged(self.of_pair, self.words.bounds)
         for text in range(len(self.words.sizes)):
             features = np.append(subwords.at(text), pairs.at(text))
             buckets, counts = np.unique(features, return_counts=True)

@@ -69,7 +69,9 @@ def packing_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 1,024 tokens, with its checksum."""
     pieces = packing.pack(read(spark, data_dir), token_counts.ByteBpe.load())
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    return pieces.select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
+    )
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,7 +44,7 @@ class Options:
 
     A value with at least ``example_owners`` owners and ``example_repositories`` repositories is an
     example. Any other is live if it has ``min_entropy`` bits per character and no stand-in wording,
-    and else a placeholder. All null owners are one owner, and likewise an owner's null repositories.
+    and else a placeholder. Null owners are one owner, as an owner's null repositories are one.
     """
 
     owner: str = "source"

@@ -83,7 +83,7 @@ class _MergeOrder:
             steps = self._history(piece, score_of)
             if steps is not None:
                 self.reachable[piece] = number
-                histories[number][:0] = [(score, ids[head], ids[tail]) for score, head, tail in steps]
+                histories[number][:0] = [(score, *map(ids.get, ends)) for score, *ends in steps]
         self.begins = np.cumsum([0, *map(len, histories)])
         next_score, heads, tails = zip(*(step for history in histories for step in history))
         self.next_score = np.array(next_score, np.float32)

@@ -45,9 +45,8 @@ def shuffle_into_shards(
     # monotonically_increasing_id keeps the position within a partition in its low 33 bits.
     turn = F.monotonically_increasing_id().bitwiseAND(2**33 - 1).alias("turn")
     dealt = permuted.select("row", "part", turn).join(broadcast_if_small(quotas), "part", "left")
-    ticketed = dealt.withColumn("shard", _shard_of_turn()).select(
-        "row", ((F.col("turn") + F.get("shifts", "shard")) * shards + F.col("shard")).alias("ticket")
-    )
+    ticket = (F.col("turn") + F.get("shifts", "shard")) * shards + F.col("shard")
+    ticketed = dealt.withColumn("shard", _shard_of_turn()).select("row", ticket.alias("ticket"))
     placed = _permute_shards(ticketed, sum(sizes.values()), shards, seed)
     return placed.select("row.*", "shard", "slot")
 
@@ -119,7 +118,8 @@ def _permute_shards(ticketed: DataFrame, total: int, shards: int, seed: int) ->
         "shard": (F.col("ticket") % shards).cast("int"),
         "slice": F.shiftright(key, 64 - slice_bits),
     }
-    earlier = Window.partitionBy("shard").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy("shard").orderBy("slice")
+    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
     first_slots = materialize(
         spark.range(total)
         .toDF("ticket")

@@ -40,13 +40,14 @@ def find(docs: DataFrame, kinds: Sequence[Kind], context: int = 0) -> DataFrame:
     keyed = spread(docs.select("text")).select(
         F.explode(F.array(F.struct(text_key(), matches.alias("matches")))).alias("text")
     )
-    rows = keyed.select("text.text_key", F.inline("text.matches")).distinct().repartition("text_key")
+    rows = keyed.select("text.text_key", F.inline("text.matches")).distinct()
 
     so_far = Window.partitionBy("text_key").rowsBetween(Window.unboundedPreceding, 0)
     end = F.sum("advance").over(so_far.partitionBy("text_key", "order").orderBy("number"))
     certain_until = F.max(F.when(F.col("certain"), F.col("end")).otherwise(0))
     return (
-        rows.withColumn("end", end)
+        rows.repartition("text_key")
+        .withColumn("end", end)
         .where("accepted")
         .withColumn("start", F.col("end") - F.length("value"))
         .withColumn("covered", certain_until.over(so_far.orderBy("start", F.desc("certain"))))

@@ -49,7 +49,8 @@ def test_stopping_early_gives_the_signature_of_the_full_shuffles():
         for rank, draw in enumerate(draws):
             other = rank + (draw % 2**32 * (size - rank) >> 32)
             slots[rank], slots[other] = slots[other], slots[rank]
-            expected[owner, slots[rank]] = min(expected[owner, slots[rank]], rank << 32 | draw >> 32)
+            offer = rank << 32 | draw >> 32
+            expected[owner, slots[rank]] = min(expected[owner, slots[rank]], offer)
     assert (superminhash.signatures(sets, size) == expected).all()
 
 

@@ -36,7 +36,7 @@ def test_the_curve_visits_every_cell_by_single_steps(dimensions, bits):
 
 
 def test_the_manifest_covers_every_id_of_the_sample(spark, data_dir, sample_texts, library_ids):
-    ids = {doc_id: np.array([*library_ids(text), 0], "<u4") for doc_id, text in sample_texts.items()}
+    ids = {n: np.array([*library_ids(text), 0], "<u4") for n, text in sample_texts.items()}
     covered, filled = defaultdict(int), defaultdict(int)
     for doc_id, start, length, checksum, total, sequence, _ in rows_of(
         queries.packing_manifest(spark, data_dir)

@@ -31,7 +31,8 @@ def docs(spark):
 
 @pytest.fixture(scope="module")
 def model(spark, docs):
-    return quality_classifier.train(docs, table(spark, LABELS, [(n, n % 2) for n in range(60)]), QUICK)
+    labels = table(spark, LABELS, [(n, n % 2) for n in range(60)])
+    return quality_classifier.train(docs, labels, QUICK)
 
 
 def test_held_out_accuracy_on_the_sample(spark, data_dir, sample_texts):
