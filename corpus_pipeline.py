@@ -5,6 +5,8 @@ data is masked before tokens are made. Every stage is written to the shared fold
 a lost executor costs a part of one stage at most.
 """
 
+import argparse
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,9 +18,11 @@ from reelchatter.llm import (
     quality_classifier,
     quality_rules,
     queries,
+    sharding,
 )
 from reelchatter.llm.token_counts import ByteBpe
-from reelchatter.scratch import result_of_steps
+from reelchatter.scratch import discarding_steps, result_of_steps
+from reelchatter.session import build_session
 
 
 def keep_high_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,3 +68,21 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = result_of_steps(spark, partial(stage, spark, docs, sf_dir))
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline, and write its padded sequences as shuffled shards."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="the folder of documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the shards")
+    parser.add_argument("--shards", type=int, default=24)
+    options = parser.parse_args(arguments)
+    spark = build_session()
+    with discarding_steps(spark):
+        sequences = packing.sequences(run(spark, options.data_dir))
+        shards = sharding.shuffle_into_shards(sequences, options.shards)
+        sharding.write_shards(shards, options.output)
+
+
+if __name__ == "__main__":
+    main()
