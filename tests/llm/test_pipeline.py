@@ -25,9 +25,12 @@ def test_only_clean_distinct_and_masked_text_is_packed(spark, tmp_path, byte_bpe
     texts += [f"{prose(201, 80)} someone@example.com"]
     folder = folder_with(spark, tmp_path, documents(spark, texts), labels)
 
+    corpus_pipeline.main([folder, f"{tmp_path}/shards", "--shards", "3"])
     packed = defaultdict(list)
-    for doc_id, _, ids in rows_of(corpus_pipeline.run(spark, folder), "doc_id", "start", "ids"):
-        packed[doc_id] += np.frombuffer(ids, "<u4").tolist()
+    for sequence in spark.read.parquet(f"{tmp_path}/shards").orderBy("sequence_id").collect():
+        ids = np.frombuffer(sequence.ids, "<u4")[: sequence.n_tokens]
+        for doc_id, piece in zip(sequence.doc_ids, np.split(ids, sequence.offsets[1:])):
+            packed[doc_id] += piece.tolist()
     found = {doc_id: byte_bpe.tokenizer.decode(ids[:-1]) for doc_id, ids in packed.items()}
     assert found == {**dict(enumerate(good)), 49: f"{prose(201, 80)} [EMAIL]"}
 
