@@ -29,8 +29,8 @@ class Rules:
     of them in five-word windows that it repeats. A line is boilerplate if more than
     ``max_line_documents`` distinct texts of one ``host`` have it, and these are more than
     ``max_line_percent`` of that host's; the second limit also bounds how many such lines a host can
-    have. A document is depleted if removing them leaves fewer than ``min_words`` words, or less than
-    ``min_percent_left`` of its words.
+    have. A document is depleted if removing them leaves fewer than ``min_words`` words, or less
+    than ``min_percent_left`` of its words.
     """
 
     host: str = "source"
@@ -83,11 +83,12 @@ def frequent_lines(docs: DataFrame, host: str, rules: Rules = Rules()) -> DataFr
     hashes = F.array_compact(F.transform(F.split(whole_text(), "\n"), _line_hash))
     # Every text also has one null line, whose count is the number of the host's texts.
     lines = F.array_append(F.array_distinct(hashes), F.lit(None).cast("bigint"))
+    # A plain explode makes Catalyst add a test for empty lists, which would hash every line twice.
     counts = materialize(
         spread(docs.select(_host_key(host), "text"))
         .select("host_key", F.xxhash64(whole_text()), lines.alias("lines"))
         .distinct()
-        .select("host_key", F.explode("lines").alias("line"))
+        .select("host_key", F.explode_outer("lines").alias("line"))
         .groupBy("host_key", "line")
         .count()
         .where(F.col("count") > rules.max_line_documents)
@@ -140,10 +141,16 @@ def _word_figures(text: Column) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    """How many words lie in a window that occurs twice. Only texts that have one are sorted."""
+    """How many words lie in a window that occurs twice.
 
-    def window_at(start: Column) -> Column:
-        return F.concat_ws(" ", *(words[start + shift] for shift in range(_WINDOW_WORDS)))
+    Most texts have no two windows with one hash. Only the others' are spelled out and sorted.
+    """
+
+    def window_at(start: Column) -> list[Column]:
+        return [F.get(words, start + shift) for shift in range(_WINDOW_WORDS)]
+
+    def spelled(start: Column) -> Column:
+        return F.struct(F.concat_ws(" ", *window_at(start)).alias("words"), start.alias("start"))
 
     def starts_of_twins(ordered: Column) -> Column:
         def has_twin(entry: Column, at: Column) -> Column:
@@ -157,14 +164,11 @@ def _repeated_words(words: Column) -> Column:
 
         return F.aggregate(F.transform(starts, newly_covered), F.lit(0), lambda a, b: a + b)
 
-    def count(windows: Column) -> Column:
-        placed = F.transform(windows, lambda it, at: F.struct(it.alias("words"), at.alias("start")))
-        repeated = let(let(F.sort_array(placed), starts_of_twins), covered)
-        return F.when(F.size(F.array_distinct(windows)) < F.size(windows), repeated)
-
-    last_start = F.size(words) - _WINDOW_WORDS
-    windows = F.transform(F.sequence(F.lit(0), last_start), window_at)
-    return F.coalesce(F.when(last_start > 0, let(windows, count)), F.lit(0))
+    windows = F.size(words) - _WINDOW_WORDS + 1
+    starts = F.sequence(F.lit(0), windows - 1)
+    hashes = F.transform(starts, lambda start: F.xxhash64(*window_at(start)))
+    repeated = let(let(F.sort_array(F.transform(starts, spelled)), starts_of_twins), covered)
+    return F.when(F.size(F.array_distinct(hashes)) < windows, repeated).otherwise(0)
 
 
 def _removal(text: Column) -> Column:
