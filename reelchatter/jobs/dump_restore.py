@@ -49,7 +49,7 @@ def restore_dump(
 
 
 def _judged(rows: DataFrame, is_title: Column) -> DataFrame:
-    """Every row as a ``title`` or a ``comment``. Only one with a ``reject_reason`` keeps its text."""
+    """Every row as a ``title`` or a ``comment``. Only a rejected one keeps its text."""
     raw_content = sql_dump.literal("content")
     comment = sql_dump.typed(schemas.TITLE_COMMENTS).withField("raw_content", raw_content)
     title = sql_dump.typed(schemas.CATALOG)

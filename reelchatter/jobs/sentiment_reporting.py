@@ -45,7 +45,8 @@ def reports_for_requests(
     questions: DataFrame, comments: DataFrame, model: Classifier, cache_path: str | None
 ) -> DataFrame:
     """Each accepted request's report. One that is not ``found`` has zeros and empty lists."""
-    reports = cached_reports(questions, comments, model, cache_path).withColumn("found", F.lit(True))
+    reports = cached_reports(questions, comments, model, cache_path)
+    reports = reports.withColumn("found", F.lit(True))
     nothing = F.array().cast("array<string>")
     lists = {name: F.coalesce(name, nothing) for name in ("top_positive", "top_negative")}
     return requests.hand_out(questions, reports, "left").fillna(0).fillna(False).withColumns(lists)
@@ -59,7 +60,7 @@ def serve_requests(
     output: str,
     use_cache: bool = True,
 ) -> DataFrame:
-    """Answer the valid sentiment requests of a batch, and write each response to ``output`` as JSON.
+    """Answer the valid sentiment requests of a batch, and write the JSON responses to ``output``.
 
     Only scopes whose comments or model have changed since they were cached are scored. With
     ``use_cache`` off, the cache is neither read nor written.

@@ -46,7 +46,7 @@ def declarations(statements: DataFrame) -> DataFrame:
 
 
 def inserted_rows(statements: DataFrame, declared: DataFrame) -> DataFrame:
-    """One row per inserted row: its ``table``, the ``columns`` of that, its ``literals`` and ``text``.
+    """Every inserted row: its ``table``, the ``columns`` of that, its ``literals`` and ``text``.
 
     A statement that cannot be read is one row with all of it as ``text``, and no literals.
     ``declared`` is a written table of ``declarations``.

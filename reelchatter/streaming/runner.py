@@ -35,11 +35,12 @@ def start(
     landed and stops. Its checkpoint lies in the store under ``name``, so starting it again goes on
     where it left off. A batch's number is committed with its writes, which makes a replay after a
     crash harmless. A lost checkpoint is an error, since going on would skip or double rows.
-    Unless the session has chosen a state store, it is set to keep state on disk.
+    On a cluster, a session that has chosen no state store is set to keep state on disk.
     """
     spark = stream.sparkSession
-    for setting, value in STATE_ON_DISK.items():
-        spark.conf.set(setting, spark.conf.get(setting, value))
+    if not spark.sparkContext.master.startswith("local"):
+        for setting, value in STATE_ON_DISK.items():
+            spark.conf.set(setting, spark.conf.get(setting, value))
     checkpoint, progress = f"{store_path}/checkpoints/{name}", f"progress_of_{name}"
 
     @discarding_steps(spark)

@@ -84,7 +84,8 @@ def test_payloads(spark):
         for cut in (0, 1, 2, len(sound))
         for damage in ["", *'{}[]",:0\\ \n']
     ]
-    members = [',"x":1', ',"complete":true', f',"payload":{sound}', "}", "]", ",", sound, "null", " "]
+    members = [',"x":1', ',"complete":true', f',"payload":{sound}']
+    members += ["}", "]", ",", sound, "null", " "]
     payloads += [start + more for start in ("", sound) for more in set(jumbles(members, 2_000, 4))]
 
     def is_readable(payload):

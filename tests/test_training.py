@@ -182,7 +182,7 @@ def test_gradients_equal_finite_differences():
 
 
 @pytest.mark.parametrize("shards", [2, 8, 24])
-def test_the_sequence_model_learns_and_can_be_loaded(spark, data_dir, csv_records, tmp_path, shards):
+def test_the_sequence_model_learns_and_loads(spark, data_dir, csv_records, tmp_path, shards):
     labelled = read_table(spark, data_dir, "labelled_reviews")
     weights = sequence_training.train(labelled, tmp_path, sequence_training.Settings(shards=shards))
     assert SequenceModel.load(weights).weights.kernel.shape == (20, 400)

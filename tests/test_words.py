@@ -117,7 +117,8 @@ def test_word_ranks_equal_ten_plain_iterations(spark):
             for word, others in neighbours.items()
         }
     found = word_graph.word_rank(word_graph.neighbour_edges(rows, tokenizer(spark)))
-    assert_rows(found, [*(("t", *entry) for entry in scores.items()), ("u", "aa", 1), ("u", "ff", 1)])
+    expected = [("t", *entry) for entry in scores.items()]
+    assert_rows(found, [*expected, ("u", "aa", 1), ("u", "ff", 1)])
 
 
 def assert_are_nearest(found, counts):

@@ -32,7 +32,10 @@ TABLES = {
 }
 
 EXPECTED = {
-    "title_dashboard": [(1, "A", "x", 3, 2, 8 / 3, 1, 1, "ab"), (2, "B", "x", 1, 1, 4, 2, 0, "c de")],
+    "title_dashboard": [
+        (1, "A", "x", 3, 2, 8 / 3, 1, 1, "ab"),
+        (2, "B", "x", 1, 1, 4, 2, 0, "c de"),
+    ],
     "category_rollup": [
         ("type_nation", "x", "n", 1, 3, 8 / 3),
         ("type_nation", "x", "m", 1, 1, 4),
