@@ -2,18 +2,19 @@
 
 from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
+from math import ceil
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from reelchatter.llm.columns import whole_text
 from reelchatter.parallel import spread
 
-SLICE_BYTES = 4 * 2**20
+SLICE_BYTES = 2 * 2**20
 _BYTES_PER_ROW = 512
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
@@ -139,11 +140,22 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.
 def slices(sizes: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     """Runs of whole rows of about ``limit`` bytes, which bounds the working arrays of a task."""
     weights = sizes.fill_null(0).to_numpy().astype(np.int64) + _BYTES_PER_ROW
-    run = (np.cumsum(weights) - weights) // limit
+    total = max(weights.sum(), 1)
+    run = (np.cumsum(weights) - weights) * ceil(total / limit) // total
     cuts = [*np.flatnonzero(np.diff(run, prepend=-1)).tolist(), len(run)]
     return (slice(start, stop) for start, stop in pairwise(cuts))
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Unless the session has chosen a size for Arrow batches, make them small.
+
+    Spark's default suits short rows. With whole documents, every task would hold several copies of
+    64 MB outside the heap.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    spark.conf.set(setting, spark.conf.get(setting, "8m"))
+
+
 def map_texts(
     rows: DataFrame,
     compute: Callable[[pa.Array], Sequence[pa.Array | np.ndarray]],
@@ -151,6 +163,7 @@ def map_texts(
     slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Replace ``text`` by the ``columns`` that ``compute`` makes of each slice of the texts."""
+    limit_batches(rows.sparkSession)
     schema = StructType([*rows.drop("text").schema, *StructType.fromDDL(columns)])
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelchatter.llm.arrays import GOLDEN, Ragged, map_texts, mix, ranges, slices
-from reelchatter.llm.token_counts import SLICE_BYTES, ByteBpe
+from reelchatter.llm.token_counts import ByteBpe
 from reelchatter.operators.joins import broadcast_if_small
 from reelchatter.scratch import materialize, result_of_steps
 
@@ -54,7 +54,7 @@ def pack(
                 yield _pieces(batch[run], stored_as, sequence_length)
 
     columns = "key bigint, doc_tokens bigint, ids binary"
-    encoded = map_texts(docs.select("doc_id", "text"), encode, columns, SLICE_BYTES)
+    encoded = map_texts(docs.select("doc_id", "text"), encode, columns)
     encoded = materialize(encoded.withColumn("entry", F.monotonically_increasing_id()))
     positions = result_of_steps(docs.sparkSession, lambda: _stream_positions(encoded.drop("ids")))
     numbers = ", ".join(f"{name} bigint" for name in _PIECE_COLUMNS)

@@ -21,6 +21,7 @@ from reelchatter.llm.arrays import (
     GOLDEN,
     Ragged,
     hash_spans,
+    limit_batches,
     mix,
     ranges,
     slices,
@@ -197,6 +198,7 @@ def score_documents(docs: DataFrame, model: QualityModel) -> DataFrame:
     Only the text is scored, whole. A null or blank text gets the score of the bias alone, and equal
     texts get equal scores. A score of exactly 0.5 predicts 1.
     """
+    limit_batches(docs.sparkSession)
     scored = spread(docs.select("doc_id", "text")).select(
         "doc_id", is_held_out().alias("held_out"), model.score(whole_text()).alias("score")
     )
@@ -205,6 +207,7 @@ def score_documents(docs: DataFrame, model: QualityModel) -> DataFrame:
 
 def keep_good(docs: DataFrame, model: QualityModel, min_score: float = 0.5) -> DataFrame:
     """The documents that score at least ``min_score``."""
+    limit_batches(docs.sparkSession)
     return docs.where(model.score(whole_text()) >= min_score)
 
 

@@ -25,6 +25,8 @@ from reelchatter.llm.tokenizer_files import SENTENCE_PIECES, read_tokenizer_file
 _SPACE = "▁"
 _UNKNOWN_PENALTY = 10.0
 _TABLE_BITS = 20
+# The larger a slice, the smaller the share of its words that are distinct and need a search.
+_SLICE_BYTES = 5 * 2**20
 _BROKEN_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "\ufffd")
 
 
@@ -287,7 +289,7 @@ def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
         return [ids.to_lists(), ids.sizes, pc.equal(model.decode(ids), texts)]
 
     columns = "piece_ids array<int>, n_pieces bigint, round_trips boolean"
-    return map_texts(docs.select("doc_id", "text"), compute, columns)
+    return map_texts(docs.select("doc_id", "text"), compute, columns, _SLICE_BYTES)
 
 
 def decode(encoded: DataFrame, model: PieceModel) -> DataFrame:

@@ -8,7 +8,6 @@ pre-token up among the whole tokens, and run the merges only on the rest. Nothin
 import json
 import re
 from itertools import pairwise
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +19,8 @@ from tokenizers import Tokenizer
 from reelchatter.llm.arrays import Ragged, distinct_parts, map_texts, spell_out
 from reelchatter.llm.tokenizer_files import BYTE_BPE, read_tokenizer_file
 
-# The larger a slice, the smaller the share of its pre-tokens that are distinct and need merging.
-SLICE_BYTES = 8 * 2**20
+# A task remembers the pre-tokens that it merged until they have this many ids, and then starts over.
+MAX_REMEMBERED_IDS = 2**21
 
 _LETTER, _NUMBER, _OTHER, _BLANK = range(4)
 # The endings that byte-level BPE cuts off after an apostrophe.
@@ -38,13 +37,17 @@ def _byte_alphabet() -> np.ndarray:
 _ALPHABET = _byte_alphabet()
 
 
-class ByteBpe(NamedTuple):
+class ByteBpe:
     """A byte-level BPE tokenizer, with the byte strings that are proven to be one token each."""
 
-    tokenizer: Tokenizer
-    whole_tokens: pa.Array
-    whole_ids: np.ndarray
-    specials: re.Pattern
+    def __init__(self, tokenizer: Tokenizer, whole: dict[bytes, int], specials: dict[bytes, int]):
+        self.tokenizer = tokenizer
+        self.whole_tokens = pa.array(list(whole | specials), pa.binary())
+        ids = np.array(list((whole | specials).values()), np.int32)
+        self.whole_ids = Ragged(ids, np.arange(len(ids) + 1))
+        longest_first = sorted(specials, key=len, reverse=True)
+        self.specials = re.compile(b"|".join(map(re.escape, longest_first)) or b"(?!)")
+        self._known = self.whole_tokens, self.whole_ids
 
     @classmethod
     def load(cls, path: str | None = None) -> "ByteBpe":
@@ -60,14 +63,7 @@ class ByteBpe(NamedTuple):
         }
         added = tokenizer.get_added_tokens_decoder()
         specials = {token.content.encode(): number for number, token in added.items()}
-        whole.update(specials)
-        longest_first = sorted(specials, key=len, reverse=True)
-        return cls(
-            tokenizer,
-            pa.array(list(whole), pa.binary()),
-            np.array(list(whole.values()), np.int32),
-            re.compile(b"|".join(map(re.escape, longest_first)) or b"(?!)"),
-        )
+        return cls(tokenizer, whole, specials)
 
     def count_each(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens of every text."""
@@ -82,14 +78,17 @@ class ByteBpe(NamedTuple):
         """Every text as indices into a table of id lists, which starts with the whole tokens."""
         utf8 = Ragged.of_bytes(texts)
         distinct, pre_tokens = distinct_parts(utf8, self._pre_token_starts(utf8))
-        entry = pc.index_in(distinct, self.whole_tokens).fill_null(-1).to_numpy().copy()
+        known, table = self._known
+        entry = pc.index_in(distinct, known).fill_null(-1).to_numpy().copy()
         rest = np.flatnonzero(entry < 0)
-        entry[rest] = len(self.whole_ids) + np.arange(len(rest))
+        entry[rest] = len(known) + np.arange(len(rest))
         merged = self._merge(Ragged.of_bytes(distinct.take(rest)))
-        table = Ragged(
-            np.concatenate([self.whole_ids, merged.values]),
-            np.concatenate([np.arange(len(self.whole_ids)), merged.bounds + len(self.whole_ids)]),
-        )
+        bounds = np.append(table.bounds[:-1], len(table.values) + merged.bounds)
+        table = Ragged(np.append(table.values, merged.values), bounds)
+        if len(table.values) <= MAX_REMEMBERED_IDS:
+            self._known = pa.concat_arrays([known, distinct.take(rest)]), table
+        else:
+            self._known = self.whole_tokens, self.whole_ids
         return Ragged(entry[pre_tokens.values], pre_tokens.bounds), table
 
     def _merge(self, pre_tokens: Ragged) -> Ragged:
@@ -179,7 +178,5 @@ def count_tokens(docs: DataFrame, tokenizer: ByteBpe, limit: int = 512) -> DataF
     def measure(texts: pa.Array) -> list:
         return [pc.binary_length(texts).cast(pa.int64()), tokenizer.count_each(texts)]
 
-    counts = map_texts(
-        docs.select("doc_id", "text"), measure, "n_bytes bigint, n_tokens bigint", SLICE_BYTES
-    )
+    counts = map_texts(docs.select("doc_id", "text"), measure, "n_bytes bigint, n_tokens bigint")
     return counts.withColumn("over_limit", F.col("n_tokens") > limit)

@@ -8,9 +8,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from reelchatter.llm import queries
+from reelchatter.llm import queries, token_counts
 from reelchatter.llm.token_counts import ByteBpe, count_tokens
-from tests.llm.corpus import documents, jumbles, odd_documents, odd_rows
+from tests.llm.corpus import documents, jumbles, odd_documents, odd_rows, prose
 from tests.support import assert_rows, physical_plan
 
 PIECES = ["'", "s", "re", "ll", " ", "  ", "\n", "\u00a0", "\u3000", "\x1c", "the", "1", "é", "中"]
@@ -51,6 +51,12 @@ def test_a_vocabulary_string_that_merges_otherwise_is_no_whole_token(byte_bpe, t
     assert tiny.count_each(pa.array(["abc", "bc"])).tolist() == [2, 1]
 
 
+def test_forgetting_merged_pre_tokens_changes_nothing(byte_bpe, library_ids, monkeypatch):
+    monkeypatch.setattr(token_counts, "MAX_REMEMBERED_IDS", len(byte_bpe.whole_tokens) + 500)
+    for text in (prose(seed % 5, 60) for seed in range(20)):
+        assert byte_bpe.encode(pa.array([text])).values.tolist() == library_ids(text)
+
+
 def test_other_kinds_of_tokenizer_are_refused():
     with pytest.raises(ValueError, match="byte-level"):
         ByteBpe.load(f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
