@@ -22,7 +22,7 @@ def quantize(vectors: DataFrame, scale: int = 256) -> DataFrame:
     """``vec_id``, and as ``levels`` each component ``x`` of ``embedding`` as ``floor(scale * x)``.
 
     Rows without an id or a vector take no part, nor do those with a component that is null, not
-    finite or beyond 62 bits once scaled.
+    finite or beyond 62 bits once scaled. Other columns are ignored.
     """
     scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
     usable = F.col("vec_id").isNotNull() & F.forall(scaled, lambda x: F.abs(x) < _LARGEST)

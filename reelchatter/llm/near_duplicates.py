@@ -58,16 +58,20 @@ class Options:
 def find_groups(docs: DataFrame, options: Options = Options()) -> DataFrame:
     """Per row: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
-    ``component_id`` is the smallest id that links lead to, and a row is kept if that is its own.
-    A null or blank text has no shingles and is linked to nothing. A text of fewer words than a
+    ``component_id`` is the smallest id that links lead to, and a row is kept if that is its own. A
+    null or blank text has no shingles and is linked to nothing. A text of fewer words than a
     shingle is one shingle. Rows that repeat an id are each judged by their text. A row without an
-    id is kept only if no row of its group has one.
+    id is kept only if no row of its group has one. An empty table gives no rows, and other columns
+    are ignored.
     """
     return _verdicts(docs, options).drop("text_key")
 
 
 def drop_near_duplicates(docs: DataFrame, options: Options = Options()) -> DataFrame:
-    """The rows that ``find_groups`` keeps. Of rows that agree in id and text, only one stays."""
+    """The rows that ``find_groups`` keeps. Of rows that agree in id and text, only one stays.
+
+    An empty table gives no rows, and other columns pass through.
+    """
     copies = _verdicts(docs, options).groupBy(_identity(F.col("text_key")), "kept").count()
     exceptions = materialize(copies.where("NOT kept OR count > 1"))
     boxed = docs.select(boxed_row(), _identity(text_key()))

@@ -35,7 +35,8 @@ def pack(
     them from ``start`` on, and lies at ``offset`` in ``sequence_id``. Every sequence but the last
     is full. A null or empty text is just ``end_id``, a long one runs over many sequences, and
     repeated rows are each packed. Documents with one key follow each other by ``doc_id``, nulls
-    first, and ranges may divide them, so that no group of copies has to fit one task.
+    first, and ranges may divide them, so that no group of copies has to fit one task. An empty
+    table gives no rows, and other columns are ignored.
     """
     if sequence_length < 1 or not 2 <= dimensions <= _KEY_BITS:
         raise ValueError(f"sequences need a positive length, the curve 2 to {_KEY_BITS} dimensions")

@@ -75,13 +75,17 @@ def scan(docs: DataFrame, options: Options = Options()) -> DataFrame:
     """Per row, the ``spans.report`` of its personal data, with ``n_discovered`` identifiers.
 
     A null or empty text has no spans, and a long one is scanned whole. Repeated rows and copies are
-    each reported, but are evidence only once.
+    each reported, but are evidence only once. An empty table gives no rows, and other columns are
+    ignored.
     """
     return spans.report(docs.select("doc_id", text_key()), _findings(docs, options), KINDS)
 
 
 def redact(docs: DataFrame, options: Options = Options()) -> DataFrame:
-    """All documents, with everything that ``scan`` lists masked. Other texts stay as they are."""
+    """All documents, with everything that ``scan`` lists masked. Other texts stay as they are.
+
+    ``n_chars`` follows a changed text, and all other columns pass through.
+    """
     return spans.mask(docs, _findings(docs, options))
 
 

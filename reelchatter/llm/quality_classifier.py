@@ -196,7 +196,8 @@ def score_documents(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Per row: ``doc_id``, whether it is ``held_out``, its ``score`` and the label ``predicted``.
 
     Only the text is scored, whole. A null or blank text gets the score of the bias alone, and equal
-    texts get equal scores. A score of exactly 0.5 predicts 1.
+    texts get equal scores. A score of exactly 0.5 predicts 1. An empty table gives no rows, and
+    other columns are ignored.
     """
     limit_batches(docs.sparkSession)
     scored = spread(docs.select("doc_id", "text")).select(
@@ -206,7 +207,10 @@ def score_documents(docs: DataFrame, model: QualityModel) -> DataFrame:
 
 
 def keep_good(docs: DataFrame, model: QualityModel, min_score: float = 0.5) -> DataFrame:
-    """The documents that score at least ``min_score``."""
+    """The documents that score at least ``min_score``.
+
+    An empty table gives no rows, and other columns pass through.
+    """
     limit_batches(docs.sparkSession)
     return docs.where(model.score(whole_text()) >= min_score)
 

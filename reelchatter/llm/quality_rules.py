@@ -51,8 +51,9 @@ def assess(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     The figures are ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` and
     ``n_repeat_words``. ``base_failed`` is the outright failure, and ``kept`` also requires that
     removing ``n_removed_lines`` leaves enough: ``n_words_left``. A null or empty text has zeros and
-    fails. Null hosts are one host. Repeated rows and exact copies each get a row but count once,
-    so that copying a document does not turn its lines into boilerplate.
+    fails. Null hosts are one host. Repeated rows and exact copies each get a row but count once, so
+    that copying a document does not turn its lines into boilerplate. An empty table gives no rows,
+    and other columns are ignored.
     """
     judged = _judge(docs.select("doc_id", "text", F.col(rules.host).alias("host")), "host", rules)
     text = F.col("text")
@@ -74,7 +75,10 @@ def assess(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
 
 
 def clean(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
-    """The documents that ``assess`` keeps, without their boilerplate lines."""
+    """The documents that ``assess`` keeps, without their boilerplate lines.
+
+    ``n_chars`` follows a changed text, and all other columns pass through.
+    """
     return unbox_with_text(_judge(docs, rules.host, rules).where("kept"), F.col("text_left"))
 
 

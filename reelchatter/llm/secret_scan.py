@@ -59,14 +59,18 @@ def scan(docs: DataFrame, options: Options = Options()) -> DataFrame:
 
     Assignments, access keys and long hexadecimal runs are always listed. Random-looking tokens and
     logins in addresses are listed if they are live. A null or empty text has no spans, a long one
-    is scanned whole, and repeated rows are each reported but count as one repository.
+    is scanned whole, and repeated rows are each reported but count as one repository. An empty
+    table gives no rows, and other columns are ignored.
     """
     holders = materialize(_holders(docs, options))
     return spans.report(holders, _findings(docs, holders, options), KINDS)
 
 
 def redact(docs: DataFrame, options: Options = Options()) -> DataFrame:
-    """The documents with everything that ``scan`` lists masked."""
+    """The documents with everything that ``scan`` lists masked.
+
+    ``n_chars`` follows a changed text, and all other columns pass through.
+    """
     return spans.mask(docs, _findings(docs, materialize(_holders(docs, options)), options))
 
 

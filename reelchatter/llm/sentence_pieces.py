@@ -279,9 +279,10 @@ def _is_unigram(processor: SentencePieceProcessor) -> bool:
 def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
     """Per row: ``doc_id``, ``piece_ids``, ``n_pieces``, and whether decoding ``round_trips``.
 
-    No begin or end piece is added. A null or empty text has no pieces, a long one is encoded
-    whole, and repeated rows are each encoded. A text does not come back if the model normalizes
-    it, lacks one of its characters and byte pieces, or meets its own space mark U+2581 in it.
+    No begin or end piece is added. A null or empty text has no pieces, a long one is encoded whole,
+    and repeated rows are each encoded. A text does not come back if the model normalizes it, lacks
+    one of its characters and byte pieces, or meets its own space mark U+2581 in it. An empty table
+    gives no rows, and other columns are ignored.
     """
 
     def compute(texts: pa.Array) -> list:

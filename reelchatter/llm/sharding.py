@@ -25,7 +25,8 @@ def shuffle_into_shards(
 
     The sizes of the shards are at most one apart. No value of a row matters, so null, long and
     repeated rows are dealt like any other; columns named ``shard`` or ``slot`` are replaced. One
-    seed gives the same result whenever the input is split into the same partitions.
+    seed gives the same result whenever the input is split into the same partitions. An empty table
+    gives no rows.
 
     The rows are read twice, once only to count them, and must be split alike both times. So they
     are first written to the shared folder, unless ``from_files`` says that they are read straight

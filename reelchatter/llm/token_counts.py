@@ -172,7 +172,8 @@ def count_tokens(docs: DataFrame, tokenizer: ByteBpe, limit: int = 512) -> DataF
 
     Counts equal those of the ``tokenizers`` library without added special tokens: a special string
     within a text is one token. A null or empty text has no bytes and no tokens. Long texts are not
-    truncated, and repeated rows are each counted.
+    truncated, and repeated rows are each counted. An empty table gives no rows, and other columns
+    are ignored.
     """
 
     def measure(texts: pa.Array) -> list:
