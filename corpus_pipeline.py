@@ -3,6 +3,10 @@
 Cheap filters come first, so that near duplicates are sought among fewer and cleaner texts. Personal
 data is masked before tokens are made. Every stage is written to the shared folder and read back, so
 a lost executor costs a part of one stage at most.
+
+Every stage gives an empty result for an empty table. All but the last hand on the columns that they
+were given, whatever their names. Repeated rows are each treated alike, until one of them is kept as
+the first of its near duplicates.
 """
 
 import argparse
