@@ -65,7 +65,8 @@ def test_the_search_index_is_narrow_and_has_only_asked_grams(spark, data_dir, mo
 
     monkeypatch.setattr(search, "materialize", recording)
     plan = physical_plan(requests.catalog_search_like(spark, data_dir))
-    asked, index = written
+    questions, index = written
+    asked = questions.selectExpr("explode(grams) AS gram")
     assert set(index.columns) == {"gram", "id", "type", "searched_text"}
     assert index.join(asked, "gram", "anti").isEmpty() and asked.where("gram = ''").isEmpty()
     assert sum("FileScan" in line and "introduction" in line for line in plan.splitlines()) == 1
