@@ -185,14 +185,20 @@ def _with_roots(rows: DataFrame, links: DataFrame | None) -> DataFrame:
     return linked.withColumn("root", F.coalesce("root", "node"))
 
 
-def _deal(members: DataFrame, options: Options) -> tuple[DataFrame, int]:
-    """Every node's ``home`` and ``cell``, and how many cells the most crowded home has."""
-    smallest = materialize(members.groupBy("bucket").agg(F.min("node").alias("home")))
-    homes = materialize(
-        lookup_join(members, smallest, ["bucket"], ["node"])
-        .groupBy("node", "size")
-        .agg(F.min("home").alias("home"))
-    )
+def _deal(members: DataFrame, options: Options, hops: int = 1) -> tuple[DataFrame, int]:
+    """Every node's ``home`` and ``cell``, and how many cells the most crowded home has.
+
+    The home is the smallest node within ``hops`` buckets. More hops give fewer and fuller cells.
+    """
+    offers = members.withColumn("home", F.col("node"))
+    for _ in range(hops):
+        smallest = materialize(offers.groupBy("bucket").agg(F.min("home").alias("home")))
+        homes = materialize(
+            lookup_join(members, smallest, ["bucket"], ["node"])
+            .groupBy("node", "size")
+            .agg(F.min("home").alias("home"))
+        )
+        offers = members.join(broadcast_if_small(homes.drop("size")), "node")
     needed = F.ceil(F.sum(F.col("size") + _NODE_WEIGHT) / options.cell_shingles)
     crowded = materialize(homes.groupBy("home").agg(needed.alias("cells")).where("cells > 1"))
     share = F.pmod(F.xxhash64("node"), F.coalesce("cells", F.lit(1)))
@@ -277,8 +283,11 @@ def _in_reach() -> Column:
 
 
 def _meetings(contenders: DataFrame, options: Options) -> DataFrame:
-    """Seats in double cells, such that every outsider meets all of its bucket that it can reach."""
-    cells, _ = _deal(contenders, options)
+    """Seats in double cells, such that every outsider meets all of its bucket that it can reach.
+
+    Two cells meet once, however many buckets call for it.
+    """
+    cells, _ = _deal(contenders, options, hops=2)
     placed = materialize(contenders.join(broadcast_if_small(cells), "node"))
     hosts = placed.groupBy("bucket", "cell").agg(
         F.min("size").alias("size"), F.max("reach").alias("reach")
@@ -288,8 +297,8 @@ def _meetings(contenders: DataFrame, options: Options) -> DataFrame:
     meetings = (
         skew_join(hosts, guests.agg(*_extremes()), ["bucket"], ["cell"])
         .where(_in_reach())
-        .select("bucket", meeting, F.explode(F.array("cell", "guest")).alias("cell"))
+        .select(meeting, F.explode(F.array("cell", "guest")).alias("cell"))
         .distinct()
     )
-    seats = skew_join(meetings, placed, ["bucket", "cell"], ["meeting"])
+    seats = skew_join(materialize(meetings), cells, ["cell"], ["meeting"])
     return seats.select(F.col("meeting").alias("cell"), "node").distinct()
