@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from reelchatter.llm.columns import whole_text
 from reelchatter.parallel import spread
 
-SLICE_BYTES = 2 * 2**20
+SLICE_BYTES = 3 * 2**20
 _BYTES_PER_ROW = 512
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
@@ -153,7 +153,25 @@ def limit_batches(spark: SparkSession) -> None:
     64 MB outside the heap.
     """
     setting = "spark.sql.execution.arrow.maxBytesPerBatch"
-    spark.conf.set(setting, spark.conf.get(setting, "8m"))
+    spark.conf.set(setting, spark.conf.get(setting, "1m"))
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system, which a reused worker would otherwise keep for good."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
+def _gathered(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Neighbouring batches joined for as long as they stay within ``size`` bytes."""
+    held = []
+    for batch in batches:
+        if held and sum(part.nbytes for part in (*held, batch)) > size:
+            yield pa.concat_batches(held)
+            held = []
+        held.append(batch)
+    if held:
+        yield pa.concat_batches(held)
 
 
 def map_texts(
@@ -167,9 +185,10 @@ def map_texts(
     schema = StructType([*rows.drop("text").schema, *StructType.fromDDL(columns)])
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _gathered(batches, slice_bytes * 3 // 4):
             for run in slices(pc.binary_length(batch["text"]), slice_bytes):
                 carried = batch[run].drop_columns("text").columns
                 yield pa.record_batch([*carried, *compute(batch["text"][run])], schema.names)
+            release_memory()
 
     return spread(rows.withColumn("text", whole_text())).mapInArrow(apply, schema)

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelchatter.llm import superminhash
-from reelchatter.llm.arrays import Ragged, map_texts
+from reelchatter.llm.arrays import SLICE_BYTES, Ragged, map_texts, release_memory
 from reelchatter.llm.columns import boxed_row, text_key
 from reelchatter.operators.components import connected_components
 from reelchatter.operators.joins import broadcast_if_small, lookup_join, skew_join
@@ -29,7 +29,7 @@ from reelchatter.operators.ordering import number_rows
 from reelchatter.scratch import materialize, result_of_steps
 
 # Every shingle of a slice holds its own shuffle of the signature's slots.
-_SIGNING_BYTES = 2**20
+_SIGNING_BYTES = 3 * 2**19
 # What a node weighs in a cell besides its shingles, which bounds the number of nodes there too.
 _NODE_WEIGHT = 256
 _FEW_CELLS = 4
@@ -222,6 +222,8 @@ def _verify(
         lists, roots = cell["shingles"].combine_chunks(), cell["root"].to_numpy()
         shingles = Ragged.of_sizes(lists.flatten().to_numpy(), lists.value_lengths().to_numpy())
         united = superminhash.unite_similar(shingles, roots, options.percent)
+        if cell.nbytes > SLICE_BYTES:
+            release_memory()
         return pa.table({"node": roots[united != roots], "root": united[united != roots]})
 
     seated = sets.join(broadcast_if_small(materialize(_with_roots(seats, links))), "node")

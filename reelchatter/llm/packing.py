@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelchatter.llm.arrays import GOLDEN, Ragged, map_texts, mix, ranges, slices
+from reelchatter.llm.arrays import GOLDEN, Ragged, map_texts, mix, ranges, release_memory, slices
 from reelchatter.llm.token_counts import ByteBpe
 from reelchatter.operators.joins import broadcast_if_small
 from reelchatter.scratch import materialize, result_of_steps
@@ -53,6 +53,7 @@ def pack(
         for batch in batches:
             for run in slices(batch["doc_tokens"]):
                 yield _pieces(batch[run], stored_as, sequence_length)
+        release_memory()
 
     columns = "key bigint, doc_tokens bigint, ids binary"
     encoded = map_texts(docs.select("doc_id", "text"), encode, columns)

@@ -24,6 +24,7 @@ from reelchatter.llm.arrays import (
     limit_batches,
     mix,
     ranges,
+    release_memory,
     slices,
     spell_out,
     word_spans,
@@ -148,8 +149,10 @@ class QualityModel(NamedTuple):
         """``probabilities`` as an expression."""
 
         @F.arrow_udf("double")
-        def quality(texts: pa.Array) -> pa.Array:
-            return pa.array(self.probabilities(texts))
+        def quality(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for texts in batches:
+                yield pa.array(self.probabilities(texts))
+            release_memory()
 
         return quality(text)
 
@@ -182,7 +185,12 @@ def train(docs: DataFrame, labels: DataFrame, training: Training = Training()) -
     every score is 0.5.
     """
     with discarding_steps(docs.sparkSession):
-        sample = _sample(docs, labels, training)
+        model = _fit(_sample(docs, labels, training), training)
+    release_memory()
+    return model
+
+
+def _fit(sample: pa.Table, training: Training) -> QualityModel:
     texts = sample["text"].combine_chunks()
     bags = [
         bag

@@ -26,7 +26,7 @@ _SPACE = "▁"
 _UNKNOWN_PENALTY = 10.0
 _TABLE_BITS = 20
 # The larger a slice, the smaller the share of its words that are distinct and need a search.
-_SLICE_BYTES = 5 * 2**20
+_SLICE_BYTES = 6 * 2**20
 _BROKEN_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "\ufffd")
 
 

@@ -79,7 +79,10 @@ class ByteBpe:
         utf8 = Ragged.of_bytes(texts)
         distinct, pre_tokens = distinct_parts(utf8, self._pre_token_starts(utf8))
         known, table = self._known
-        entry = pc.index_in(distinct, known).fill_null(-1).to_numpy().copy()
+        # Only the slice's pre-tokens are put in a hash table, as they are fewer than the known.
+        places = pc.index_in(known, distinct).fill_null(-1).to_numpy()
+        entry = np.full(len(distinct), -1, np.int32)
+        entry[places[places >= 0]] = np.flatnonzero(places >= 0)
         rest = np.flatnonzero(entry < 0)
         entry[rest] = len(known) + np.arange(len(rest))
         merged = self._merge(Ragged.of_bytes(distinct.take(rest)))
