@@ -2,7 +2,6 @@
 
 import pytest
 
-from reelchatter.operators import search
 from reelchatter.plans import catalog, crawls, episodes, requests, sentiment, timeline, words
 from tests.support import physical_plan
 
@@ -56,20 +55,12 @@ def test_fingerprints_take_one_shuffle(spark, data_dir):
     assert (plan.count("Exchange"), plan.count("MapInArrow")) == (1, 1)
 
 
-def test_the_search_index_is_narrow_and_has_only_asked_grams(spark, data_dir, monkeypatch):
-    written, materialize = [], search.materialize
-
-    def recording(frame):
-        written.append(materialize(frame))
-        return written[-1]
-
-    monkeypatch.setattr(search, "materialize", recording)
+def test_a_search_shuffles_no_introductions_and_no_empty_gram(spark, data_dir, as_if_large):
     plan = physical_plan(requests.catalog_search_like(spark, data_dir))
-    questions, index = written
-    asked = questions.selectExpr("explode(grams) AS gram")
-    assert set(index.columns) == {"gram", "id", "type", "searched_text"}
-    assert index.join(asked, "gram", "anti").isEmpty() and asked.where("gram = ''").isEmpty()
-    assert sum("FileScan" in line and "introduction" in line for line in plan.splitlines()) == 1
+    *matching, exchange, _, fetch = plan.strip().splitlines()
+    assert "hashpartitioning(id" in exchange and "introduction" in fetch
+    assert not any("FileScan" in line and "introduction" in line for line in matching)
+    assert "hashpartitioning(gram" in plan and "concat([]" not in plan
 
 
 def test_top_lists_are_cut_before_the_shuffle(spark, data_dir):
