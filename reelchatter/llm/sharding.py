@@ -36,16 +36,19 @@ def shuffle_into_shards(
         raise ValueError(f"at least one shard is needed, not {shards}")
     spark = rows.sparkSession
     boxed = rows.drop("shard", "slot").select(boxed_row())
-    boxed = (boxed if from_files else materialize(boxed)).select(
-        "row", F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("origin")
-    )
-    sizes = dict(sorted(boxed.groupBy("part").count().collect()))
-    quotas = _quota_table(spark, sizes, shards, seed)
-
-    permuted = boxed.sortWithinPartitions(F.xxhash64(F.lit(seed), "origin"), "origin")
+    numbered = boxed.withColumn("origin", F.monotonically_increasing_id())
+    part = F.spark_partition_id().alias("part")
     # monotonically_increasing_id keeps the position within a partition in its low 33 bits.
     turn = F.monotonically_increasing_id().bitwiseAND(2**33 - 1).alias("turn")
-    dealt = permuted.select("row", "part", turn).join(broadcast_if_small(quotas), "part", "left")
+    permuted = numbered.sortWithinPartitions(F.xxhash64(F.lit(seed), "origin"), "origin")
+    permuted, counted = permuted.select("row", part, turn), boxed.select(part)
+    if not from_files:
+        # Turns are written with the rows, as files of one size are read back in any order.
+        permuted = counted = materialize(permuted)
+    sizes = dict(sorted(counted.groupBy("part").count().collect()))
+    quotas = _quota_table(spark, sizes, shards, seed)
+
+    dealt = permuted.join(broadcast_if_small(quotas), "part", "left")
     ticket = (F.col("turn") + F.get("shifts", "shard")) * shards + F.col("shard")
     ticketed = dealt.withColumn("shard", _shard_of_turn()).select("row", ticket.alias("ticket"))
     placed = _permute_shards(ticketed, sum(sizes.values()), shards, seed)
