@@ -5,6 +5,7 @@ shuffled. A second pass gives every document its host's frequent lines, removes
 is left. Only built-in expressions are used.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -16,9 +17,11 @@ from reelchatter.operators.joins import lookup_join
 from reelchatter.parallel import spread
 from reelchatter.scratch import materialize, result_of_steps
 
-# In Java, \s is the space and U+0009 to U+000D.
-_WORD = r"\S+"
+# With the space, these part words. They are also what \s means in Java.
+_OTHER_SPACES = "\t\n\x0b\x0c\r"
 _WINDOW_WORDS = 5
+# Enough for any position in an array.
+_POSITION_BITS = 31
 
 
 @dataclass(frozen=True)
@@ -112,8 +115,10 @@ def _host_key(host: str) -> Column:
 
 def _line_hash(line: Column) -> Column:
     """A hash that ignores case, spacing and which numbers a line has. A blank line has none."""
-    spaced = F.trim(F.regexp_replace(line, r"\s{2,}|[\t-\r]", " "))
-    return F.when(line.rlike(r"\S"), F.xxhash64(F.regexp_replace(F.lower(spaced), "[0-9]+", "0")))
+    rewritten = F.regexp_replace(F.regexp_replace(line, r"\s{2,}|[\t-\r]", " "), "[0-9]+", "0")
+    # Few lines have anything to rewrite, and one search costs much less than two replacements.
+    evened = F.when(line.contains("  ") | line.rlike(r"[0-9\t-\r]"), rewritten).otherwise(line)
+    return let(F.trim(evened), lambda it: F.when(it != "", F.xxhash64(F.lower(it))))
 
 
 def _judge(docs: DataFrame, host: str, rules: Rules) -> DataFrame:
@@ -141,26 +146,30 @@ def _word_figures(text: Column) -> Column:
             _repeated_words(words).cast("bigint").alias("n_repeat_words"),
         )
 
-    return let(F.regexp_extract_all(text, F.lit(_WORD), 0), figures)
+    return let(_words(text), figures)
+
+
+def _words(text: Column) -> Column:
+    """Cut at a single character, which takes no regular expression."""
+    for space in _OTHER_SPACES:
+        text = F.replace(text, F.lit(space), F.lit(" "))
+    return F.array_remove(F.split(text, " "), "")
 
 
 def _repeated_words(words: Column) -> Column:
     """How many words lie in a window that occurs twice.
 
-    Most texts have no two windows with one hash. Only the others' are spelled out and sorted.
+    Most texts have no two windows with one hash. In the others, only the windows that share a hash
+    are spelled out and compared. A window that the end of the text cuts short equals no other.
     """
 
-    def window_at(start: Column) -> list[Column]:
-        return [F.get(words, start + shift) for shift in range(_WINDOW_WORDS)]
-
-    def spelled(start: Column) -> Column:
-        return F.struct(F.concat_ws(" ", *window_at(start)).alias("words"), start.alias("start"))
+    def words_after(start: Column) -> list[Column]:
+        return [F.get(words, start + shift) for shift in range(1, _WINDOW_WORDS)]
 
-    def starts_of_twins(ordered: Column) -> Column:
-        def has_twin(entry: Column, at: Column) -> Column:
-            return entry.words.isin(F.get(ordered, at - 1).words, F.get(ordered, at + 1).words)
-
-        return F.sort_array(F.filter(ordered, has_twin).start)
+    def spelled(suspect: Column) -> Column:
+        start = suspect.bitwiseAND(2**_POSITION_BITS - 1).cast("int")
+        window = F.concat_ws(" ", F.get(words, start), *words_after(start))
+        return F.struct(window.alias("words"), start.alias("start"))
 
     def covered(starts: Column) -> Column:
         def newly_covered(start: Column, at: Column) -> Column:
@@ -168,11 +177,28 @@ def _repeated_words(words: Column) -> Column:
 
         return F.aggregate(F.transform(starts, newly_covered), F.lit(0), lambda a, b: a + b)
 
-    windows = F.size(words) - _WINDOW_WORDS + 1
-    starts = F.sequence(F.lit(0), windows - 1)
-    hashes = F.transform(starts, lambda start: F.xxhash64(*window_at(start)))
-    repeated = let(let(F.sort_array(F.transform(starts, spelled)), starts_of_twins), covered)
-    return F.when(F.size(F.array_distinct(hashes)) < windows, repeated).otherwise(0)
+    def count(hashes: Column) -> Column:
+        # A hash and its position sort much faster as one number than as a struct.
+        placed = F.transform(hashes, lambda it, start: F.shiftleft(it, _POSITION_BITS) + start)
+        suspects = _twins(placed, lambda it: F.shiftright(it, _POSITION_BITS))
+        repeated = _twins(F.transform(suspects, spelled), lambda it: it.words)
+        all_differ = F.size(F.array_distinct(hashes)) == F.size(hashes)
+        return F.when(all_differ, 0).otherwise(let(F.sort_array(repeated.start), covered))
+
+    return let(F.transform(words, lambda word, start: F.xxhash64(word, *words_after(start))), count)
+
+
+def _twins(entries: Column, key: Callable[[Column], Column]) -> Column:
+    """The entries that share their ``key`` with another. They must sort by that key first."""
+
+    def beside_their_like(ordered: Column) -> Column:
+        def has_twin(entry: Column, at: Column) -> Column:
+            before, after = key(F.get(ordered, at - 1)), key(F.get(ordered, at + 1))
+            return (key(entry) == before) | (key(entry) == after)
+
+        return F.filter(ordered, has_twin)
+
+    return let(F.sort_array(entries), beside_their_like)
 
 
 def _removal(text: Column) -> Column:
@@ -188,7 +214,7 @@ def _removal(text: Column) -> Column:
         left = F.array_join(F.filter(lines, lambda it: ~it.goes).line, "\n")
         return F.struct(
             F.size(removed).alias("n_removed_lines"),
-            F.regexp_count(F.array_join(removed, "\n"), F.lit(_WORD)).alias("n_removed_words"),
+            F.size(_words(F.array_join(removed, " "))).alias("n_removed_words"),
             F.when(F.size(removed) > 0, left).alias("text_left"),
         )
 

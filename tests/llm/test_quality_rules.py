@@ -40,6 +40,22 @@ def test_random_texts(spark):
     assert_rows(base_of(found), [base_row(*row) for row in enumerate(texts)])
 
 
+def test_windows_that_only_share_a_hash_are_no_repeats(spark, monkeypatch):
+    monkeypatch.setattr(quality_rules, "_POSITION_BITS", 62)
+    texts = jumbles(["a ", "b ", "ab "], 300, 60)
+    found = quality_rules.assess(documents(spark, texts))
+    assert_rows(base_of(found), [base_row(*row) for row in enumerate(texts)])
+
+
+def test_case_and_spacing_do_not_tell_lines_apart(spark):
+    alike = ["über uns", " ÜBER Uns ", "über  uns", "über\tuns\r", "\x0c über \x0b uns"]
+    lines = [*alike, "überuns", "über\u00a0uns", *[" \t"] * 5]
+    docs = documents(spark, [f"{prose(n, 20)}\n{line}" for n, line in enumerate(lines)])
+    found = quality_rules.assess(docs, Rules(max_line_documents=len(alike) - 1))
+    removed = found.where("n_removed_lines > 0").select("doc_id", "n_words_left")
+    assert_rows(removed, [(n, 20) for n in range(len(alike))])
+
+
 def test_frequent_lines_go_and_depleted_documents_with_them(spark, as_if_large):
     menu = "\n".join(prose(100 + n, 10) for n in range(5))
     bodies = [prose(n, 30) for n in range(4)]
