@@ -119,14 +119,14 @@ def test_a_load_reads_no_stored_text_and_no_other_episode(spark, store, monkeypa
 
 def test_a_bulk_load_finds_stored_keys_too_and_leaves_no_steps(spark, store, monkeypatch):
     monkeypatch.setattr(comment_store, "MAX_FILTER_EPISODES", 1)
-    scratch = Path(shared_folder(spark).removeprefix("file:"))
-    before = set(scratch.glob("*/step-*"))
+    scratch = Path(shared_folder(spark).removeprefix("file:"), spark.sparkContext.applicationId)
+    before = set(scratch.glob("step-*"))
     comment_store.set_title_buckets(store, 2)
     rows = [feed_row(n, title_key=f"t{n}") for n in range(20)]
     assert load_comments(store, *rows[:15]) == (15, 0, 0)
     assert load_comments(store, *rows) == (5, 15, 0)
     assert len({path.name for path in Path(store.root).rglob("title_bucket=*")}) == 2
-    assert set(scratch.glob("*/step-*")) == before
+    assert scratch.is_dir() and set(scratch.glob("step-*")) == before
     with pytest.raises(ValueError):
         comment_store.set_title_buckets(store, 3)
 
