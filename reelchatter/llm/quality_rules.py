@@ -1,8 +1,10 @@
 """Rules that reject short or repetitive documents, and those that are mostly a host's boilerplate.
 
 One pass counts in how many documents of its host each normalized line occurs; only hashes are
-shuffled. A second pass gives every document its host's frequent lines, removes them and judges what
-is left. Only built-in expressions are used.
+shuffled. The frequent lines stay a table, which is joined to every text's hashes, so a host may
+have any number of them. Texts that may just be near copies are compared, so that one keeps their
+shared lines. A last pass removes each document's own frequent lines and judges what is left. Only
+built-in expressions are used.
 """
 
 from collections.abc import Callable
@@ -12,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelchatter.functions.columns import computed_once
-from reelchatter.llm.columns import boxed_row, let, unbox_with_text, whole_text
+from reelchatter.llm.columns import boxed_row, let, text_key, unbox_with_text, whole_text
 from reelchatter.operators.joins import lookup_join
 from reelchatter.parallel import spread
 from reelchatter.scratch import materialize, result_of_steps
@@ -22,6 +24,8 @@ _OTHER_SPACES = "\t\n\x0b\x0c\r"
 _WINDOW_WORDS = 5
 # Enough for any position in an array.
 _POSITION_BITS = 31
+_LINE = ["host_key", "line"]
+_TEXT = ["host_key", "text_key"]
 
 
 @dataclass(frozen=True)
@@ -30,22 +34,24 @@ class Rules:
 
     It fails outright with fewer than ``min_words`` words, or with more than ``max_repeat_percent``
     of them in five-word windows that it repeats. A line is boilerplate if more than
-    ``max_line_documents`` distinct texts of one ``host`` have it, and these are more than
-    ``max_line_percent`` of that host's; the second limit also bounds how many such lines a host can
-    have. A document is depleted if removing them leaves fewer than ``min_words`` words, or less
-    than ``min_percent_left`` of its words.
+    ``max_line_documents`` distinct texts of one ``host`` have it, however large the host is. Set
+    ``max_line_percent`` to require more than that share of the host's texts as well. A document is
+    depleted if removing such lines leaves fewer than ``min_words`` words, or less than
+    ``min_percent_left`` of its words. Texts are near copies if the Jaccard similarity of their
+    five-word windows is at least ``copy_percent``.
     """
 
     host: str = "source"
     min_words: int = 10
     max_repeat_percent: int = 20
     max_line_documents: int = 10
-    max_line_percent: float = 1.0
+    max_line_percent: float = 0.0
     min_percent_left: int = 25
+    copy_percent: int = 75
 
     def __post_init__(self):
-        if self.max_line_percent <= 0:
-            raise ValueError("max_line_percent must be positive")
+        if self.max_line_percent < 0:
+            raise ValueError("max_line_percent must not be negative")
 
 
 def assess(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
@@ -55,8 +61,9 @@ def assess(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     ``n_repeat_words``. ``base_failed`` is the outright failure, and ``kept`` also requires that
     removing ``n_removed_lines`` leaves enough: ``n_words_left``. A null or empty text has zeros and
     fails. Null hosts are one host. Repeated rows and exact copies each get a row but count once, so
-    that copying a document does not turn its lines into boilerplate. An empty table gives no rows,
-    and other columns are ignored.
+    that copying a document does not turn its lines into boilerplate. Near copies each count,
+    but one of them keeps the lines that only they make frequent. An empty table gives no rows, and
+    other columns are ignored.
     """
     judged = _judge(docs.select("doc_id", "text", F.col(rules.host).alias("host")), "host", rules)
     text = F.col("text")
@@ -85,57 +92,202 @@ def clean(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     return unbox_with_text(_judge(docs, rules.host, rules).where("kept"), F.col("text_left"))
 
 
-def frequent_lines(docs: DataFrame, host: str, rules: Rules = Rules()) -> DataFrame:
-    """Per ``host_key`` that has boilerplate, the sorted hashes of those lines as ``frequent``."""
-    hashes = F.array_compact(F.transform(F.split(whole_text(), "\n"), _line_hash))
+def _boilerplate(docs: DataFrame, host: str, rules: Rules) -> DataFrame:
+    """Per distinct text of a host that loses lines, their sorted ``_mark``s as ``frequent``."""
+    keyed = spread(docs.select("doc_id", _host_key(host), whole_text().alias("text")))
+    keyed = keyed.select("*", text_key())
+    texts = materialize(
+        keyed.groupBy(*_TEXT, _worded_lines().alias("lines")).agg(F.min("doc_id").alias("doc_id"))
+    )
+    frequent = materialize(_frequent_lines(texts, rules))
+    n_words = F.aggregate("lines.words", F.lit(0).cast("bigint"), lambda a, b: a + b)
+    sized = texts.select(*_TEXT, "doc_id", "lines", computed_once(n_words).alias("n_words"))
+    lines = sized.select(*_TEXT, "doc_id", "n_words", F.inline("lines"))
+    losses = materialize(
+        lookup_join(lines, frequent, _LINE, ["text_key"], "semi")
+        .groupBy(*_TEXT, "doc_id", "n_words")
+        .agg(F.sum("words").alias("lost"), F.collect_set("line").alias("lines"))
+    )
+    going = F.coalesce(F.array_except("lines", "spared"), "lines")
+    return (
+        losses.join(_spared_lines(keyed, losses, frequent, rules), _TEXT, "left")
+        .select(*_TEXT, F.sort_array(F.transform(going, _mark)).alias("frequent"))
+        .where(F.size("frequent") > 0)
+    )
+
+
+def _frequent_lines(texts: DataFrame, rules: Rules) -> DataFrame:
+    """Every ``line`` that is frequent in its host, with the number of its ``holders``."""
     # Every text also has one null line, whose count is the number of the host's texts.
-    lines = F.array_append(F.array_distinct(hashes), F.lit(None).cast("bigint"))
-    # A plain explode makes Catalyst add a test for empty lists, which would hash every line twice.
+    lines = F.array_append(F.array_distinct("lines.line"), F.lit(None).cast("bigint"))
     counts = materialize(
-        spread(docs.select(_host_key(host), "text"))
-        .select("host_key", F.xxhash64(whole_text()), lines.alias("lines"))
-        .distinct()
-        .select("host_key", F.explode_outer("lines").alias("line"))
-        .groupBy("host_key", "line")
-        .count()
-        .where(F.col("count") > rules.max_line_documents)
+        texts.select("host_key", F.explode_outer(lines).alias("line"))
+        .groupBy(*_LINE)
+        .agg(F.count("*").alias("holders"))
+        .where(F.col("holders") > rules.max_line_documents)
     )
-    hosts = counts.where("line IS NULL").select("host_key", F.col("count").alias("texts"))
+    hosts = counts.where("line IS NULL").select("host_key", F.col("holders").alias("texts"))
     return (
         lookup_join(counts.where("line IS NOT NULL"), hosts, ["host_key"], ["line"])
-        .where(100 * F.col("count") > rules.max_line_percent * F.col("texts"))
-        .groupBy("host_key")
-        .agg(F.sort_array(F.collect_list("line")).alias("frequent"))
+        .where(100 * F.col("holders") > rules.max_line_percent * F.col("texts"))
+        .drop("texts")
+    )
+
+
+def _spared_lines(
+    keyed: DataFrame, losses: DataFrame, frequent: DataFrame, rules: Rules
+) -> DataFrame:
+    """The texts that stand for a group of near copies, with the ``spared`` lines that they keep.
+
+    A line's *keeper* is the holder that would lose most, of those that do not fail outright. Its
+    group is its near copies and the depleted holders. The line is spared unless it is frequent
+    outside that group too. A keeper without a near copy needs so many depleted holders that they
+    alone make the line frequent, and one that is a near copy of another keeper gives way to it.
+    """
+    claims = materialize(_claims(losses, frequent, rules))
+    if claims.isEmpty():
+        return claims.select(*_TEXT, F.array("line").alias("spared")).limit(0)
+    claimants = materialize(claims.select(*_TEXT).distinct())
+    bodies = materialize(
+        lookup_join(keyed, claimants, _TEXT, ["doc_id"], "semi")
+        .dropDuplicates(_TEXT)
+        .select(*_TEXT, "text", computed_once(_word_figures(F.col("text"))).alias("of"))
+        .select(*_TEXT, "text", "of.*")
+        .select(*_TEXT, "text", _fails(rules).alias("failed"))
+    )
+    precedence = F.struct(~F.col("depleted"), -F.col("lost"), "doc_id", "text_key")
+    keepers = materialize(
+        claims.join(bodies.where("NOT failed"), _TEXT, "semi")
+        .groupBy(*_LINE)
+        .agg(F.min(precedence).text_key.alias("keeper"))
+    )
+    claims = lookup_join(claims, keepers, _LINE, ["text_key"])
+    copies = materialize(_near_copies(claims, bodies, rules))
+    in_group = F.col("is_copy") | F.col("depleted") | (F.col("text_key") == F.col("keeper"))
+    is_group = (F.count("is_copy") > 0) | (F.count_if("depleted") > rules.max_line_documents)
+    outsiders = F.col("holders") - F.count_if(in_group)
+    spared = materialize(
+        claims.join(copies, [*_TEXT, "keeper"], "left")
+        .groupBy(*_LINE, "keeper", "holders")
+        .agg((is_group & (outsiders <= rules.max_line_documents)).alias("is_spared"))
+        .where("is_spared")
+    )
+    chosen = spared.select("host_key", F.col("keeper").alias("text_key"))
+    giving_way = copies.join(spared, ["host_key", "keeper"], "semi")
+    return (
+        claims.join(chosen, _TEXT, "semi")
+        .join(giving_way, _TEXT, "anti")
+        .join(spared.select(*_LINE), _LINE, "semi")
+        .groupBy(*_TEXT)
+        .agg(F.collect_list("line").alias("spared"))
+    )
+
+
+def _claims(losses: DataFrame, frequent: DataFrame, rules: Rules) -> DataFrame:
+    """Texts that would lose much, once for each ``line`` that is frequent only through such texts.
+
+    A text loses much if it is ``depleted``, or has less than ``copy_percent`` of its words left.
+    """
+    words, left = F.col("n_words"), F.col("n_words") - F.col("lost")
+    held = (
+        losses.withColumn("depleted", _is_depleted(left, rules))
+        .where(F.col("depleted") | (100 * left < rules.copy_percent * words))
+        .select(*_TEXT, "doc_id", "lost", "depleted", F.explode("lines").alias("line"))
+    )
+    doubtful = materialize(
+        frequent.join(held.groupBy(*_LINE).count(), _LINE)
+        .where(F.col("holders") - F.col("count") <= rules.max_line_documents)
+        .drop("count")
+    )
+    return lookup_join(held, doubtful, _LINE, ["text_key"])
+
+
+def _near_copies(claims: DataFrame, bodies: DataFrame, rules: Rules) -> DataFrame:
+    """The claiming texts that are near copies of a ``keeper``, marked as ``is_copy``."""
+    windows = let(_words(F.lower("text")), _distinct_windows)
+    pairs = claims.where("text_key != keeper").select(*_TEXT, "keeper").distinct()
+    originals = materialize(
+        bodies.withColumnRenamed("text_key", "keeper")
+        .join(claims.select("host_key", "keeper").distinct(), ["host_key", "keeper"], "semi")
+        .select("host_key", "keeper", windows.alias("original"))
+    )
+
+    def is_alike(own: Column) -> Column:
+        shared, both = F.size(F.array_intersect(own, "original")), F.size(own) + F.size("original")
+        percent = F.lit(rules.copy_percent).cast("bigint")
+        return (100 + percent) * shared >= percent * both
+
+    return (
+        lookup_join(pairs.join(bodies, _TEXT), originals, ["host_key", "keeper"], ["text_key"])
+        .select(*_TEXT, "keeper", computed_once(let(windows, is_alike)).alias("is_copy"))
+        .where("is_copy")
     )
 
 
+def _distinct_windows(words: Column) -> Column:
+    """The hashes of all whole windows. A text shorter than a window is one."""
+    starts = F.sequence(F.lit(1), F.greatest(F.size(words) - _WINDOW_WORDS + 1, F.lit(1)))
+    hashes = F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, _WINDOW_WORDS)))
+    return F.array_distinct(hashes)
+
+
 def _host_key(host: str) -> Column:
     return F.xxhash64(host).alias("host_key")
 
 
-def _line_hash(line: Column) -> Column:
-    """A hash that ignores case, spacing and which numbers a line has. A blank line has none."""
+def _evened(line: Column) -> Column:
+    """The line with one space between its words, and 0 for every number."""
     rewritten = F.regexp_replace(F.regexp_replace(line, r"\s{2,}|[\t-\r]", " "), "[0-9]+", "0")
     # Few lines have anything to rewrite, and one search costs much less than two replacements.
-    evened = F.when(line.contains("  ") | line.rlike(r"[0-9\t-\r]"), rewritten).otherwise(line)
-    return let(F.trim(evened), lambda it: F.when(it != "", F.xxhash64(F.lower(it))))
+    uneven = line.contains("  ") | line.rlike(r"[0-9\t-\r]")
+    return F.trim(F.when(uneven, rewritten).otherwise(line))
+
+
+def _line_hash(evened: Column) -> Column:
+    """A hash of an evened line that ignores case. A blank line has none."""
+    return F.when(evened != "", F.xxhash64(F.lower(evened)))
+
+
+def _worded_lines() -> Column:
+    """For every line of ``text`` that is not blank, its hash as ``line`` and its ``words``."""
+
+    def describe(evened: Column) -> Column:
+        spaces = F.octet_length(evened) - F.octet_length(F.replace(evened, F.lit(" ")))
+        return F.struct(_line_hash(evened).alias("line"), (spaces + 1).alias("words"))
+
+    return F.transform(F.array_remove(F.transform(F.split("text", "\n"), _evened), ""), describe)
+
+
+def _mark(line_hash: Column) -> Column:
+    """A line's hash, made particular to its text.
+
+    Hashes that repeat would compress so well that a large table could pass for one to broadcast.
+    """
+    return line_hash.bitwiseXOR(F.xxhash64("text_key"))
 
 
 def _judge(docs: DataFrame, host: str, rules: Rules) -> DataFrame:
-    boilerplate = result_of_steps(docs.sparkSession, lambda: frequent_lines(docs, host, rules))
-    boxed = spread(docs.select(boxed_row(), "doc_id", _host_key(host)))
-    joined = lookup_join(boxed, boilerplate, ["host_key"], ["doc_id"], "left")
+    boilerplate = result_of_steps(docs.sparkSession, lambda: _boilerplate(docs, host, rules))
+    boxed = spread(docs.select(boxed_row(), "doc_id", _host_key(host), text_key()))
+    joined = lookup_join(boxed, boilerplate, _TEXT, ["doc_id"], "left")
     text = F.coalesce("row.text", F.lit(""))
     both = F.struct(_word_figures(text).alias("words"), _removal(text).alias("removal"))
     measured = joined.select("row", "doc_id", computed_once(both).alias("of")).select(
         "row", "doc_id", text.alias("text"), "of.words.*", "of.removal.*"
     )
-    words, left = F.col("n_words"), F.col("n_words") - F.col("n_removed_words")
+    left, failed = F.col("n_words") - F.col("n_removed_words"), _fails(rules)
+    kept = ~failed & ~_is_depleted(left, rules)
+    return measured.withColumns({"n_words_left": left, "base_failed": failed, "kept": kept})
+
+
+def _fails(rules: Rules) -> Column:
+    words = F.col("n_words")
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * words
-    failed = (words < rules.min_words) | repetitive
-    depleted = (left < rules.min_words) | (100 * left < rules.min_percent_left * words)
-    verdicts = {"n_words_left": left, "base_failed": failed, "kept": ~failed & ~depleted}
-    return measured.withColumns(verdicts)
+    return (words < rules.min_words) | repetitive
+
+
+def _is_depleted(left: Column, rules: Rules) -> Column:
+    return (left < rules.min_words) | (100 * left < rules.min_percent_left * F.col("n_words"))
 
 
 def _word_figures(text: Column) -> Column:
@@ -205,7 +357,8 @@ def _removal(text: Column) -> Column:
     """What goes with the ``frequent`` lines, and ``text_left`` unless that is the whole text."""
 
     def mark(line: Column) -> Column:
-        is_frequent = let(_line_hash(line), lambda it: _is_in_sorted(it, F.col("frequent")))
+        sought = _mark(let(_evened(line), _line_hash))
+        is_frequent = let(sought, lambda it: _is_in_sorted(it, F.col("frequent")))
         goes = F.coalesce(F.when(F.col("frequent").isNotNull(), is_frequent), F.lit(False))
         return F.struct(line.alias("line"), goes.alias("goes"))
 

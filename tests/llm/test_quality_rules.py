@@ -79,6 +79,33 @@ def test_a_line_must_exceed_both_limits(spark):
         assert quality_rules.assess(docs, rules).where("n_removed_lines > 0").count() == removed
 
 
+def test_eleven_documents_make_boilerplate_in_a_large_host_too(spark, as_if_large):
+    footers = ["all rights reserved"] * 11 + ["thanks for reading"] * 10 + [""] * 1_200
+    docs = documents(spark, [f"{prose(n, 20)}\n{footer}" for n, footer in enumerate(footers)])
+    removed = quality_rules.assess(docs).where("n_removed_lines > 0")
+    assert_rows(removed.select("doc_id", "n_words_left"), [(n, 20) for n in range(11)])
+
+
+def test_near_copies_keep_one_document_without_the_hosts_footer(spark):
+    article = "\n".join(prose(100 + n, 20) for n in range(5))
+    others = [prose(n, 200) for n in range(12)]
+    texts = [f"{others[0]}\n{article}", *others[1:], f"{article}\n{'again ' * 40}"]
+    texts += [f"{article}\n{prose(200 + n, 3)}" for n in range(15)]
+    docs = documents(spark, [f"{text}\nall rights reserved" for text in texts])
+    cleaned = quality_rules.clean(docs).select("doc_id", "text")
+    assert_rows(cleaned, [*enumerate(others), (13, texts[13])])
+
+
+def test_near_copies_that_differ_in_long_lines_keep_one_whole(spark):
+    lines = [prose(n, 50) for n in range(3)]
+    texts = [
+        "\n".join(line + f" {prose(10 + n, 1)}" * (at == n % 3) for at, line in enumerate(lines))
+        for n in range(30)
+    ]
+    whole = quality_rules.assess(documents(spark, texts)).where("kept AND n_removed_lines = 0")
+    assert_rows(whole.select("doc_id"), [(0,)])
+
+
 def test_odd_rows_and_an_empty_table(spark):
     expected = [base_row(*row[:2]) for row in odd_rows()]
     assert_rows(base_of(quality_rules.assess(odd_documents(spark))), expected)
