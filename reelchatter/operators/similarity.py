@@ -1,12 +1,13 @@
 """Titles whose audiences use the most similar words, by cosine of TF-IDF vectors.
 
 Comparing all titles that share a word would be quadratic, since common words are in every title.
-Instead every word offers only its heaviest holders as neighbours, and a title's most promising
-offers get their true cosine. So the work is linear in the word counts, and a neighbour is missed
-only if it is among the heaviest holders of few of the title's words.
+Instead every word first offers its heaviest holders as neighbours, and a title's most promising
+offers get their true cosine. That sets the *bar* for its neighbours. Titles for which an unseen one
+could still beat the bar are searched further, through just those words that could take it there. So
+no nearer title is missed. The work nears all pairs only if most titles are about equally alike.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from reelchatter.operators.joins import skew_join
@@ -14,19 +15,107 @@ from reelchatter.operators.ordering import top_k
 from reelchatter.operators.words import tf_idf
 from reelchatter.parallel import spread
 from reelchatter.schemas import TITLE
-from reelchatter.scratch import materialize
+from reelchatter.scratch import materialize, result_of_steps
 
 _PAIR = ("title_key", "other_key")
+# More than a sum of weights can be off by rounding.
+_ROUNDING = 1e-12
 
 
 def similar_titles(
     counts: DataFrame, k: int = 5, holders_per_word: int = 16, guesses_per_title: int = 15
 ) -> DataFrame:
-    """Each title's ``k`` nearest others found, with their true ``similarity``, from word counts."""
-    vectors = materialize(_unit_vectors(counts))
-    heaviest = top_k(vectors, ["word"], [F.desc("weight"), *TITLE], holders_per_word).drop("rank")
-    offers = _summed(skew_join(vectors, _as_other(heaviest), ["word"], TITLE))
-    return _nearest(_cosines(vectors, _nearest(offers, max(k, guesses_per_title))), k)
+    """Each title's ``k`` nearest others, with their true ``similarity``, from word counts.
+
+    ``holders_per_word`` and ``guesses_per_title`` size the first search. They change the work, and
+    at most which of several equally near titles is named.
+    """
+    guesses = max(k, guesses_per_title)
+
+    def compute() -> DataFrame:
+        vectors = materialize(_unit_vectors(counts))
+        order = [F.desc("weight"), *TITLE]
+        heaviest = materialize(top_k(vectors, ["word"], order, holders_per_word + 1))
+        offered = _as_other(heaviest.where(F.col("rank") <= holders_per_word).drop("rank"))
+        offers = _summed(skew_join(vectors, offered, ["word"], TITLE))
+        offers = materialize(_nearest(offers, guesses + 1))
+        found = materialize(_nearest(_cosines(vectors, offers.where(F.col("rank") <= guesses)), k))
+
+        unseen = F.max(F.when(F.col("rank") > holders_per_word, F.col("weight")).otherwise(0))
+        limits = heaviest.groupBy("word").agg(F.max("weight").alias("top"), unseen.alias("unseen"))
+        bounded = skew_join(vectors, limits, ["word"], TITLE)
+        bars = _unsettled(
+            bounded, found.where(F.col("rank") == k), offers.where(F.col("rank") > guesses)
+        )
+        probes = materialize(_deciding_words(skew_join(bounded, bars, TITLE, ["word"])))
+        rivals = _rivals(vectors, probes).join(found, list(_PAIR), "anti")
+        return _nearest(found.drop("rank").unionByName(_cosines(vectors, rivals)), k)
+
+    return result_of_steps(counts.sparkSession, compute)
+
+
+def _unsettled(bounded: DataFrame, last_found: DataFrame, next_offers: DataFrame) -> DataFrame:
+    """The titles that may have a nearer neighbour than the last found, whose cosine is the ``bar``.
+
+    A title that was not compared has at most the next offer's part of the cosine, and in each word
+    that did not offer it at most the ``unseen`` weight.
+    """
+    unseen = F.sum(F.col("weight") * F.col("unseen")).alias("unseen")
+    best = F.least(F.col("unseen") + F.zeroifnull("offer"), F.lit(1 - _ROUNDING))
+    return materialize(
+        bounded.groupBy(*TITLE)
+        .agg(unseen)
+        .join(last_found.select(*TITLE, F.col("similarity").alias("bar")), list(TITLE), "left")
+        .join(next_offers.select(*TITLE, F.col("similarity").alias("offer")), list(TITLE), "left")
+        .where(best > F.zeroifnull("bar"))
+        .select(*TITLE, (F.zeroifnull("bar") - _ROUNDING).alias("bar"))
+    )
+
+
+def _deciding_words(bounded: DataFrame) -> DataFrame:
+    """The words of each title of which another must have one to reach its ``bar``.
+
+    Its commonest words are left out for as long as together they cannot reach it. They can add
+    ``rest`` to a cosine, and their squared weights sum to ``rest_squares``.
+    """
+    title = Window.partitionBy(*TITLE)
+    so_far = _commonest_first().rowsBetween(Window.unboundedPreceding, 0)
+    squares = F.sum(F.col("weight") ** 2).over(so_far)
+    reach = F.least(F.sum(F.col("weight") * F.col("top")).over(so_far), F.sqrt(squares))
+    left_out = F.col("reach") < F.col("bar")
+    rests = {
+        name: F.max(F.when(left_out, F.col(running)).otherwise(0)).over(title)
+        for name, running in (("rest", "reach"), ("rest_squares", "squares"))
+    }
+    return (
+        bounded.withColumns({"reach": reach, "squares": squares})
+        .withColumns(rests)
+        .where(~left_out)
+        .select(*TITLE, "word", "weight", "bar", *rests)
+    )
+
+
+def _rivals(vectors: DataFrame, probes: DataFrame) -> DataFrame:
+    """The pairs that share a deciding word, and that the words left out could lift to the bar.
+
+    Those words are commoner than any deciding one, so only the other's commoner words can match.
+    """
+    commoner = _commonest_first().rowsBetween(Window.unboundedPreceding, -1)
+    other_squares = F.zeroifnull(F.sum(F.col("weight") ** 2).over(commoner))
+    others = _as_other(spread(vectors, *TITLE).withColumn("other_squares", other_squares))
+    rest = F.min(F.least("rest", F.sqrt(F.col("rest_squares") * F.col("other_squares"))))
+    best = F.sum(F.col("weight") * F.col("other_weight")) + rest
+    return (
+        skew_join(spread(probes, *TITLE), others, ["word"], TITLE)
+        .where(F.col("title_key") != F.col("other_key"))
+        .groupBy(*_PAIR)
+        .agg((best >= F.max("bar")).alias("may_reach"))
+        .where("may_reach")
+    )
+
+
+def _commonest_first() -> WindowSpec:
+    return Window.partitionBy(*TITLE).orderBy(F.desc("holders"), "word")
 
 
 def _nearest(scored: DataFrame, k: int) -> DataFrame:
@@ -35,7 +124,8 @@ def _nearest(scored: DataFrame, k: int) -> DataFrame:
 
 
 def _as_other(rows: DataFrame) -> DataFrame:
-    return rows.withColumnsRenamed({"title_key": "other_key", "weight": "other_weight"})
+    names = {"title_key": "other_key", "weight": "other_weight"}
+    return rows.drop("holders").withColumnsRenamed(names)
 
 
 def _summed(terms: DataFrame) -> DataFrame:
@@ -48,15 +138,16 @@ def _summed(terms: DataFrame) -> DataFrame:
 
 
 def _cosines(vectors: DataFrame, pairs: DataFrame) -> DataFrame:
-    own_words = skew_join(vectors, materialize(pairs.select(*_PAIR)), TITLE, ["word"])
+    pairs = spread(materialize(pairs.select(*_PAIR)), *TITLE)
+    own_words = skew_join(spread(vectors, *TITLE), pairs, TITLE, ["word"])
     return _summed(own_words.join(_as_other(vectors), ["other_key", "word"]))
 
 
 def _unit_vectors(counts: DataFrame) -> DataFrame:
-    """Each title's ``weight`` for every word that it shares with another."""
+    """Each title's ``weight`` for every word that it shares with other ``holders``."""
     scored = materialize(tf_idf(counts, TITLE).where(F.col("score") > 0))
     lengths = scored.groupBy(*TITLE).agg(F.sqrt(F.sum(F.col("score") ** 2)).alias("length"))
     shared = spread(scored.where(F.col("holders") > 1), *TITLE)
     return skew_join(shared, lengths, TITLE, ["word"]).select(
-        *TITLE, "word", (F.col("score") / F.col("length")).alias("weight")
+        *TITLE, "word", "holders", (F.col("score") / F.col("length")).alias("weight")
     )

@@ -156,6 +156,27 @@ def test_neighbours_that_lead_no_word_are_found_too(spark):
     assert_are_nearest(rows_of(found), counts)
 
 
+@pytest.mark.parametrize("titles, sizes", [(4_000, ()), (60, (1, 1))])
+def test_no_nearer_title_is_missed_in_a_shared_vocabulary(spark, titles, sizes):
+    random, occurrences = np.random.default_rng(7), np.zeros((titles, 30), int)
+    for own in occurrences:
+        own[random.choice(30, 8, replace=False)] = random.integers(1, 4, 8)
+    counts = [(str(t), f"w{w}", int(occurrences[t, w])) for t, w in np.argwhere(occurrences)]
+    vectors = occurrences * np.log(titles / np.count_nonzero(occurrences, axis=0))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    cosines = vectors @ vectors.T
+    np.fill_diagonal(cosines, 0)
+
+    found = np.zeros((titles, 5))
+    nearest = similarity.similar_titles(table(spark, COUNTS, counts), 5, *sizes)
+    for title, rank, other, value in rows_of(nearest):
+        assert math.isclose(value, cosines[int(title), int(other)])
+        found[int(title), rank - 1] = value
+    best = -np.sort(-cosines)[:, :5]
+    assert found.sum() / best.sum() == pytest.approx(1)
+    assert np.allclose(found, best, rtol=0, atol=1e-9)
+
+
 def test_topics_tell_two_vocabularies_apart(spark):
     counts = [
         (theme, episode, f"{theme}{word}", 5 + (episode + word) % 4)
