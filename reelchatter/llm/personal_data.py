@@ -8,6 +8,7 @@ name or a local number is found although no rule describes it. Only built-in exp
 """
 
 from dataclasses import dataclass
+from itertools import count, islice
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -62,10 +63,11 @@ class Options:
     A pattern's confidence is the summed score of its distinct identifiers over their number plus
     one. It needs ``min_confidence``, and ``min_support`` trusted identifiers. An identifier takes
     the confidence of its best pattern once confident patterns fit ``min_coverage`` of its distinct
-    contexts, so that one stray mention does not condemn a common token.
+    contexts, so that one stray mention does not condemn a common token. Trust spreads until no
+    score rises any more, unless a number of ``iterations`` is given.
     """
 
-    iterations: int = 3
+    iterations: int | None = None
     min_support: int = 3
     min_confidence: float = 0.7
     min_coverage: float = 0.25
@@ -124,7 +126,7 @@ def _patterns() -> Column:
 
 def _bootstrap(mentions: DataFrame, options: Options) -> tuple[DataFrame, DataFrame]:
     """The confident patterns, and the trusted instances with their ``score``."""
-    if options.iterations < 1:
+    if options.iterations is not None and options.iterations < 1:
         raise ValueError(f"at least one iteration is needed, not {options.iterations}")
     contexts = mentions.groupBy("instance", "patterns").agg(F.max("certain").alias("seed"))
     figures = F.max("seed").alias("seed"), F.count("*").alias("contexts")
@@ -133,9 +135,11 @@ def _bootstrap(mentions: DataFrame, options: Options) -> tuple[DataFrame, DataFr
     edges = materialize(contexts.select("instance", context, pattern.alias("pattern")))
 
     trusted, known = instances.where("seed").select("instance", F.lit(1.0).alias("score")), None
-    for _ in range(options.iterations):
+    # Scores have nine decimals. Summed as such, the order of the rows cannot pass for a change.
+    total = F.zeroifnull(F.sum(F.col("score").cast("decimal(28, 9)")))
+    for _ in islice(count(), options.iterations):
         # Scores only rise, so an unchanged sum means that none has.
-        known, before = trusted.agg(F.zeroifnull(F.sum("score"))).first()[0], known
+        known, before = trusted.agg(total).first()[0], known
         if known == before:
             break
         patterns = materialize(_confident_patterns(edges, trusted, options))

@@ -85,6 +85,16 @@ def test_trust_spreads_from_seeds_over_patterns(spark):
     assert listed["handle: early_bird7"] == ("", 0)
 
 
+def test_trust_reaches_the_end_of_a_long_chain_of_patterns(spark):
+    # Six seeds make a label confident only with the name that the label before it revealed.
+    labels = ["contact", "handle", "alias", "login", "nick"]
+    texts = [f"{label}: user{n}@example.com" for label in labels for n in range(6)]
+    texts += [f"{label}: night_owl{n}" for n, label in enumerate(labels)]
+    texts += [f"{label}: night_owl{n}" for n, label in enumerate(labels[1:])]
+    masked = [row[1] for row in rows_of(personal_data.redact(documents(spark, texts)))]
+    assert masked[30:] == [f"{label}: [IDENTIFIER]" for label in labels + labels[1:]]
+
+
 def test_masking_counts_code_points_and_merges_overlaps(spark):
     texts = ["\ufeff🎂a@b.cc\ufeff+1 (555) 010-0000"]
     texts += ["4111111111111111@1.2.3.4 and 4111-1111-1111-1111"]
