@@ -2,6 +2,7 @@
 
 import json
 import math
+import uuid
 from datetime import datetime
 
 import pyarrow as pa
@@ -77,6 +78,18 @@ def physical_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def jobs_of(spark, action):
+    """The number of Spark jobs that ``action`` runs."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    return len(context.statusTracker().getJobIdsForGroup(group))
+
+
 def _plain(value):
     return value.replace(tzinfo=None) if isinstance(value, datetime) else value
 

@@ -18,7 +18,7 @@ from reelchatter.plans import sentiment, training
 from reelchatter.sources import labelled_csv
 from reelchatter.sources.tables import read_table
 from tests import brute_force
-from tests.support import assert_rows, comments, input_rows, rows_of, table
+from tests.support import assert_rows, comments, input_rows, jobs_of, rows_of, table
 
 # Made-up files, each awkward in its own way.
 CSV_BODIES = [
@@ -195,3 +195,14 @@ def test_the_sequence_model_learns_and_loads(spark, data_dir, csv_records, tmp_p
     floor = majority_share(label == "positive" for _, label in unseen) + 0.1
     hits = [(probability(text) > 0.5) == (label == "positive") for text, label in unseen]
     assert np.mean(hits) >= floor and metrics["accuracy"] >= floor
+
+
+def test_a_further_turn_of_training_is_one_job(spark):
+    settings = sequence_training.Settings(units=3, epochs=1, batch_size=1, shards=2, local_steps=2)
+
+    def jobs(turns):
+        rows = [(n, "好差"[n % 2], ("positive", "negative")[n % 2]) for n in range(4 * turns)]
+        examples = table(spark, schemas.LABELLED_TEXT, rows)
+        return jobs_of(spark, lambda: sequence_training.fit(examples, settings))
+
+    assert jobs(6) - jobs(2) == 4
