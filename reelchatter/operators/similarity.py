@@ -1,153 +1,168 @@
 """Titles whose audiences use the most similar words, by cosine of TF-IDF vectors.
 
-Comparing all titles that share a word would be quadratic, since common words are in every title.
-Instead every word first offers its heaviest holders as neighbours, and a title's most promising
-offers get their true cosine. That sets the *bar* for its neighbours. Titles for which an unseen one
-could still beat the bar are searched further, through just those words that could take it there. So
-no nearer title is missed. The work nears all pairs only if most titles are about equally alike.
+Common words are in nearly every title, so a join on words would shuffle many rows for each pair of
+titles. Instead the vectors are written once, in blocks of bounded size. Tasks read the blocks two
+at a time, multiply them, and pass on only each title's nearest. No nearer title is missed. The
+arithmetic grows with the pairs of titles, but no table of pairs is ever made.
 """
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from collections.abc import Iterator
+from functools import partial
+from math import ceil, isqrt
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelchatter.operators.joins import skew_join
+from reelchatter.functions.codepoints import index_in
 from reelchatter.operators.ordering import top_k
 from reelchatter.operators.words import tf_idf
-from reelchatter.parallel import spread
 from reelchatter.schemas import TITLE
 from reelchatter.scratch import materialize, result_of_steps
 
-_PAIR = ("title_key", "other_key")
-# More than a sum of weights can be off by rounding.
-_ROUNDING = 1e-12
+_BLOCK_SCHEMA = (
+    "block int, titles array<string>, words array<string>, "
+    "sizes binary, holders binary, weights binary"
+)
+_PAIR_SCHEMA = "title_key string, other_key string, similarity double"
+# A word that links more than this share of two blocks' pairs is cheaper as a dense column.
+_DENSE_SHARE = 1 / 200
+_WORDS_AT_ONCE = 256
 
 
-def similar_titles(
-    counts: DataFrame, k: int = 5, holders_per_word: int = 16, guesses_per_title: int = 15
-) -> DataFrame:
-    """Each title's ``k`` nearest others, with their true ``similarity``, from word counts.
+class _Block(NamedTuple):
+    """Unit vectors, word by word. Each word has ``sizes`` entries of ``holders`` and ``weights``."""
 
-    ``holders_per_word`` and ``guesses_per_title`` size the first search. They change the work, and
-    at most which of several equally near titles is named.
-    """
-    guesses = max(k, guesses_per_title)
+    titles: pa.Array
+    words: pa.Array
+    sizes: np.ndarray
+    holders: np.ndarray
+    weights: np.ndarray
 
-    def compute() -> DataFrame:
-        vectors = materialize(_unit_vectors(counts))
-        order = [F.desc("weight"), *TITLE]
-        heaviest = materialize(top_k(vectors, ["word"], order, holders_per_word + 1))
-        offered = _as_other(heaviest.where(F.col("rank") <= holders_per_word).drop("rank"))
-        offers = _summed(skew_join(vectors, offered, ["word"], TITLE))
-        offers = materialize(_nearest(offers, guesses + 1))
-        found = materialize(_nearest(_cosines(vectors, offers.where(F.col("rank") <= guesses)), k))
-
-        unseen = F.max(F.when(F.col("rank") > holders_per_word, F.col("weight")).otherwise(0))
-        limits = heaviest.groupBy("word").agg(F.max("weight").alias("top"), unseen.alias("unseen"))
-        bounded = skew_join(vectors, limits, ["word"], TITLE)
-        bars = _unsettled(
-            bounded, found.where(F.col("rank") == k), offers.where(F.col("rank") > guesses)
-        )
-        probes = materialize(_deciding_words(skew_join(bounded, bars, TITLE, ["word"])))
-        rivals = _rivals(vectors, probes).join(found, list(_PAIR), "anti")
-        return _nearest(found.drop("rank").unionByName(_cosines(vectors, rivals)), k)
+    @classmethod
+    def of(cls, row: pa.StructScalar) -> "_Block":
+        kinds = {"sizes": np.int64, "holders": np.int32, "weights": np.float64}
+        numbers = (np.frombuffer(row[name].as_buffer(), kind) for name, kind in kinds.items())
+        return cls(row["titles"].values, row["words"].values, *numbers)
 
-    return result_of_steps(counts.sparkSession, compute)
+    def starts(self, words: np.ndarray) -> np.ndarray:
+        return np.cumsum(self.sizes)[words] - self.sizes[words]
 
+    def entries(self, words: np.ndarray) -> np.ndarray:
+        return _ranges(self.starts(words), self.sizes[words])
 
-def _unsettled(bounded: DataFrame, last_found: DataFrame, next_offers: DataFrame) -> DataFrame:
-    """The titles that may have a nearer neighbour than the last found, whose cosine is the ``bar``.
+    def dense(self, words: np.ndarray) -> np.ndarray:
+        matrix, entries = np.zeros((len(words), len(self.titles))), self.entries(words)
+        rows = np.repeat(np.arange(len(words)), self.sizes[words])
+        matrix[rows, self.holders[entries]] = self.weights[entries]
+        return matrix
 
-    A title that was not compared has at most the next offer's part of the cosine, and in each word
-    that did not offer it at most the ``unseen`` weight.
-    """
-    unseen = F.sum(F.col("weight") * F.col("unseen")).alias("unseen")
-    best = F.least(F.col("unseen") + F.zeroifnull("offer"), F.lit(1 - _ROUNDING))
-    return materialize(
-        bounded.groupBy(*TITLE)
-        .agg(unseen)
-        .join(last_found.select(*TITLE, F.col("similarity").alias("bar")), list(TITLE), "left")
-        .join(next_offers.select(*TITLE, F.col("similarity").alias("offer")), list(TITLE), "left")
-        .where(best > F.zeroifnull("bar"))
-        .select(*TITLE, (F.zeroifnull("bar") - _ROUNDING).alias("bar"))
-    )
-
-
-def _deciding_words(bounded: DataFrame) -> DataFrame:
-    """The words of each title of which another must have one to reach its ``bar``.
-
-    Its commonest words are left out for as long as together they cannot reach it. They can add
-    ``rest`` to a cosine, and their squared weights sum to ``rest_squares``.
-    """
-    title = Window.partitionBy(*TITLE)
-    so_far = _commonest_first().rowsBetween(Window.unboundedPreceding, 0)
-    squares = F.sum(F.col("weight") ** 2).over(so_far)
-    reach = F.least(F.sum(F.col("weight") * F.col("top")).over(so_far), F.sqrt(squares))
-    left_out = F.col("reach") < F.col("bar")
-    rests = {
-        name: F.max(F.when(left_out, F.col(running)).otherwise(0)).over(title)
-        for name, running in (("rest", "reach"), ("rest_squares", "squares"))
-    }
-    return (
-        bounded.withColumns({"reach": reach, "squares": squares})
-        .withColumns(rests)
-        .where(~left_out)
-        .select(*TITLE, "word", "weight", "bar", *rests)
-    )
 
+def similar_titles(
+    counts: DataFrame, k: int = 5, titles_per_block: int = 2_048, entries_per_block: int = 1_000_000
+) -> DataFrame:
+    """Each title's ``k`` nearest others, with their true ``similarity``, from word counts.
 
-def _rivals(vectors: DataFrame, probes: DataFrame) -> DataFrame:
-    """The pairs that share a deciding word, and that the words left out could lift to the bar.
-
-    Those words are commoner than any deciding one, so only the other's commoner words can match.
+    ``titles_per_block`` and ``entries_per_block``, the words of all its titles, size an average
+    block. They change a task's memory, and at most which of several equally near titles is named.
     """
-    commoner = _commonest_first().rowsBetween(Window.unboundedPreceding, -1)
-    other_squares = F.zeroifnull(F.sum(F.col("weight") ** 2).over(commoner))
-    others = _as_other(spread(vectors, *TITLE).withColumn("other_squares", other_squares))
-    rest = F.min(F.least("rest", F.sqrt(F.col("rest_squares") * F.col("other_squares"))))
-    best = F.sum(F.col("weight") * F.col("other_weight")) + rest
-    return (
-        skew_join(spread(probes, *TITLE), others, ["word"], TITLE)
-        .where(F.col("title_key") != F.col("other_key"))
-        .groupBy(*_PAIR)
-        .agg((best >= F.max("bar")).alias("may_reach"))
-        .where("may_reach")
-    )
-
-
-def _commonest_first() -> WindowSpec:
-    return Window.partitionBy(*TITLE).orderBy(F.desc("holders"), "word")
-
-
-def _nearest(scored: DataFrame, k: int) -> DataFrame:
-    ranked = top_k(scored, TITLE, [F.desc("similarity"), "other_key"], k)
-    return ranked.select("title_key", "rank", "other_key", "similarity")
+    spark = counts.sparkSession
 
+    def compute() -> DataFrame:
+        scored = materialize(tf_idf(counts, TITLE).where(F.col("score") > 0).dropna(subset=TITLE))
+        titles, entries = scored.agg(F.count_distinct(*TITLE), F.count("*")).first()
+        needed = ceil(max(titles / titles_per_block, entries / entries_per_block))
+        for_all_cores = isqrt(2 * spark.sparkContext.defaultParallelism)
+        blocks = materialize(_blocks(scored, min(max(needed, for_all_cores), titles or 1)))
+        one, other = (blocks.select(F.struct("*").alias(name)) for name in ("one", "other"))
+        offers = (
+            one.join(other.hint("shuffle_replicate_nl"), F.col("one.block") <= F.col("other.block"))
+            .mapInArrow(partial(_offers, k=k), _PAIR_SCHEMA)
+        )
+        ranked = top_k(offers, TITLE, [F.desc("similarity"), "other_key"], k)
+        return ranked.select("title_key", "rank", "other_key", "similarity")
 
-def _as_other(rows: DataFrame) -> DataFrame:
-    names = {"title_key": "other_key", "weight": "other_weight"}
-    return rows.drop("holders").withColumnsRenamed(names)
+    return result_of_steps(spark, compute)
 
 
-def _summed(terms: DataFrame) -> DataFrame:
-    """Per pair of different titles, the ``similarity`` that the given shared words make up."""
+def _blocks(scored: DataFrame, count: int) -> DataFrame:
+    """One row, in a partition of its own, for each of ``count`` blocks of titles."""
+    block = F.pmod(F.xxhash64(*TITLE), count).cast("int").alias("block")
     return (
-        terms.where(F.col("title_key") != F.col("other_key"))
-        .groupBy(*_PAIR)
-        .agg(F.sum(F.col("weight") * F.col("other_weight")).alias("similarity"))
+        scored.select(block, *TITLE, "word", "score", (F.col("holders") > 1).alias("is_shared"))
+        .repartitionById(count, "block")
+        .groupBy("block")
+        .applyInArrow(_pack, _BLOCK_SCHEMA)
     )
 
 
-def _cosines(vectors: DataFrame, pairs: DataFrame) -> DataFrame:
-    pairs = spread(materialize(pairs.select(*_PAIR)), *TITLE)
-    own_words = skew_join(spread(vectors, *TITLE), pairs, TITLE, ["word"])
-    return _summed(own_words.join(_as_other(vectors), ["other_key", "word"]))
+def _pack(rows: pa.Table) -> pa.Table:
+    """A word that no other title has counts towards its vector's length, and is then left out."""
+    titles = rows["title_key"].unique().sort()
+    words = rows["word"].filter(rows["is_shared"]).unique()
+    holders, scores = index_in(rows["title_key"].combine_chunks(), titles), rows["score"].to_numpy()
+    weights = scores / np.sqrt(np.bincount(holders, scores**2))[holders]
+    columns = index_in(rows["word"].combine_chunks(), words)
+    order = np.lexsort((holders, columns))[np.count_nonzero(columns < 0) :]
+    return pa.table(
+        {
+            "block": rows["block"][:1],
+            "titles": pa.ListArray.from_arrays([0, len(titles)], titles),
+            "words": pa.ListArray.from_arrays([0, len(words)], words),
+            "sizes": [np.bincount(columns[order]).astype(np.int64).tobytes()],
+            "holders": [holders[order].astype(np.int32).tobytes()],
+            "weights": [weights[order].tobytes()],
+        }
+    )
 
 
-def _unit_vectors(counts: DataFrame) -> DataFrame:
-    """Each title's ``weight`` for every word that it shares with other ``holders``."""
-    scored = materialize(tf_idf(counts, TITLE).where(F.col("score") > 0))
-    lengths = scored.groupBy(*TITLE).agg(F.sqrt(F.sum(F.col("score") ** 2)).alias("length"))
-    shared = spread(scored.where(F.col("holders") > 1), *TITLE)
-    return skew_join(shared, lengths, TITLE, ["word"]).select(
-        *TITLE, "word", "holders", (F.col("score") / F.col("length")).alias("weight")
-    )
+def _offers(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
+    """For each pair of blocks, the ``k`` nearest titles that either has for those of the other."""
+    for batch in batches:
+        for first, second in zip(batch["one"], batch["other"]):
+            one, other = _Block.of(first), _Block.of(second)
+            cosines = _cosines(one, other)
+            if first["block"] == second["block"]:
+                np.fill_diagonal(cosines, 0)
+            else:
+                yield from _nearest(cosines.T.copy(), other.titles, one.titles, k)
+            yield from _nearest(cosines, one.titles, other.titles, k)
+
+
+def _cosines(one: _Block, other: _Block) -> np.ndarray:
+    cosines = np.zeros((len(one.titles), len(other.titles)))
+    twins = index_in(one.words, other.words)
+    shared = np.flatnonzero(twins >= 0)
+    is_common = one.sizes[shared] * other.sizes[twins[shared]] > _DENSE_SHARE * cosines.size
+    for words in _portions(shared[is_common]):
+        cosines += one.dense(words).T @ other.dense(twins[words])
+    for words in _portions(shared[~is_common]):
+        own, repeats = one.entries(words), np.repeat(other.sizes[twins[words]], one.sizes[words])
+        met = _ranges(np.repeat(other.starts(twins[words]), one.sizes[words]), repeats)
+        rows = np.repeat(one.holders[own].astype(np.int64) * len(other.titles), repeats)
+        products = np.repeat(one.weights[own], repeats) * other.weights[met]
+        np.add.at(cosines.reshape(-1), rows + other.holders[met], products)
+    return cosines
+
+
+def _nearest(
+    cosines: np.ndarray, titles: pa.Array, others: pa.Array, k: int
+) -> Iterator[pa.RecordBatch]:
+    """Take each row's ``k`` highest positive cosines out of the matrix, the first on a tie."""
+    rows = np.arange(len(titles))
+    for _ in range(min(k, len(others))):
+        best = cosines.argmax(axis=1)
+        found, cosines[rows, best] = cosines[rows, best], 0
+        pairs = {"title_key": titles, "other_key": others.take(best), "similarity": found}
+        yield pa.record_batch(pairs).filter(found > 0)
+
+
+def _portions(words: np.ndarray) -> Iterator[np.ndarray]:
+    return (words[at : at + _WORDS_AT_ONCE] for at in range(0, len(words), _WORDS_AT_ONCE))
+
+
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The ``sizes`` consecutive numbers from each of ``starts``, end to end."""
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
