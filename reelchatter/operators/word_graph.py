@@ -1,5 +1,7 @@
 """TextRank (Mihalcea and Tarau, 2004): a word weighs as much as the words used next to it."""
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,8 +11,10 @@ from reelchatter.schemas import TITLE
 from reelchatter.scratch import materialize, result_of_steps
 
 DAMPING = 0.85
+MAX_TASK_EDGES = 2_000_000
 
 _NODE = ("title_key", "word")
+_SCORE_SCHEMA = "title_key string, word string, score double"
 
 
 def neighbour_edges(comments: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -28,15 +32,47 @@ def neighbour_edges(comments: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     )
 
 
-def word_rank(edges: DataFrame, iterations: int = 10) -> DataFrame:
+def word_rank(
+    edges: DataFrame, iterations: int = 10, max_task_edges: int = MAX_TASK_EDGES
+) -> DataFrame:
     """The ``score`` of every word that has an edge. A title's scores average 1.
 
-    The graphs of all titles stay spread over the cluster, and take one join per iteration.
+    A title of at most ``max_task_edges`` edges is shuffled once, and one task runs all its
+    iterations. Larger graphs stay spread over the cluster, and take one join per iteration. Both
+    give the same scores.
     """
-    return result_of_steps(edges.sparkSession, lambda: _rank(materialize(edges), iterations))
 
+    def rank_title(graph: pa.Table) -> pa.Table:
+        return _rank_in_task(graph, iterations)
 
-def _rank(edges: DataFrame, iterations: int) -> DataFrame:
+    def compute() -> DataFrame:
+        stored = materialize(edges.dropna(subset=TITLE))
+        sizes = stored.groupBy(*TITLE).count()
+        large = materialize(sizes.where(F.col("count") > max_task_edges).select(*TITLE))
+        large = broadcast_if_small(large)
+        small_graphs = stored.join(large, list(TITLE), "anti").groupBy(*TITLE)
+        scores = small_graphs.applyInArrow(rank_title, _SCORE_SCHEMA)
+        if large.isEmpty():
+            return scores
+        large_graphs = materialize(stored.join(large, list(TITLE), "semi"))
+        return scores.unionByName(_rank_by_joins(large_graphs, iterations))
+
+    return result_of_steps(edges.sparkSession, compute)
+
+
+def _rank_in_task(graph: pa.Table, iterations: int) -> pa.Table:
+    ends = pa.concat_arrays([*graph["word"].chunks, *graph["other"].chunks]).dictionary_encode()
+    senders = ends.indices.to_numpy().astype(np.int64)
+    receivers, weights = np.roll(senders, graph.num_rows), np.tile(graph["weight"].to_numpy(), 2)
+    flows = weights / np.bincount(senders, weights)[senders]
+    scores = np.ones(len(ends.dictionary))
+    for _ in range(iterations):
+        scores = 1 - DAMPING + DAMPING * np.bincount(receivers, flows * scores[senders])
+    title = pa.repeat(graph["title_key"][0], len(scores))
+    return pa.table({"title_key": title, "word": ends.dictionary, "score": scores})
+
+
+def _rank_by_joins(edges: DataFrame, iterations: int) -> DataFrame:
     backward = edges.select(
         *TITLE, F.col("other").alias("word"), F.col("word").alias("other"), "weight"
     )
