@@ -1,23 +1,36 @@
-"""Topics of discussion, by latent Dirichlet allocation over each episode's word counts."""
+"""Topics of discussion, by latent Dirichlet allocation over each episode's word counts.
 
+The fit is expectation maximization (Asuncion et al., "On Smoothing and Inference for Topic Models",
+2009). Episodes and their mixes stay in their partitions throughout. Only the table of topics by
+hashed words, whose size is fixed, moves between iterations.
+"""
+
+from collections.abc import Iterable, Iterator
+from functools import partial
+from math import ceil
+from operator import add, attrgetter
 from typing import NamedTuple
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.functions import vector_to_array
+import numpy as np
+from pyspark import Broadcast, StorageLevel
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from reelchatter.operators.joins import lookup_join
 from reelchatter.operators.ordering import top_k
 from reelchatter.operators.splits import SEED
-from reelchatter.parallel import spread
+from reelchatter.parallel import tasks_for_small_input
 from reelchatter.schemas import EPISODE
 from reelchatter.scratch import materialize
 from reelchatter.sources.tables import empty_table
 
 HASHED_WORDS = 2**16
+EPISODE_PRIOR, TOPIC_PRIOR = 1.1, 1.001
+ENTRIES_PER_TASK = 4_000_000
 
+_ENTRIES_PER_BLOCK = 50_000
+_FITTED_SCHEMA = "title_key string, episode int, mix array<double>"
 _TOPIC_SCHEMA = "topic int, top_words array<string>, word_weights array<double>"
 _MIX_SCHEMA = "title_key string, episode int, topic int, share double"
 
@@ -29,6 +42,27 @@ class Topics(NamedTuple):
     mixes: DataFrame
 
 
+class _Block(NamedTuple):
+    """Episodes' vectors end to end, and by topic and episode the occurrences in their ``mixes``.
+
+    An episode has ``sizes`` entries, whose ``columns`` point into the block's own ``slots``.
+    """
+
+    episodes: list[tuple]
+    sizes: np.ndarray
+    slots: np.ndarray
+    columns: np.ndarray
+    occurrences: np.ndarray
+    mixes: np.ndarray
+
+
+class _Part(NamedTuple):
+    """The episodes of one task, and their ``occurrences`` by topic and slot."""
+
+    blocks: list[_Block]
+    occurrences: np.ndarray | None = None
+
+
 def learn_topics(
     counts: DataFrame,
     k: int = 10,
@@ -45,11 +79,10 @@ def learn_topics(
     counts = materialize(counts)
     if counts.isEmpty():
         return Topics(empty_table(spark, _TOPIC_SCHEMA), empty_table(spark, _MIX_SCHEMA))
-    documents = spread(episode_vectors(counts, width), *EPISODE)
-    priors = {"docConcentration": [1.1], "topicConcentration": 1.001}
-    model = LDA(k=k, maxIter=iterations, optimizer="em", seed=SEED, **priors).fit(documents)
-    mix = vector_to_array("topicDistribution").alias("mix")
-    mixes = materialize(model.transform(documents).select(*EPISODE, mix))
+    documents, cores = episode_vectors(counts, width), spark.sparkContext.defaultParallelism
+    waves = ceil(counts.count() / (cores * ENTRIES_PER_TASK))
+    documents = documents.repartition(waves * (tasks_for_small_input(documents) or cores), *EPISODE)
+    mixes = _fit_mixes(documents, k, width, iterations)
     return Topics(
         _leading_words(counts, mixes, k, words_per_topic),
         mixes.select(*EPISODE, F.posexplode("mix").alias("topic", "share")),
@@ -75,6 +108,75 @@ def episode_vectors(counts: DataFrame, width: int = HASHED_WORDS) -> DataFrame:
     return materialize(documents, documents.select(*EPISODE).schema.add("features", VectorUDT()))
 
 
+def _fit_mixes(documents: DataFrame, k: int, width: int, iterations: int) -> DataFrame:
+    """Each episode's ``mix``. Only the topics start at random, so partitioning has no say in it."""
+    spark, kept = documents.sparkSession, StorageLevel.MEMORY_AND_DISK
+    occurrences, sent = np.random.default_rng(SEED).gamma(4, size=(k, width)), []
+    parts = before = documents.rdd.mapPartitions(lambda rows: [_Part(list(_blocks(rows, k)))])
+    try:
+        for _ in range(iterations):
+            sent.append(spark.sparkContext.broadcast(occurrences))
+            before, parts = parts, parts.map(partial(_iterate, model=sent[-1])).persist(kept)
+            occurrences = parts.map(attrgetter("occurrences")).treeReduce(add)
+            before.unpersist()
+        return materialize(spark.createDataFrame(parts.flatMap(_mixes), _FITTED_SCHEMA))
+    finally:
+        before.unpersist()
+        parts.unpersist()
+        for model in sent:
+            model.destroy()
+
+
+def _blocks(documents: Iterable[Row], k: int) -> Iterator[_Block]:
+    pending, entries = [], 0
+    for document in documents:
+        pending.append(document)
+        entries += len(document.features.indices)
+        if entries >= _ENTRIES_PER_BLOCK:
+            yield _block(pending, k)
+            pending, entries = [], 0
+    if pending:
+        yield _block(pending, k)
+
+
+def _block(documents: list[Row], k: int) -> _Block:
+    vectors = [document.features for document in documents]
+    indices = np.concatenate([vector.indices for vector in vectors])
+    slots, columns = np.unique(indices, return_inverse=True)
+    return _Block(
+        episodes=[(document.title_key, document.episode) for document in documents],
+        sizes=np.array([len(vector.indices) for vector in vectors]),
+        slots=slots,
+        columns=columns.astype(np.min_scalar_type(len(slots))),
+        occurrences=np.concatenate([vector.values for vector in vectors]),
+        mixes=np.zeros((k, len(documents))),
+    )
+
+
+def _iterate(part: _Part, model: Broadcast) -> _Part:
+    """Share every occurrence out by its word's weight in each topic and its episode's mix."""
+    topics = model.value + (TOPIC_PRIOR - 1)
+    topics /= topics.sum(axis=1, keepdims=True)
+    blocks, occurrences = [], np.zeros_like(topics)
+    for block in part.blocks:
+        columns = block.columns.astype(np.intp)
+        shares = topics.take(block.slots, axis=1).take(columns, axis=1)
+        shares *= np.repeat(block.mixes + (EPISODE_PRIOR - 1), block.sizes, axis=1)
+        shares *= block.occurrences / shares.sum(axis=0)
+        for of_topic, share in zip(occurrences, shares):
+            of_topic[block.slots] += np.bincount(columns, share)
+        starts = np.cumsum(block.sizes) - block.sizes
+        blocks.append(block._replace(mixes=np.add.reduceat(shares, starts, axis=1)))
+    return _Part(blocks, occurrences)
+
+
+def _mixes(part: _Part) -> Iterator[tuple]:
+    for block in part.blocks:
+        smoothed = block.mixes + EPISODE_PRIOR
+        for episode, mix in zip(block.episodes, (smoothed / smoothed.sum(axis=0)).T.tolist()):
+            yield *episode, mix
+
+
 def _leading_words(counts: DataFrame, mixes: DataFrame, k: int, per_topic: int) -> DataFrame:
     """The words that add most to each topic's divergence from speech at large.
 
