@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelchatter import schemas
+from reelchatter.operators.joins import broadcast_if_small
 from reelchatter.operators.ordering import number_rows
 from reelchatter.parallel import concurrently
 from reelchatter.scratch import discarding_steps, materialize
@@ -38,20 +39,40 @@ def restore_dump(
             sound.where(~is_title).select(F.col("table").alias("title_key"), "comment.*")
         )
         rejected = rows.dropna(subset="reject_reason").select("table", "text", "reject_reason")
+        origins = comments.select("id", "source_id", _raw_content())
         concurrently(
             spark,
             lambda: comment_store.import_comments(commit, comments),
             lambda: catalog_store.import_catalog(commit, sound.where(is_title).select("title.*")),
-            lambda: commit.append(DUMP_ORIGINS, comments.select("id", "source_id", "raw_content")),
+            lambda: commit.append(DUMP_ORIGINS, origins),
             lambda: commit.append(REJECTED_STATEMENTS, rejected),
         )
     return store
 
 
+def read_with_literals(store: Dataset) -> DataFrame:
+    """The comments of a newly restored store, each with the ``raw_content`` that the dump had.
+
+    A literal without a backslash is its content in quotes, so only the others need to be joined.
+    """
+    origins = store.read(DUMP_ORIGINS).select("id", _if_escaped(F.col("raw_content")))
+    escaped, comments = materialize(origins.dropna()), comment_store.read_comments(store)
+    joined = comments.join(broadcast_if_small(escaped), "id", "left")
+    return joined.select(*schemas.COMMENT_COLUMNS, _raw_content())
+
+
+def _if_escaped(literal: Column) -> Column:
+    return F.when(literal.contains("\\"), literal).alias("escaped")
+
+
+def _raw_content() -> Column:
+    return F.coalesce("escaped", F.concat(F.lit("'"), "content", F.lit("'"))).alias("raw_content")
+
+
 def _judged(rows: DataFrame, is_title: Column) -> DataFrame:
     """Every row as a ``title`` or a ``comment``. Only a rejected one keeps its text."""
-    raw_content = sql_dump.literal("content")
-    comment = sql_dump.typed(schemas.TITLE_COMMENTS).withField("raw_content", raw_content)
+    escaped = _if_escaped(sql_dump.literal("content"))
+    comment = sql_dump.typed(schemas.TITLE_COMMENTS).withField("escaped", escaped)
     title = sql_dump.typed(schemas.CATALOG)
     reason = F.when(is_title, _fault("title", schemas.CATALOG)).otherwise(
         _fault("comment", schemas.TITLE_COMMENTS)
@@ -76,9 +97,17 @@ def _fault(typed: str, schema: str) -> Column:
     )
 
 
+def _repeats_an_id(comments: DataFrame) -> bool:
+    """Ids mostly lie close together, so each stretch of 64 is shuffled as one word of bits."""
+    seen = F.bit_or(F.expr("shiftleft(1L, int(id & 63))"))
+    stretches = comments.groupBy(F.shiftright("id", 6))
+    repeats = stretches.agg((F.count("*") > F.bit_count(seen)).alias("repeats"))
+    return not repeats.where("repeats").isEmpty()
+
+
 def _with_unique_ids(comments: DataFrame) -> DataFrame:
     comments = comments.withColumn("source_id", F.col("id"))
-    if comments.groupBy("id").count().where("count > 1").isEmpty():
+    if not _repeats_an_id(comments):
         return comments
     order = ["title_key", "source_id", "episode", "create_time", "time_offset", "content"]
     return number_rows(comments.drop("id"), order, "id").rows

@@ -4,11 +4,12 @@ import pytest
 
 from reelchatter import schemas
 from reelchatter.cli import main
+from reelchatter.jobs import dump_restore
 from reelchatter.jobs.dump_restore import DUMP_ORIGINS, REJECTED_STATEMENTS, restore_dump
 from reelchatter.sources.catalog_store import read_catalog
 from reelchatter.sources.comment_store import read_comments
 from reelchatter.sources.dataset import Dataset
-from tests.support import rows_of
+from tests.support import physical_plan, rows_of, table
 
 CATALOG = """-- A remark; with a semicolon;
 /*!40101 SET NAMES utf8mb4 */;
@@ -75,3 +76,20 @@ def test_overlapping_ids_are_renumbered_and_damage_is_quarantined(spark, tmp_pat
     ]
     with pytest.raises(ValueError, match="no table titles"):
         restore_dump(spark, f"{tmp_path}/dump.sql", "titles", f"{tmp_path}/other")
+
+
+def test_literals_are_read_back_without_shuffling_the_comments(spark, tmp_path):
+    literals = ["''", "'plain \" 🎂'", r"'\"'", r"'\q'", r"'a\nb\\'"]
+    rows = ",".join(f"({n},{spelled},1,0,0)" for n, spelled in enumerate(literals))
+    (tmp_path / "dump.sql").write_text(CATALOG + comment_table("a", rows), "utf-8")
+    store = restore_dump(spark, f"{tmp_path}/dump.sql", "info", f"{tmp_path}/store")
+    restored = dump_restore.read_with_literals(store)
+    assert "Exchange hashpartitioning" not in physical_plan(restored)
+    assert rows_of(restored, "id", "raw_content") == list(enumerate(literals))
+    assert rows_of(store.read(DUMP_ORIGINS), "id", "raw_content") == list(enumerate(literals))
+
+
+@pytest.mark.parametrize("again", [[], [63], [-1], [-(2**63)]])
+def test_a_repeated_id_is_told_from_its_neighbours(spark, again):
+    ids = [*range(-65, 130), 2**63 - 1, -(2**63), *again]
+    assert dump_restore._repeats_an_id(table(spark, "id bigint", zip(ids))) == bool(again)
